@@ -1,0 +1,46 @@
+"""Bounded-memory frequency sketch (Misra-Gries), merged across tasks.
+
+Each task keeps at most ``k`` counters. A counter underestimates its item's
+count by at most n_task / (k + 1); summing the task summaries keeps the
+bound additive, so merged estimates are within N / (k + 1) of the truth and
+every item with more than N / (k + 1) occurrences has a counter.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Per distinct candidate item: an underestimate of its count.
+
+    Returns ``item`` and ``estimate`` (at most ``k`` rows per task before the
+    merge), plus one row with a NULL item holding the number of non-NULL
+    values seen, so the total comes from the same single pass.
+    """
+
+    # Defined here so the task code travels with the job and needs nothing
+    # but numpy and pandas on the executors.
+    def summarise(batches):
+        import numpy as np
+        import pandas as pd
+
+        counts: dict = {}
+        seen = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            seen += len(values)
+            for item, c in values.value_counts().items():
+                counts[item] = counts.get(item, 0) + int(c)
+            if len(counts) > k:
+                # Keep at most k counters: subtract the (k+1)-th largest.
+                v = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
+                cut = np.partition(v, len(v) - k - 1)[len(v) - k - 1]
+                counts = {i: c - cut for i, c in counts.items() if c - cut > 0}
+        items = list(counts.keys()) + [None]
+        estimates = list(counts.values()) + [seen]
+        yield pd.DataFrame({"item": items, "estimate": np.array(estimates, dtype=np.int64)})
+
+    summaries = df.select(column).mapInPandas(summarise, "item string, estimate long")
+    return summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))

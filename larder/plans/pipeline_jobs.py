@@ -13,12 +13,11 @@ from pyspark.sql import types as T
 
 from larder.plans import dimensions as dims
 from larder.plans.refresh import (
-    FACT, HISTORY, MART, RAW, STG, GroceryWarehouse, RefreshStopped, open_refresh_warehouse,
-    replay,
+    MART, GroceryWarehouse, RefreshStopped, open_refresh_warehouse, replay,
 )
 from larder.plans.staging import stage
 from larder.sources.tables import GROCERY_TRANSACTIONS, RAW_GROCERY_TRANSACTIONS, read_table
-from larder.storage import BRONZE, GOLD, SILVER
+from larder.storage import GOLD
 
 # The scheduled run that follows the existing loads.
 NEXT_RUN_AT = "2025-04-01 02:00:00"
@@ -196,7 +195,3 @@ def mart_view_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
            after_run=publish_once)
     return gw.mart()
 
-
-__all__ = [
-    "FACT", "HISTORY", "RAW", "STG", "BRONZE", "SILVER",
-]
