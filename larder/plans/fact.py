@@ -24,18 +24,22 @@ CANDIDATE_ORDER = [
     "unit_price", "quantity", "loyalty_points",
 ]
 
-REJECT_REASONS = [
-    ("null_customer", F.col("customer_id").isNull()),
-    ("null_store", F.col("store_name").isNull()),
-    ("null_product_or_aisle", F.col("product_name").isNull() | F.col("aisle").isNull()),
-    ("negative_amount", F.coalesce(F.col("final_amount") < 0, F.lit(True))),
-]
+REJECT_REASONS = ["null_customer", "null_store", "null_product_or_aisle", "negative_amount"]
+
+
+def _reject_conditions() -> list:
+    return [
+        F.col("customer_id").isNull(),
+        F.col("store_name").isNull(),
+        F.col("product_name").isNull() | F.col("aisle").isNull(),
+        F.coalesce(F.col("final_amount") < 0, F.lit(True)),
+    ]
 
 
 def rejection_reason() -> F.Column:
     """The first reason a staged line cannot enter the fact, else NULL."""
     expr = None
-    for reason, cond in REJECT_REASONS:
+    for reason, cond in zip(REJECT_REASONS, _reject_conditions()):
         expr = F.when(cond, reason) if expr is None else expr.when(cond, reason)
     return expr
 
