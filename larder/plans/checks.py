@@ -10,21 +10,36 @@ from larder.operators.quality import (
 )
 from larder.plans import dimensions as dims
 from larder.plans import fact as fct
-from larder.plans.models import run_warehouse, staged
+from larder.plans.models import run_warehouse, staged, write_fact
+from larder.plans.staging import STAGED_COLUMNS
 from larder.sources.tables import CHECK_DECLARATIONS, read_table
-from larder.storage import SILVER
+from larder.storage import BRONZE, SILVER
 
 
 def models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The models the declarations name, as the refresh builds them."""
+    """The models the declarations name, built and stored once, read back.
+
+    Checks read stored tables, as they would after a refresh, so each model
+    is computed once however many checks it has.
+    """
+    wh = run_warehouse(spark, "checks")
     s = staged(spark, tables_dir)
-    return {
-        "stg_grocery_transactions": s,
-        "dim_customers": dims.dim_customers(s),
-        "dim_stores": dims.dim_stores(s),
-        "dim_products": dims.dim_products(s),
-        "fact_grocery_transactions": fct.current_fact(s),
+    wh.replace(BRONZE, "stg_grocery_transactions", s, partition_col="ingestion_date")
+    s = wh.read(BRONZE, "stg_grocery_transactions")
+    for name, build in (("dim_customers", dims.dim_customers), ("dim_stores", dims.dim_stores),
+                        ("dim_products", dims.dim_products)):
+        wh.replace(SILVER, name, build(s))
+    titles = fct.lookup_titles(s, wh.scratch("titles"))
+    write_fact(wh, fct.current_fact(s, titles=titles))
+    out = {
+        "stg_grocery_transactions": wh.read(BRONZE, "stg_grocery_transactions").select(
+            *STAGED_COLUMNS),
+        "fact_grocery_transactions": wh.read(SILVER, "fact_grocery_transactions").select(
+            *fct.FACT_COLUMNS),
     }
+    for name in ("dim_customers", "dim_stores", "dim_products"):
+        out[name] = wh.read(SILVER, name)
+    return out
 
 
 def _declarations(spark, tables_dir):
@@ -33,8 +48,9 @@ def _declarations(spark, tables_dir):
 
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One report row per declared test; failing tests never stop the run."""
-    wh = run_warehouse(spark, "checks")
-    report = run_checks(spark, _declarations(spark, tables_dir), models(spark, tables_dir))
+    built = models(spark, tables_dir)
+    report = run_checks(spark, _declarations(spark, tables_dir), built)
+    wh = run_warehouse(spark, "checkreport")
     wh.replace(SILVER, "check_results", report, kind="table")
     return wh.read(SILVER, "check_results")
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions import MONEY, title_case
+from larder.functions import MONEY
 from larder.operators.sketches import frequent_items
 from larder.plans.models import staged
+from larder.plans.names import spelling_titles, with_titles
+from larder.session import new_run_folder
 from larder.plans.reports import named_fact
 
 # HyperLogLog++ relative standard deviation for distinct customers.
@@ -49,7 +51,10 @@ def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFr
     s = staged(spark, tables_dir)
     latest = s.agg(F.max("ingestion_date")).first()[0]
     names = s.where((F.col("ingestion_date") == F.lit(latest)) & F.col("product_name").isNotNull())
-    names = names.select(title_case("product_name").alias("product_name"))
+    titles = spelling_titles(names, ["product_name"], new_run_folder(spark, "titles"))
+    names = with_titles(names, titles, {"product_name": "_title"}).select(
+        F.col("_title").alias("product_name")
+    )
     sketch = frequent_items(names, "product_name", SKETCH_COUNTERS)
     # The merged sketch holds at most k rows per task, so this whole-table
     # window runs over a bounded summary, not over the lines.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import key_timestamp_text, surrogate_key, title_case, utc_day
 from larder.operators.latest import greatest_first, pick_greatest
+from larder.plans.names import spelling_titles, with_titles
 
 FACT_COLUMNS = [
     "transaction_key", "customer_key", "store_key", "product_key", "transaction_date",
@@ -60,21 +61,28 @@ def rejected(staged: DataFrame) -> DataFrame:
     return staged.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
-def with_keys(lines: DataFrame, keep_names: bool = False) -> DataFrame:
+def with_keys(lines: DataFrame, keep_names: bool = False, titles: DataFrame | None = None) -> DataFrame:
     """Add the fact key and the three dimension keys to accepted lines.
 
     Dimension keys are hashes of the (title-cased) natural values, and each
     dimension is built from a superset of these lines, so looking them up
     by join would find exactly these values; they are computed in place,
     which spares three joins over the largest table. With ``keep_names`` the
-    title-cased names and the customer id ride along for reports.
+    title-cased names and the customer id ride along for reports. ``titles``
+    is a stored spelling lookup (see ``names.spelling_titles``); without it
+    each line is title-cased in place.
     """
-    titled = lines.select(
-        "*",
-        title_case("store_name").alias("_store"),
-        title_case("product_name").alias("_product"),
-        title_case("aisle").alias("_aisle"),
-    )
+    if titles is None:
+        titled = lines.select(
+            "*",
+            title_case("store_name").alias("_store"),
+            title_case("product_name").alias("_product"),
+            title_case("aisle").alias("_aisle"),
+        )
+    else:
+        titled = with_titles(
+            lines, titles, {"store_name": "_store", "product_name": "_product", "aisle": "_aisle"}
+        )
     names = (
         [F.col("_store").alias("store_name_t"), F.col("_product").alias("product_name_t"),
          F.col("_aisle").alias("aisle_t"), F.col("customer_id").alias("customer_id_t")]
@@ -126,9 +134,17 @@ def resolve_by_lookup(
     )
 
 
-def fact_rows(staged: DataFrame) -> DataFrame:
+def fact_rows(staged: DataFrame, titles: DataFrame | None = None) -> DataFrame:
     """First build: every accepted line with its keys, duplicates kept."""
-    return with_keys(accepted(staged))
+    return with_keys(accepted(staged), titles=titles)
+
+
+NAMED_COLUMNS = ["store_name", "product_name", "aisle"]
+
+
+def lookup_titles(staged: DataFrame, folder: str) -> DataFrame:
+    """The stored title lookup for the name columns of ``staged``."""
+    return spelling_titles(staged, NAMED_COLUMNS, folder)
 
 
 def one_per_key(fact: DataFrame) -> DataFrame:
@@ -136,7 +152,9 @@ def one_per_key(fact: DataFrame) -> DataFrame:
     return pick_greatest(fact, ["transaction_key"], greatest_first(*CANDIDATE_ORDER), FACT_COLUMNS)
 
 
-def current_fact(staged: DataFrame, keep_names: bool = False) -> DataFrame:
+def current_fact(
+    staged: DataFrame, keep_names: bool = False, titles: DataFrame | None = None
+) -> DataFrame:
     """The fact that daily keyed merges of these staged lines converge to.
 
     Each run keeps the first candidate per key in candidate order, whose
@@ -144,7 +162,7 @@ def current_fact(staged: DataFrame, keep_names: bool = False) -> DataFrame:
     last run therefore holds its greatest line in that order, so the end
     state equals one selection over all accepted lines.
     """
-    rows = with_keys(accepted(staged), keep_names)
+    rows = with_keys(accepted(staged), keep_names, titles)
     keep = FACT_COLUMNS + (NAME_COLUMNS if keep_names else [])
     return pick_greatest(rows, ["transaction_key"], greatest_first(*CANDIDATE_ORDER), keep).select(
         *keep

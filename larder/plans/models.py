@@ -83,7 +83,8 @@ def write_fact(wh: Warehouse, fact: DataFrame, table: str = "fact_grocery_transa
 def fact_first_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First build of the fact from all staged rows, duplicates kept."""
     wh = run_warehouse(spark, "fact")
-    write_fact(wh, fct.fact_rows(staged(spark, tables_dir)))
+    s = staged(spark, tables_dir)
+    write_fact(wh, fct.fact_rows(s, fct.lookup_titles(s, wh.scratch("titles"))))
     return wh.read(SILVER, "fact_grocery_transactions").select(*fct.FACT_COLUMNS)
 
 
@@ -96,7 +97,8 @@ def fact_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact keys shared by several first-build rows, and how many versions."""
-    rows = fct.fact_rows(staged(spark, tables_dir))
+    s = staged(spark, tables_dir)
+    rows = fct.fact_rows(s, fct.lookup_titles(s, new_run_folder(spark, "titles")))
     version = F.struct(
         "quantity", "unit_price", "total_amount", "discount_amount", "final_amount",
         "loyalty_points", "ingestion_date",
@@ -137,15 +139,17 @@ def incremental_batch(staged_rows: DataFrame, target: DataFrame | None) -> DataF
 def incremental_batch_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows an incremental run must process against a fact built up to a cutoff."""
     s = staged(spark, tables_dir)
-    target = fct.fact_rows(s.where(F.col("ingestion_date") <= F.lit(TARGET_CUTOFF).cast("date")))
+    # Only the target's latest load date matters, which the keys do not change.
+    target = fct.accepted(s.where(F.col("ingestion_date") <= F.lit(TARGET_CUTOFF).cast("date")))
     return incremental_batch(s, target).select(*STAGED_COLUMNS)
 
 
 def fact_merge_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existing keys that one incremental batch holds several rows for."""
     s = staged(spark, tables_dir)
-    target = fct.fact_rows(s.where(F.col("ingestion_date") <= F.lit(TARGET_CUTOFF).cast("date")))
-    batch = fct.fact_rows(incremental_batch(s, target))
+    titles = fct.lookup_titles(s, new_run_folder(spark, "titles"))
+    target = fct.fact_rows(s.where(F.col("ingestion_date") <= F.lit(TARGET_CUTOFF).cast("date")), titles)
+    batch = fct.fact_rows(incremental_batch(s, target), titles)
     version = F.struct(*[c for c in fct.FACT_COLUMNS if c != "transaction_key"])
     per_key = batch.groupBy("transaction_key").agg(
         F.count(F.lit(1)).alias("batch_rows"),
@@ -171,7 +175,7 @@ def mart_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily mart over the current fact, published as a view."""
     wh = run_warehouse(spark, "mart")
     s = staged(spark, tables_dir)
-    write_fact(wh, fct.current_fact(s))
+    write_fact(wh, fct.current_fact(s, titles=fct.lookup_titles(s, wh.scratch("titles"))))
     wh.replace(SILVER, "dim_stores", dims.dim_stores(s))
     wh.replace(SILVER, "dim_products", dims.dim_products(s))
     publish_mart_view(wh)

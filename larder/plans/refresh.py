@@ -122,8 +122,9 @@ class GroceryWarehouse:
         batch = self.staged()
         if mark is not None:
             batch = batch.where(F.col("ingestion_date") > F.lit(mark))
+        titles = fct.lookup_titles(batch, self.wh.scratch("titles"))
         candidates = fct.with_partition_day(
-            fct.one_per_key(fct.with_keys(fct.accepted(batch)))
+            fct.one_per_key(fct.with_keys(fct.accepted(batch), titles=titles))
         )
         # The candidates are stored once: the touched days and the merge
         # both read them, and the stored copy survives a failed publish.

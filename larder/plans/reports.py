@@ -14,6 +14,7 @@ from larder.functions import CENTS, title_case, try_utc_instant, utc_day
 from larder.operators.ranking import equal_groups, global_positions
 from larder.plans import fact as fct
 from larder.plans.models import run_warehouse, staged, write_fact
+from larder.session import new_run_folder
 from larder.storage import SILVER
 from larder.sources.tables import GROCERY_TRANSACTIONS, read_table
 
@@ -22,7 +23,9 @@ REPORT_DATE = "2025-04-01"
 
 def named_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current fact with store_name, product_name, aisle and customer_id."""
-    f = fct.current_fact(staged(spark, tables_dir), keep_names=True)
+    s = staged(spark, tables_dir)
+    titles = fct.lookup_titles(s, new_run_folder(spark, "titles"))
+    f = fct.current_fact(s, keep_names=True, titles=titles)
     return f.withColumnsRenamed(
         {"store_name_t": "store_name", "product_name_t": "product_name", "aisle_t": "aisle",
          "customer_id_t": "customer_id"}
@@ -301,7 +304,8 @@ def amount_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, keys, latest load and net per daily partition of the stored fact."""
     wh = run_warehouse(spark, "fstats")
-    write_fact(wh, fct.current_fact(staged(spark, tables_dir)))
+    s = staged(spark, tables_dir)
+    write_fact(wh, fct.current_fact(s, titles=fct.lookup_titles(s, wh.scratch("titles"))))
     f = wh.read(SILVER, "fact_grocery_transactions")
     return f.groupBy(F.col(fct.PARTITION_DAY).alias("partition_day")).agg(
         F.count(F.lit(1)).alias("rows"),

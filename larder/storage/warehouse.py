@@ -119,12 +119,13 @@ class Warehouse:
 
     @staticmethod
     def _layout(df: DataFrame, partition_col, cluster_by):
-        if partition_col and cluster_by:
-            # Range partitioning on (day, cluster keys) gives each task a
-            # contiguous, sorted slice: few files per day, balanced tasks
-            # even when one day is far larger than the others.
-            keys = [partition_col, *cluster_by]
-            return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        if partition_col:
+            # REBALANCE groups rows of a partition value into the same tasks,
+            # so each day is written as few files; adaptive execution splits
+            # a day that is far larger than the advisory size across several
+            # tasks and merges small ones, without a sampling pass.
+            df = df.hint("rebalance", partition_col)
+            return df.sortWithinPartitions(partition_col, *cluster_by)
         if cluster_by:
             return df.sortWithinPartitions(*cluster_by)
         return df
