@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions import title_case
 from larder.plans import dimensions as dims
 from larder.plans import fact as fct
+from larder.plans import sql_parts as _q
 from larder.plans.mart import MART_VIEW_SQL
 from larder.plans.staging import STAGED_COLUMNS, stage
 from larder.session import new_run_folder, prepare_session
@@ -187,3 +188,81 @@ __all__ = [
     "fact_merge_duplicate_conflicts", "fact_rejected_lines", "incremental_batch_selection",
     "mart_sales_summary", "stg_transactions", "title_case_names",
 ]
+
+
+# Reference SQL (DuckDB) stating what each query returns; tests compare.
+
+STG_TRANSACTIONS_SQL = _q.with_ctes(_q.STAGED) + "SELECT * FROM staged"
+
+TITLE_CASE_NAMES_SQL = f"""
+SELECT kind, raw_value, {_q.title_sql('raw_value')} AS title_value FROM (
+  SELECT DISTINCT 'store' AS kind, store_name AS raw_value FROM raw_grocery_transactions
+  WHERE store_name IS NOT NULL
+  UNION SELECT DISTINCT 'aisle', aisle FROM raw_grocery_transactions WHERE aisle IS NOT NULL
+  UNION SELECT DISTINCT 'product', product_name FROM raw_grocery_transactions
+  WHERE product_name IS NOT NULL)
+"""
+
+DIM_CUSTOMERS_SQL = _q.with_ctes(_q.STAGED, _q.DIM_CUSTOMERS) + "SELECT * FROM dim_customers"
+DIM_STORES_SQL = _q.with_ctes(_q.STAGED, _q.DIM_STORES) + "SELECT * FROM dim_stores"
+DIM_PRODUCTS_SQL = _q.with_ctes(_q.STAGED, _q.DIM_PRODUCTS) + "SELECT * FROM dim_products"
+FACT_FIRST_BUILD_SQL = _q.with_ctes(*_q.MODEL_CTES) + f"SELECT {_q.FACT_COLUMNS_SQL} FROM fact_rows"
+
+FACT_REJECTED_LINES_SQL = _q.with_ctes(_q.STAGED) + """
+SELECT * FROM (
+  SELECT *, CASE WHEN customer_id IS NULL THEN 'null_customer'
+                 WHEN store_name IS NULL THEN 'null_store'
+                 WHEN product_name IS NULL OR aisle IS NULL THEN 'null_product_or_aisle'
+                 WHEN final_amount IS NULL OR final_amount < 0 THEN 'negative_amount' END AS reason
+  FROM staged) WHERE reason IS NOT NULL
+"""
+
+FACT_KEY_COLLISIONS_SQL = _q.with_ctes(*_q.MODEL_CTES) + """
+SELECT transaction_key, count(*) AS rows,
+       count(DISTINCT (quantity, unit_price, total_amount, discount_amount, final_amount,
+                       loyalty_points, ingestion_date)) AS distinct_versions,
+       count(DISTINCT ingestion_date) AS loads
+FROM fact_rows GROUP BY transaction_key HAVING count(*) >= 2
+"""
+
+INCREMENTAL_BATCH_SELECTION_SQL = _q.with_ctes(*_q.MODEL_CTES) + f"""
+SELECT * FROM staged WHERE ingestion_date > coalesce(
+  (SELECT max(ingestion_date) FROM fact_rows WHERE ingestion_date <= DATE '{TARGET_CUTOFF}'),
+  DATE '0001-01-01')
+"""
+
+FACT_MERGE_DUPLICATE_CONFLICTS_SQL = _q.with_ctes(*_q.MODEL_CTES) + f"""
+, target AS (SELECT * FROM fact_rows WHERE ingestion_date <= DATE '{TARGET_CUTOFF}'),
+batch AS (SELECT * FROM fact_rows
+          WHERE ingestion_date > (SELECT max(ingestion_date) FROM target))
+SELECT b.transaction_key, b.batch_rows, b.distinct_versions, t.target_rows FROM (
+  SELECT transaction_key, count(*) AS batch_rows,
+         count(DISTINCT (customer_key, store_key, product_key, transaction_date, quantity,
+                         unit_price, total_amount, discount_amount, final_amount, loyalty_points,
+                         ingestion_date)) AS distinct_versions
+  FROM batch GROUP BY transaction_key HAVING count(*) >= 2) b
+JOIN (SELECT transaction_key, count(*) AS target_rows FROM target GROUP BY transaction_key) t
+  USING (transaction_key)
+"""
+
+MART_FROM_CURRENT_FACT = """
+SELECT s.store_name, p.product_name, p.aisle AS product_aisle,
+       CAST(f.transaction_date AS DATE) AS transaction_date,
+       count(f.transaction_key) AS total_transactions,
+       CAST(sum(f.quantity) AS BIGINT) AS total_items_sold,
+       {revenue} AS total_revenue, {discount} AS total_discount, {net} AS net_revenue,
+       {mean} AS avg_basket_value,
+       CAST(sum(f.loyalty_points) AS BIGINT) AS total_loyalty_pts
+FROM current_fact f
+JOIN dim_stores s ON f.store_key = s.store_key
+JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY 1, 2, 3, 4
+ORDER BY transaction_date DESC NULLS LAST, net_revenue DESC NULLS LAST
+""".format(
+    revenue=_q.cents_sql("sum(f.total_amount)"),
+    discount=_q.cents_sql("sum(f.discount_amount)"),
+    net=_q.cents_sql("sum(f.final_amount)"),
+    mean=_q.cents_mean_sql("f.final_amount"),
+)
+
+MART_SALES_SUMMARY_SQL = _q.with_ctes(*_q.MODEL_CTES, _q.CURRENT_FACT) + MART_FROM_CURRENT_FACT
