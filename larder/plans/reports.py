@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions import CENTS, title_case, try_utc_instant, utc_day
 from larder.operators.ranking import equal_groups, global_positions
 from larder.plans import fact as fct
+from larder.plans import sql_parts as _q
 from larder.plans.models import run_warehouse, staged, write_fact
 from larder.session import new_run_folder
 from larder.storage import SILVER
@@ -314,3 +315,164 @@ def fact_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("final_amount").cast("decimal(38,9)").alias("net"),
     )
 
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare.
+_CUR = _q.with_ctes(*_q.CURRENT_CTES)
+_SRC_TITLE = _q.title_sql
+
+DAILY_STORE_REVENUE_SQL = _CUR + f"""
+SELECT store_name, day, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       {_q.cents_sql('sum(final_amount)')} AS net_revenue, count(DISTINCT customer_key) AS customers
+FROM named_fact GROUP BY store_name, day
+"""
+
+TOP_PRODUCTS_PER_STORE_SQL = _CUR + """
+SELECT store_name, CAST(rank AS INTEGER) AS rank, product_name, aisle,
+       CAST(net AS DECIMAL(38,2)) AS net_revenue, lines FROM (
+  SELECT store_name, product_name, aisle, sum(final_amount) AS net, count(*) AS lines,
+         row_number() OVER (PARTITION BY store_name ORDER BY sum(final_amount) DESC,
+                            product_name COLLATE "binary", aisle COLLATE "binary") AS rank
+  FROM named_fact GROUP BY store_name, product_name, aisle) WHERE rank <= 10
+"""
+
+STORE_AISLE_ROLLUP_SQL = _CUR + """
+SELECT 'aisle' AS level, store_name, aisle, CAST(sum(final_amount) AS DECIMAL(38,2)) AS net_revenue,
+       count(*) AS lines FROM named_fact GROUP BY store_name, aisle
+UNION ALL
+SELECT 'store', store_name, NULL, CAST(sum(final_amount) AS DECIMAL(38,2)), count(*)
+FROM named_fact GROUP BY store_name
+UNION ALL
+SELECT 'total', NULL, NULL, CAST(sum(final_amount) AS DECIMAL(38,2)), count(*) FROM named_fact
+"""
+
+_LIFETIME = """
+SELECT customer_id, count(*) AS lines, CAST(sum(final_amount) AS DECIMAL(38,2)) AS net_spend,
+       CAST(sum(loyalty_points) AS BIGINT) AS points, min(transaction_date) AS first_purchase,
+       max(transaction_date) AS last_purchase, count(DISTINCT store_key) AS stores
+FROM named_fact GROUP BY customer_id
+"""
+CUSTOMER_LIFETIME_SUMMARY_SQL = _CUR + _LIFETIME
+
+WEEKLY_STORE_SALES_TREND_SQL = _CUR + """
+, weekly AS (
+  SELECT store_name, CAST(date_trunc('week', day) AS DATE) AS week_start,
+         CAST(sum(final_amount) AS DECIMAL(38,2)) AS net_revenue
+  FROM named_fact WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT w.store_name, w.week_start, w.net_revenue, p.net_revenue AS prev_net_revenue,
+       CAST(w.net_revenue - p.net_revenue AS DECIMAL(38,2)) AS change
+FROM weekly w LEFT JOIN weekly p
+  ON p.store_name = w.store_name AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""
+
+RUNNING_NET_REVENUE_BY_STORE_SQL = _CUR + """
+SELECT store_name, day, day_net,
+       CAST(sum(day_net) OVER (PARTITION BY store_name ORDER BY day
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2))
+         AS cumulative_net
+FROM (SELECT store_name, day, CAST(sum(final_amount) AS DECIMAL(38,2)) AS day_net
+      FROM named_fact WHERE day IS NOT NULL GROUP BY 1, 2)
+"""
+
+AISLE_SHARE_OF_STORE_REVENUE_SQL = _CUR + """
+SELECT store_name, aisle, CAST(net AS DECIMAL(38,2)) AS net_revenue,
+       CASE WHEN sum(net) OVER (PARTITION BY store_name) = 0 THEN NULL
+            ELSE CAST(net AS DOUBLE) / CAST(sum(net) OVER (PARTITION BY store_name) AS DOUBLE) END
+         AS share
+FROM (SELECT store_name, aisle, sum(final_amount) AS net FROM named_fact GROUP BY 1, 2)
+"""
+
+DISCOUNT_RATE_BY_STORE_SQL = _CUR + """
+SELECT store_name, CAST(g AS DECIMAL(38,2)) AS gross, CAST(d AS DECIMAL(38,2)) AS discount,
+       discounted_lines,
+       CASE WHEN g = 0 OR g IS NULL THEN NULL ELSE CAST(d AS DOUBLE) / CAST(g AS DOUBLE) END AS rate
+FROM (SELECT store_name, sum(total_amount) AS g, sum(discount_amount) AS d,
+             count(*) FILTER (WHERE discount_amount > 0) AS discounted_lines
+      FROM named_fact GROUP BY store_name)
+"""
+
+HOURLY_SALES_PROFILE_SQL = _CUR + """
+SELECT store_name, hour, lines, net_revenue,
+       CAST(lines AS DOUBLE) / CAST(sum(lines) OVER (PARTITION BY store_name) AS DOUBLE) AS share
+FROM (SELECT store_name, CAST(hour(transaction_date) AS INTEGER) AS hour, count(*) AS lines,
+             CAST(sum(final_amount) AS DECIMAL(38,2)) AS net_revenue
+      FROM named_fact WHERE transaction_date IS NOT NULL GROUP BY 1, 2)
+"""
+
+CUSTOMER_FIRST_PURCHASE_COHORTS_SQL = _CUR + """
+, months AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', day) AS DATE) AS activity_month
+             FROM named_fact WHERE transaction_date IS NOT NULL),
+cohort AS (SELECT customer_key, min(activity_month) AS cohort_month FROM months GROUP BY 1)
+SELECT c.cohort_month, m.activity_month, count(*) AS active_customers,
+       (SELECT count(*) FROM cohort c2 WHERE c2.cohort_month = c.cohort_month) AS cohort_size
+FROM months m JOIN cohort c USING (customer_key) GROUP BY 1, 2
+"""
+
+CUSTOMER_RFM_SCORES_SQL = _CUR + f"""
+, base AS (
+  SELECT customer_id, CAST(DATE '{REPORT_DATE}' - CAST(last_purchase AS DATE) AS INTEGER) AS recency_days,
+         lines AS frequency, net_spend AS monetary
+  FROM ({_LIFETIME}) WHERE last_purchase IS NOT NULL)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id COLLATE "binary") AS INTEGER) AS r_score,
+       CAST(ntile(5) OVER (ORDER BY frequency, customer_id COLLATE "binary") AS INTEGER) AS f_score,
+       CAST(ntile(5) OVER (ORDER BY monetary, customer_id COLLATE "binary") AS INTEGER) AS m_score
+FROM base
+"""
+
+RETURNS_BY_PRODUCT_SQL = f"""
+SELECT {_SRC_TITLE('product_name')} AS product_name, {_SRC_TITLE('aisle')} AS aisle,
+       count(*) AS lines, sum(-quantity) AS units, sum(-final_amount) AS refunded
+FROM grocery_transactions WHERE quantity < 0 GROUP BY 1, 2
+"""
+
+PRICE_VARIATION_BY_PRODUCT_SQL = _q.with_ctes(_q.STAGED) + f"""
+SELECT {_SRC_TITLE('product_name')} AS product_name, {_SRC_TITLE('aisle')} AS aisle,
+       min(unit_price) AS min_price, max(unit_price) AS max_price,
+       count(DISTINCT unit_price) AS distinct_prices, count(DISTINCT {_SRC_TITLE('store_name')}) AS stores
+FROM staged WHERE product_name IS NOT NULL AND unit_price IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCT_MULTI_AISLE_SQL = f"""
+SELECT product_name, aisle, rows, count(*) OVER (PARTITION BY product_name) AS aisles FROM (
+  SELECT {_SRC_TITLE('product_name')} AS product_name, {_SRC_TITLE('aisle')} AS aisle, count(*) AS rows
+  FROM grocery_transactions WHERE product_name IS NOT NULL AND aisle IS NOT NULL GROUP BY 1, 2)
+QUALIFY count(*) OVER (PARTITION BY product_name) >= 2
+"""
+
+STORE_NAME_VARIANTS_SQL = f"""
+SELECT store_name, spellings, rows, trimmed_name,
+       count(*) OVER (PARTITION BY trimmed_name) > 1 AS collides FROM (
+  SELECT {_SRC_TITLE('store_name')} AS store_name, count(DISTINCT store_name) AS spellings,
+         count(*) AS rows,
+         trim(regexp_replace({_SRC_TITLE('store_name')}, '\\s+', ' ', 'g')) AS trimmed_name
+  FROM grocery_transactions WHERE store_name IS NOT NULL GROUP BY 1)
+"""
+
+NEGATIVE_AMOUNT_LINES_SQL = f"""
+SELECT {_SRC_TITLE('store_name')} AS store_name, CAST(try_cast(transaction_date AS TIMESTAMP) AS DATE) AS sale_day,
+       CASE WHEN quantity < 0 THEN 'return' ELSE 'over_discount' END AS kind,
+       count(*) AS lines, sum(final_amount) AS amount
+FROM grocery_transactions WHERE final_amount < 0 GROUP BY 1, 2, 3
+"""
+
+AMOUNT_CONSISTENCY_CHECK_SQL = """
+SELECT transaction_id, quantity, unit_price, total_amount, discount_amount, final_amount, issue FROM (
+  SELECT *, CASE
+    WHEN unit_price IS NOT NULL AND quantity IS NOT NULL AND total_amount IS NOT NULL
+         AND round(CAST(total_amount AS DECIMAL(38,9)), 2)
+             <> round(CAST(unit_price AS DECIMAL(38,9)) * CAST(quantity AS DECIMAL(38,9)), 2)
+      THEN 'total_mismatch'
+    WHEN total_amount IS NOT NULL AND discount_amount IS NOT NULL AND final_amount IS NOT NULL
+         AND round(CAST(final_amount AS DECIMAL(38,9)), 2)
+             <> round(CAST(total_amount AS DECIMAL(38,9)), 2) - round(CAST(discount_amount AS DECIMAL(38,9)), 2)
+      THEN 'final_mismatch' END AS issue
+  FROM grocery_transactions) WHERE issue IS NOT NULL
+"""
+
+FACT_PARTITION_STATS_SQL = _q.with_ctes(*_q.MODEL_CTES, _q.CURRENT_FACT) + """
+SELECT CAST(transaction_date AS DATE) AS partition_day, count(*) AS rows,
+       count(DISTINCT transaction_key) AS keys, max(ingestion_date) AS last_load,
+       CAST(sum(final_amount) AS DECIMAL(38,9)) AS net
+FROM current_fact GROUP BY 1
+"""
