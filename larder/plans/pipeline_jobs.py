@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.plans import dimensions as dims
+from larder.plans import sql_parts as _q
 from larder.plans.refresh import (
     MART, GroceryWarehouse, RefreshStopped, open_refresh_warehouse, replay,
 )
@@ -195,3 +196,79 @@ def mart_view_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
            after_run=publish_once)
     return gw.mart()
 
+
+
+# Reference SQL (DuckDB) stating what each job leaves; tests compare.
+_RUNS = """runs AS (
+  SELECT d, CAST(d AS TIMESTAMP) + INTERVAL 3 HOUR AS t,
+         row_number() OVER (ORDER BY d) AS k FROM (
+    SELECT DISTINCT ingestion_date AS d FROM raw_grocery_transactions))"""
+
+# The customer dimension (NULL id left out) as each daily run sees it.
+_RUN_SOURCES = """run_sources AS (
+  SELECT k, t, customer_id, loyalty_points FROM (
+    SELECT r.k, r.t, s.customer_id, s.loyalty_points, row_number() OVER (
+      PARTITION BY r.k, s.customer_id
+      ORDER BY s.transaction_date DESC NULLS LAST, s.loyalty_points DESC NULLS LAST) AS rn
+    FROM runs r JOIN staged s ON s.ingestion_date <= r.d
+    WHERE s.customer_id IS NOT NULL) WHERE rn = 1)"""
+
+
+def _versions_sql(runs_cte: str, sources_cte: str) -> str:
+    """Type 2 versions from per-run sources: a version opens when a key is
+    present and was absent, or held another value, in the run before."""
+    return f"""{runs_cte},
+{sources_cte},
+marked AS (
+  SELECT s.*, CASE WHEN p.customer_id IS NULL THEN 1
+                   WHEN p.loyalty_points IS DISTINCT FROM s.loyalty_points THEN 1 ELSE 0 END AS opens
+  FROM run_sources s LEFT JOIN run_sources p ON p.customer_id = s.customer_id AND p.k = s.k - 1),
+grouped AS (
+  SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY k) AS g FROM marked),
+spans AS (
+  SELECT customer_id, g, any_value(loyalty_points) AS loyalty_points, min(k) AS first_k,
+         max(k) AS last_k, min(t) AS valid_from
+  FROM grouped GROUP BY customer_id, g)
+SELECT sp.customer_id, sp.loyalty_points,
+       md5(sp.customer_id || '|' || {_q.instant_text_sql('sp.valid_from')}) AS dbt_scd_id,
+       sp.valid_from AS dbt_updated_at, sp.valid_from AS dbt_valid_from, nr.t AS dbt_valid_to
+FROM spans sp LEFT JOIN runs nr ON nr.k = sp.last_k + 1
+"""
+
+
+SCD_CUSTOMERS_SNAPSHOT_SQL = _q.with_ctes(_q.STAGED) + ", " + _versions_sql(_RUNS, _RUN_SOURCES)
+
+CUSTOMER_POINTS_AS_OF_SQL = f"""
+SELECT customer_id, loyalty_points, dbt_valid_from AS valid_from FROM ({SCD_CUSTOMERS_SNAPSHOT_SQL})
+WHERE dbt_valid_from <= TIMESTAMP '{AS_OF}'
+  AND (dbt_valid_to IS NULL OR TIMESTAMP '{AS_OF}' < dbt_valid_to)
+"""
+
+SCD_CHANGE_LOG_SQL = f"""
+WITH h AS ({SCD_CUSTOMERS_SNAPSHOT_SQL})
+SELECT v.customer_id, v.dbt_valid_from AS changed_at, o.loyalty_points AS old_points,
+       v.loyalty_points AS new_points, o.customer_id IS NULL AS was_deleted
+FROM h v LEFT JOIN h o ON o.customer_id = v.customer_id AND o.dbt_valid_to = v.dbt_valid_from
+WHERE v.dbt_valid_from > (SELECT min(dbt_valid_from) FROM h f WHERE f.customer_id = v.customer_id)
+"""
+
+_LOAD_RUNS = """runs AS (
+  SELECT ingestion_date, a, timezone('UTC', a) AS t, row_number() OVER (ORDER BY a) AS k FROM (
+    SELECT DISTINCT ingestion_date, _ingested_at AS a FROM raw_grocery_transactions))"""
+
+_LOAD_SOURCES = """run_sources AS (
+  SELECT k, t, customer_id, loyalty_points FROM (
+    SELECT r.k, r.t, s.customer_id, s.loyalty_points, row_number() OVER (
+      PARTITION BY r.k, s.customer_id
+      ORDER BY s.transaction_date DESC NULLS LAST, s.loyalty_points DESC NULLS LAST) AS rn
+    FROM runs r JOIN staged s ON s.ingestion_date = r.ingestion_date
+     AND s._ingested_at = timezone('UTC', r.a)
+    WHERE s.customer_id IS NOT NULL) WHERE rn = 1)"""
+
+SCD_HARD_DELETE_REPLAY_SQL = _q.with_ctes(_q.STAGED) + ", " + _versions_sql(_LOAD_RUNS, _LOAD_SOURCES)
+
+FACT_INCREMENTAL_MERGE_SQL = (
+    _q.with_ctes(*_q.MODEL_CTES, _q.CURRENT_FACT) + f"SELECT {_q.FACT_COLUMNS_SQL} FROM current_fact"
+)
+
+STG_INCREMENTAL_APPEND_SQL = _q.with_ctes(_q.STAGED) + "SELECT * FROM staged"

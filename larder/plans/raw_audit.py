@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import try_utc_instant, utc_day
 from larder.operators.multiset import content_fingerprint, tuple_counts
+from larder.plans import sql_parts as _q
 from larder.plans.models import run_warehouse
 from larder.plans.refresh import RAW, GroceryWarehouse
 from larder.plans.staging import BUSINESS_COLUMNS, RAW_COLUMNS
@@ -206,3 +207,124 @@ def customer_latest_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("distinct_points").cast("long"), "chosen_points",
     )
 
+
+
+# Reference SQL (DuckDB) stating what each audit returns; tests compare.
+_BUSINESS = ", ".join(BUSINESS_COLUMNS)
+_RAW = ", ".join(RAW_COLUMNS)
+_AT = "timezone('UTC', _ingested_at)"
+
+RAW_LOAD_SUMMARY_SQL = f"""
+SELECT ingestion_date, {_AT} AS _ingested_at, count(*) AS rows,
+       count(DISTINCT transaction_id) AS distinct_transaction_ids,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_rows,
+       min(try_cast(transaction_date AS TIMESTAMP)) AS min_transaction_time,
+       max(try_cast(transaction_date AS TIMESTAMP)) AS max_transaction_time
+FROM raw_grocery_transactions GROUP BY 1, 2
+"""
+
+# Each load's bag of business tuples, with copies counted.
+_LOAD_BAGS = f"""bags AS (
+  SELECT ingestion_date, _ingested_at, {_BUSINESS}, count(*) AS copies
+  FROM raw_grocery_transactions GROUP BY ALL),
+loads AS (SELECT ingestion_date, _ingested_at, count(*) AS rows FROM raw_grocery_transactions
+          GROUP BY 1, 2),
+pairs AS (
+  SELECT l.ingestion_date, l._ingested_at, e._ingested_at AS e_at, l.rows
+  FROM loads l JOIN loads e ON l.ingestion_date = e.ingestion_date
+   AND e._ingested_at < l._ingested_at AND e.rows = l.rows),
+mismatched AS (
+  SELECT DISTINCT p.ingestion_date, p._ingested_at, p.e_at
+  FROM pairs p JOIN bags b ON b.ingestion_date = p.ingestion_date AND b._ingested_at = p._ingested_at
+  WHERE NOT EXISTS (
+    SELECT 1 FROM bags e WHERE e.ingestion_date = p.ingestion_date AND e._ingested_at = p.e_at
+      AND e.copies = b.copies AND {' AND '.join(f'e.{c} IS NOT DISTINCT FROM b.{c}' for c in BUSINESS_COLUMNS)})),
+twins AS (
+  SELECT p.* FROM pairs p WHERE NOT EXISTS (
+    SELECT 1 FROM mismatched m WHERE m.ingestion_date = p.ingestion_date
+      AND m._ingested_at = p._ingested_at AND m.e_at = p.e_at))"""
+
+RETRIED_LOAD_DETECTION_SQL = f"""
+WITH {_LOAD_BAGS}
+SELECT ingestion_date, timezone('UTC', _ingested_at) AS _ingested_at,
+       timezone('UTC', min(e_at)) AS repeats_ingested_at, min(rows) AS rows
+FROM twins GROUP BY ingestion_date, _ingested_at
+"""
+
+RAW_RETRY_CLEANUP_SQL = f"""
+WITH {_LOAD_BAGS}
+SELECT {', '.join(c if c != '_ingested_at' else _AT + ' AS _ingested_at' for c in RAW_COLUMNS)}
+FROM raw_grocery_transactions r WHERE NOT EXISTS (
+  SELECT 1 FROM twins t WHERE t.ingestion_date = r.ingestion_date AND t._ingested_at = r._ingested_at)
+"""
+
+SOURCE_RAW_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT {_BUSINESS}, count(*) AS n FROM grocery_transactions GROUP BY ALL),
+r AS (SELECT {_BUSINESS}, count(*) AS n FROM raw_grocery_transactions
+      WHERE _ingested_at = (SELECT max(_ingested_at) FROM raw_grocery_transactions) GROUP BY ALL),
+j AS (SELECT coalesce(s.n, 0) AS sn, coalesce(r.n, 0) AS rn FROM s FULL OUTER JOIN r ON
+      {' AND '.join(f's.{c} IS NOT DISTINCT FROM r.{c}' for c in BUSINESS_COLUMNS)})
+SELECT 'both' AS status, CAST(coalesce(sum(least(sn, rn)), 0) AS BIGINT) AS rows FROM j
+UNION ALL SELECT 'source_only', CAST(coalesce(sum(greatest(sn - rn, 0)), 0) AS BIGINT) FROM j
+UNION ALL SELECT 'raw_only', CAST(coalesce(sum(greatest(rn - sn, 0)), 0) AS BIGINT) FROM j
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT first_load_day,
+       CASE WHEN lag <= 1 THEN '0-1' WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' ELSE '31+' END AS band,
+       count(*) AS lines, sum(final_amount) AS net
+FROM (SELECT *, first_load_day - CAST(CAST(transaction_date AS TIMESTAMP) AS DATE) AS lag FROM (
+        SELECT {_BUSINESS}, min(ingestion_date) AS first_load_day
+        FROM raw_grocery_transactions GROUP BY ALL) WHERE transaction_date IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT ingestion_date, '{c}' AS column_name, count(*) AS rows,
+        count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(DISTINCT {c}) AS distinct_values,
+        {"CAST(max(length(" + c + ")) AS BIGINT)" if c in ("transaction_id", "store_name", "transaction_date", "aisle", "product_name", "_source_file") else "CAST(NULL AS BIGINT)"} AS max_length
+        FROM raw_grocery_transactions GROUP BY ingestion_date"""
+    for c in RAW_COLUMNS
+)
+
+CORRECTED_LINES_BETWEEN_LOADS_SQL = f"""
+WITH a AS (SELECT * FROM raw_grocery_transactions WHERE transaction_id IS NOT NULL AND
+           ingestion_date = (SELECT min(ingestion_date) FROM raw_grocery_transactions) AND
+           _ingested_at = (SELECT min(_ingested_at) FROM raw_grocery_transactions
+                           WHERE ingestion_date = (SELECT min(ingestion_date) FROM raw_grocery_transactions))),
+b AS (SELECT * FROM raw_grocery_transactions WHERE transaction_id IS NOT NULL AND
+      ingestion_date = (SELECT max(ingestion_date) FROM raw_grocery_transactions) AND
+      _ingested_at = (SELECT min(_ingested_at) FROM raw_grocery_transactions
+                      WHERE ingestion_date = (SELECT max(ingestion_date) FROM raw_grocery_transactions))),
+ta AS (SELECT DISTINCT {_BUSINESS} FROM a), tb AS (SELECT DISTINCT {_BUSINESS} FROM b),
+ids AS (SELECT transaction_id FROM a UNION SELECT transaction_id FROM b),
+diff AS (SELECT transaction_id FROM (SELECT * FROM ta EXCEPT SELECT * FROM tb)
+         UNION SELECT transaction_id FROM (SELECT * FROM tb EXCEPT SELECT * FROM ta))
+SELECT i.transaction_id,
+       CASE WHEN ra.n IS NULL THEN 'added' WHEN rb.n IS NULL THEN 'removed' ELSE 'changed' END AS status,
+       coalesce(ra.n, 0) AS rows_a, coalesce(rb.n, 0) AS rows_b
+FROM ids i
+LEFT JOIN (SELECT transaction_id, count(*) AS n FROM a GROUP BY 1) ra USING (transaction_id)
+LEFT JOIN (SELECT transaction_id, count(*) AS n FROM b GROUP BY 1) rb USING (transaction_id)
+WHERE i.transaction_id IN (SELECT transaction_id FROM diff)
+"""
+
+RAW_LATEST_STATE_SQL = f"""
+SELECT {', '.join(c if c != '_ingested_at' else _AT + ' AS _ingested_at' for c in RAW_COLUMNS)} FROM (
+  SELECT *, max((ingestion_date, _ingested_at)) OVER (PARTITION BY transaction_id) AS latest
+  FROM raw_grocery_transactions WHERE transaction_id IS NOT NULL)
+WHERE (ingestion_date, _ingested_at) = latest
+"""
+
+CUSTOMER_LATEST_TIES_SQL = _q.with_ctes(_q.STAGED) + """
+, latest AS (
+  SELECT customer_id, transaction_date, loyalty_points FROM staged s
+  WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND transaction_date =
+    (SELECT max(transaction_date) FROM staged t WHERE t.customer_id = s.customer_id))
+SELECT customer_id, max(transaction_date) AS latest_date, count(*) AS tied_rows,
+       count(DISTINCT loyalty_points) + max(CASE WHEN loyalty_points IS NULL THEN 1 ELSE 0 END)
+         AS distinct_points,
+       max(loyalty_points) AS chosen_points
+FROM latest GROUP BY customer_id
+HAVING count(DISTINCT loyalty_points) + max(CASE WHEN loyalty_points IS NULL THEN 1 ELSE 0 END) >= 2
+"""
