@@ -10,6 +10,7 @@ from larder.operators.quality import (
 )
 from larder.plans import dimensions as dims
 from larder.plans import fact as fct
+from larder.plans import sql_parts as _q
 from larder.plans.models import run_warehouse, staged, write_fact
 from larder.plans.staging import STAGED_COLUMNS
 from larder.sources.tables import CHECK_DECLARATIONS, read_table
@@ -89,3 +90,39 @@ def _union(spark, parts, schema):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the violation listings; tests compare. The
+# declared unique and relationship tests are those of the check table.
+_MODELS = _q.with_ctes(*_q.MODEL_CTES, _q.CURRENT_FACT)
+
+CHECK_UNIQUE_VIOLATIONS_SQL = _MODELS + """
+, decl AS (SELECT check_no, model, column_name FROM check_declarations WHERE test = 'unique'),
+vals AS (
+  SELECT 'dim_customers' AS model, 'customer_key' AS col, customer_key AS value FROM dim_customers
+  UNION ALL SELECT 'dim_customers', 'customer_id', customer_id FROM dim_customers
+  UNION ALL SELECT 'dim_products', 'product_key', product_key FROM dim_products
+  UNION ALL SELECT 'dim_stores', 'store_key', store_key FROM dim_stores
+  UNION ALL SELECT 'fact_grocery_transactions', 'transaction_key', transaction_key FROM current_fact)
+SELECT d.check_no, v.value, count(*) AS occurrences
+FROM decl d JOIN vals v ON v.model = d.model AND v.col = d.column_name
+WHERE v.value IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+CHECK_RELATIONSHIP_ORPHANS_SQL = _MODELS + """
+, decl AS (SELECT check_no, column_name, to_model FROM check_declarations
+           WHERE test = 'relationships' AND model = 'fact_grocery_transactions'),
+child AS (
+  SELECT 'customer_key' AS col, customer_key AS value FROM current_fact
+  UNION ALL SELECT 'store_key', store_key FROM current_fact
+  UNION ALL SELECT 'product_key', product_key FROM current_fact),
+parent AS (
+  SELECT 'dim_customers' AS model, customer_key AS value FROM dim_customers
+  UNION ALL SELECT 'dim_stores', store_key FROM dim_stores
+  UNION ALL SELECT 'dim_products', product_key FROM dim_products)
+SELECT d.check_no, c.value, count(*) AS rows
+FROM decl d JOIN child c ON c.col = d.column_name
+WHERE c.value IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM parent p WHERE p.model = d.to_model AND p.value = c.value)
+GROUP BY 1, 2
+"""

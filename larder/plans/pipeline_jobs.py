@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.plans import dimensions as dims
+from larder.plans import models
 from larder.plans import sql_parts as _q
 from larder.plans.refresh import (
     MART, GroceryWarehouse, RefreshStopped, open_refresh_warehouse, replay,
@@ -272,3 +273,15 @@ FACT_INCREMENTAL_MERGE_SQL = (
 )
 
 STG_INCREMENTAL_APPEND_SQL = _q.with_ctes(_q.STAGED) + "SELECT * FROM staged"
+
+# The raw table after the scheduled run appends the source extract.
+_RAW_AFTER_RUN = f"""raw_grocery_transactions AS (
+  SELECT * FROM main.raw_grocery_transactions
+  UNION ALL
+  SELECT *, CAST('{NEXT_RUN_AT}+00' AS TIMESTAMPTZ), 'postgres_table:grocery_transactions',
+         DATE '{NEXT_RUN_AT[:10]}'
+  FROM grocery_transactions)"""
+
+DAILY_REFRESH_SQL = (
+    _q.with_ctes(_RAW_AFTER_RUN, *_q.MODEL_CTES, _q.CURRENT_FACT) + models.MART_FROM_CURRENT_FACT
+)
