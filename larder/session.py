@@ -18,7 +18,6 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     zone, so it is pinned here rather than trusted.
     """
     spark.conf.set("spark.sql.session.timeZone", UTC)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 
