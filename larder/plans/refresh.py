@@ -7,6 +7,7 @@ stop after any step and be resumed; a ``RunLog`` records completed steps.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ DIMENSIONS = {
     "dim_products": dims.dim_products,
 }
 STEPS = ("ingest", "staging", "dimensions", "fact", "history", "mart")
+HIGH_WATER_MARK = "larder.high_water_mark"
 HISTORY_COLUMNS = [
     "customer_id", "loyalty_points", "dbt_scd_id", "dbt_updated_at", "dbt_valid_from",
     "dbt_valid_to",
@@ -109,16 +111,28 @@ class GroceryWarehouse:
         for name, build in DIMENSIONS.items():
             self.wh.replace(SILVER, name, build(staged))
 
+    def fact_mark(self):
+        """The fact's latest load date; None for an absent or empty fact.
+
+        Each publish records it as a table property, so a run does not scan
+        the fact for it; a fact without the property is scanned once.
+        """
+        if not self.wh.exists(SILVER, FACT):
+            return None
+        recorded = self.wh.get_property(SILVER, FACT, HIGH_WATER_MARK)
+        if recorded is not None:
+            return None if recorded == "" else _dt.date.fromisoformat(recorded)
+        return self.fact().agg(F.max("ingestion_date")).first()[0]
+
     def merge_fact(self) -> int:
         """Merge staged rows loaded after the fact's latest load date.
 
         Candidates are reduced to one row per key (candidate order), then
         upserted. Only the transaction_day partitions the candidates touch
         are read and rewritten; the key contains the sale time, so a key
-        never moves between partitions. Returns the number of candidates.
+        never moves between partitions. Returns the number of touched days.
         """
-        target = self.fact()
-        mark = None if target is None else target.agg(F.max("ingestion_date")).first()[0]
+        mark = self.fact_mark()
         batch = self.staged()
         if mark is not None:
             batch = batch.where(F.col("ingestion_date") > F.lit(mark))
@@ -131,23 +145,28 @@ class GroceryWarehouse:
         work = self.wh.scratch("fact-candidates")
         candidates.write.parquet(work)
         candidates = self.spark.read.parquet(work)
+        summary = candidates.agg(
+            F.collect_set(F.coalesce(F.col(fct.PARTITION_DAY).cast("string"), F.lit(""))).alias("days"),
+            F.max("ingestion_date").alias("mark"),
+        ).first()
+        days = [None if d == "" else _dt.date.fromisoformat(d) for d in summary["days"]]
         if mark is None:
             self.wh.replace(SILVER, FACT, candidates, partition_col=fct.PARTITION_DAY,
                             cluster_by=fct.CLUSTER_BY, kind="incremental")
-            return candidates.count()
-        days = [r[0] for r in candidates.select(fct.PARTITION_DAY).distinct().collect()]
-        if not days:
-            return 0
-        day = F.col(fct.PARTITION_DAY)
-        in_touched = day.isin([d for d in days if d is not None])
-        if None in days:
-            in_touched = in_touched | day.isNull()
-        old = self.wh.read(SILVER, FACT).where(in_touched)
-        merged = upsert_unique(old, candidates.select(*old.columns), "transaction_key",
-                               greatest_first(*fct.CANDIDATE_ORDER))
-        self.wh.replace_partitions(SILVER, FACT, merged, partition_col=fct.PARTITION_DAY,
-                                   cluster_by=fct.CLUSTER_BY, kind="incremental")
-        return candidates.count()
+        elif days:
+            day = F.col(fct.PARTITION_DAY)
+            in_touched = day.isin([d for d in days if d is not None])
+            if None in days:
+                in_touched = in_touched | day.isNull()
+            old = self.wh.read(SILVER, FACT).where(in_touched)
+            merged = upsert_unique(old, candidates.select(*old.columns), "transaction_key",
+                                   greatest_first(*fct.CANDIDATE_ORDER))
+            self.wh.replace_partitions(SILVER, FACT, merged, partition_col=fct.PARTITION_DAY,
+                                       cluster_by=fct.CLUSTER_BY, kind="incremental")
+        new_mark = max([m for m in (mark, summary["mark"]) if m is not None], default=None)
+        self.wh.set_property(SILVER, FACT, HIGH_WATER_MARK,
+                             "" if new_mark is None else new_mark.isoformat())
+        return len(days)
 
     def snapshot(self, run_at: str, source: DataFrame | None = None) -> None:
         """One type 2 history run at ``run_at`` over the customer dimension."""

@@ -230,6 +230,16 @@ class Warehouse:
             f"TBLPROPERTIES ('{KIND_PROPERTY}' = 'view') AS {sql}"
         )
 
+    def set_property(self, layer: str, table: str, key: str, value: str) -> None:
+        self.spark.sql(
+            f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')"
+        )
+
+    def get_property(self, layer: str, table: str, key: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{key}')").collect()
+        value = rows[0][1] if rows else None
+        return None if value is None or "does not have property" in value else value
+
     def kind(self, layer: str, table: str) -> str | None:
         rows = self.spark.sql(
             f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{KIND_PROPERTY}')"
