@@ -70,3 +70,55 @@ def dim_products(staged: DataFrame) -> DataFrame:
         "aisle",
         round_cents(exact_mean("s", "n")).alias("avg_unit_price"),
     )
+
+
+# -- dimensions from per-load-day summaries ---------------------------------
+#
+# Each dimension is an aggregate that can be taken per load day and then
+# combined: the latest row per customer (a maximum), the distinct store
+# spellings (a union), and price sums and counts per product spelling.
+# Keeping one summary per load day lets a daily run summarise only the days
+# it staged and re-combine the small summaries, instead of rescanning every
+# staged row; a re-staged day replaces its own summary, so nothing is
+# counted twice.
+
+_RANK = ["transaction_date", "loyalty_points"]
+
+
+def day_summaries(staged: DataFrame) -> dict[str, DataFrame]:
+    """Per load day: customer latest rows, store spellings, product sums."""
+    customers = pick_greatest(
+        staged.select("ingestion_date", "customer_id", *_RANK),
+        ["ingestion_date", "customer_id"],
+        greatest_first(*_RANK),
+        keep=_RANK,
+    )
+    stores = staged.where(F.col("store_name").isNotNull()).select(
+        "ingestion_date", "store_name").distinct()
+    products = (
+        staged.where(F.col("product_name").isNotNull())
+        .groupBy("ingestion_date", "product_name", "aisle")
+        .agg(F.sum("unit_price").alias("s"), F.count("unit_price").alias("n"))
+    )
+    return {"customers": customers, "stores": stores, "products": products}
+
+
+def dimensions_from_summaries(summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three dimensions re-combined from per-day summaries."""
+    latest = pick_greatest(summaries["customers"], ["customer_id"], greatest_first(*_RANK),
+                           keep=["loyalty_points"])
+    customers = latest.select(surrogate_key("customer_id").alias("customer_key"), "customer_id",
+                              "loyalty_points")
+    spellings = summaries["stores"].select("store_name").distinct()
+    named = spellings.select(title_case("store_name").alias("store_name"))
+    stores = named.distinct().select(surrogate_key("store_name").alias("store_key"), "store_name")
+    sums = summaries["products"].groupBy("product_name", "aisle").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"))
+    titled = sums.select(title_case("product_name").alias("product_name"),
+                         title_case("aisle").alias("aisle"), "s", "n")
+    pairs = titled.groupBy("product_name", "aisle").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    products = pairs.select(
+        surrogate_key("product_name", "aisle").alias("product_key"), "product_name", "aisle",
+        round_cents(exact_mean("s", "n")).alias("avg_unit_price"),
+    )
+    return {"dim_customers": customers, "dim_stores": stores, "dim_products": products}

@@ -28,11 +28,6 @@ STG = "stg_grocery_transactions"
 FACT = "fact_grocery_transactions"
 HISTORY = "scd_customers"
 MART = "mart_sales_summary"
-DIMENSIONS = {
-    "dim_customers": dims.dim_customers,
-    "dim_stores": dims.dim_stores,
-    "dim_products": dims.dim_products,
-}
 STEPS = ("ingest", "staging", "dimensions", "fact", "history", "mart")
 HIGH_WATER_MARK = "larder.high_water_mark"
 HISTORY_COLUMNS = [
@@ -88,7 +83,8 @@ class GroceryWarehouse:
         """Stage raw days not yet staged, plus ``run_day`` in full.
 
         Only those ingestion_date partitions of staging are rewritten; a
-        retried load on a staged day is picked up by restaging its day.
+        retried load on a staged day is picked up by restaging its day. The
+        per-day dimension summaries of those days are refreshed with them.
         """
         raw_days = set(self.wh.partition_values(BRONZE, RAW))
         done = set(self.wh.partition_values(BRONZE, STG))
@@ -100,16 +96,37 @@ class GroceryWarehouse:
             self.wh.replace_partitions(BRONZE, STG, rows, partition_col="ingestion_date")
         else:
             self.wh.replace(BRONZE, STG, rows, partition_col="ingestion_date")
+        self.summarise_days(todo)
         return todo
 
-    def restage_all(self) -> None:
-        """Rebuild staging from every raw row."""
-        self.wh.replace(BRONZE, STG, stage(self.raw()), partition_col="ingestion_date")
+    def _summary_path(self, name: str) -> str:
+        return f"{self.wh.root}/_summaries/{name}"
+
+    def summarise_days(self, days: list) -> None:
+        """Rewrite the dimension summaries of the given load days.
+
+        Summaries are derived data kept outside the catalog; each day's
+        partition is replaced as a whole, so re-running is harmless.
+        """
+        staged = self.staged().where(F.col("ingestion_date").isin(days))
+        for name, df in dims.day_summaries(staged).items():
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ingestion_date").parquet(self._summary_path(name)))
 
     def rebuild_dimensions(self) -> None:
-        staged = self.staged()
-        for name, build in DIMENSIONS.items():
-            self.wh.replace(SILVER, name, build(staged))
+        """Replace the three dimensions, combined from the per-day summaries.
+
+        Equal to building them over every staged row, at the cost of the
+        summaries (a few rows per customer, spelling and load day).
+        """
+        from larder.storage import files
+
+        if not files.exists(self.spark, self._summary_path("customers")):
+            self.summarise_days(self.wh.partition_values(BRONZE, STG))
+        summaries = {n: self.spark.read.parquet(self._summary_path(n))
+                     for n in ("customers", "stores", "products")}
+        for name, df in dims.dimensions_from_summaries(summaries).items():
+            self.wh.replace(SILVER, name, df)
 
     def fact_mark(self):
         """The fact's latest load date; None for an absent or empty fact.
