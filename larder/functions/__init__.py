@@ -3,6 +3,7 @@
 from larder.functions.casts import (
     CENTS,
     MONEY,
+    exact_double_sum,
     exact_mean,
     id_text,
     money,
@@ -19,6 +20,7 @@ from larder.functions.text import TOKEN_PATTERN, squeeze_spaces, title_case
 __all__ = [
     "CENTS",
     "MONEY",
+    "exact_double_sum",
     "exact_mean",
     "NULL_PART",
     "TOKEN_PATTERN",

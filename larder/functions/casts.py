@@ -72,3 +72,9 @@ def exact_mean(total: Column | str, count: Column | str) -> Column:
     t = _as_column(total).cast("decimal(38,18)")
     n = _as_column(count)
     return F.when(n > 0, t / n.cast("decimal(20,0)"))
+
+
+def exact_double_sum(col: Column | str) -> Column:
+    """Sum of a double column taken exactly (as nine-place decimals), then
+    returned as a double, so the result does not depend on row order."""
+    return F.sum(_as_column(col).cast(MONEY)).cast("double")

@@ -275,13 +275,15 @@ FACT_INCREMENTAL_MERGE_SQL = (
 STG_INCREMENTAL_APPEND_SQL = _q.with_ctes(_q.STAGED) + "SELECT * FROM staged"
 
 # The raw table after the scheduled run appends the source extract.
-_RAW_AFTER_RUN = f"""raw_grocery_transactions AS (
-  SELECT * FROM main.raw_grocery_transactions
+_RAW_AFTER_RUN = f"""raw_after_run AS (
+  SELECT * FROM raw_grocery_transactions
   UNION ALL
   SELECT *, CAST('{NEXT_RUN_AT}+00' AS TIMESTAMPTZ), 'postgres_table:grocery_transactions',
          DATE '{NEXT_RUN_AT[:10]}'
   FROM grocery_transactions)"""
 
 DAILY_REFRESH_SQL = (
-    _q.with_ctes(_RAW_AFTER_RUN, *_q.MODEL_CTES, _q.CURRENT_FACT) + models.MART_FROM_CURRENT_FACT
+    _q.with_ctes(_RAW_AFTER_RUN, _q.staged_cte("raw_after_run"), *_q.MODELS_AFTER_STAGING,
+                 _q.CURRENT_FACT)
+    + models.MART_FROM_CURRENT_FACT
 )

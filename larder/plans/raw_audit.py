@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions import try_utc_instant, utc_day
+from larder.functions import exact_double_sum, try_utc_instant, utc_day
 from larder.operators.multiset import content_fingerprint, tuple_counts
 from larder.plans import sql_parts as _q
 from larder.plans.models import run_warehouse
@@ -119,7 +119,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(lag <= 1, "0-1").when(lag <= 7, "2-7").when(lag <= 30, "8-30").otherwise("31+")
     )
     return lines.groupBy("first_load_day", band.alias("band")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("final_amount").alias("net")
+        F.count(F.lit(1)).alias("lines"), exact_double_sum("final_amount").alias("net")
     )
 
 
@@ -272,7 +272,7 @@ UNION ALL SELECT 'raw_only', CAST(coalesce(sum(greatest(rn - sn, 0)), 0) AS BIGI
 LATE_ARRIVAL_REPORT_SQL = f"""
 SELECT first_load_day,
        CASE WHEN lag <= 1 THEN '0-1' WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' ELSE '31+' END AS band,
-       count(*) AS lines, sum(final_amount) AS net
+       count(*) AS lines, CAST(sum(CAST(final_amount AS DECIMAL(38,9))) AS DOUBLE) AS net
 FROM (SELECT *, first_load_day - CAST(CAST(transaction_date AS TIMESTAMP) AS DATE) AS lag FROM (
         SELECT {_BUSINESS}, min(ingestion_date) AS first_load_day
         FROM raw_grocery_transactions GROUP BY ALL) WHERE transaction_date IS NOT NULL)

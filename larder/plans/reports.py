@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions import CENTS, title_case, try_utc_instant, utc_day
+from larder.functions import CENTS, MONEY, title_case, try_utc_instant, utc_day
 from larder.operators.ranking import equal_groups, global_positions
 from larder.plans import fact as fct
 from larder.plans import sql_parts as _q
@@ -204,16 +204,16 @@ def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _source(spark, tables_dir).where(F.col("quantity") < 0)
     per_spelling = r.groupBy("product_name", "aisle").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(-F.col("quantity")).alias("units"),
-        F.sum(-F.col("final_amount")).alias("refunded"),
+        F.sum((-F.col("quantity")).cast(MONEY)).alias("units"),
+        F.sum((-F.col("final_amount")).cast(MONEY)).alias("refunded"),
     )
     titled = per_spelling.select(
         title_case("product_name").alias("product_name"), title_case("aisle").alias("aisle"),
         "lines", "units", "refunded",
     )
     return titled.groupBy("product_name", "aisle").agg(
-        F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-        F.sum("refunded").alias("refunded"),
+        F.sum("lines").alias("lines"), F.sum("units").cast("double").alias("units"),
+        F.sum("refunded").cast("double").alias("refunded"),
     )
 
 
@@ -273,10 +273,10 @@ def negative_amount_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_spelling = r.groupBy(
         "store_name", utc_day(try_utc_instant("transaction_date")).alias("sale_day"),
         kind.alias("kind"),
-    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("final_amount").alias("amount"))
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("final_amount").cast(MONEY)).alias("amount"))
     return per_spelling.withColumn("store_name", title_case("store_name")).groupBy(
         "store_name", "sale_day", "kind"
-    ).agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
+    ).agg(F.sum("lines").alias("lines"), F.sum("amount").cast("double").alias("amount"))
 
 
 def amount_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,7 +422,8 @@ FROM base
 
 RETURNS_BY_PRODUCT_SQL = f"""
 SELECT {_SRC_TITLE('product_name')} AS product_name, {_SRC_TITLE('aisle')} AS aisle,
-       count(*) AS lines, sum(-quantity) AS units, sum(-final_amount) AS refunded
+       count(*) AS lines, CAST(sum(CAST(-quantity AS DECIMAL(38,9))) AS DOUBLE) AS units,
+       CAST(sum(CAST(-final_amount AS DECIMAL(38,9))) AS DOUBLE) AS refunded
 FROM grocery_transactions WHERE quantity < 0 GROUP BY 1, 2
 """
 
@@ -452,7 +453,7 @@ SELECT store_name, spellings, rows, trimmed_name,
 NEGATIVE_AMOUNT_LINES_SQL = f"""
 SELECT {_SRC_TITLE('store_name')} AS store_name, CAST(try_cast(transaction_date AS TIMESTAMP) AS DATE) AS sale_day,
        CASE WHEN quantity < 0 THEN 'return' ELSE 'over_discount' END AS kind,
-       count(*) AS lines, sum(final_amount) AS amount
+       count(*) AS lines, CAST(sum(CAST(final_amount AS DECIMAL(38,9))) AS DOUBLE) AS amount
 FROM grocery_transactions WHERE final_amount < 0 GROUP BY 1, 2, 3
 """
 

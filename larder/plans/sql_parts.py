@@ -63,16 +63,21 @@ def instant_sql(text: str) -> str:
     return f"CAST({text} AS TIMESTAMP)"
 
 
-STAGED = f"""staged AS (
+def staged_cte(source: str = "raw_grocery_transactions") -> str:
+    """Staging over a raw table (or a CTE of the same columns)."""
+    return f"""staged AS (
   SELECT CAST(customer_id AS VARCHAR) AS customer_id, store_name,
          {instant_sql('transaction_date')} AS transaction_date, aisle, product_name,
          CAST(round(quantity) AS BIGINT) AS quantity,
          {money_sql('unit_price')} AS unit_price, {money_sql('total_amount')} AS total_amount,
          {money_sql('discount_amount')} AS discount_amount, {money_sql('final_amount')} AS final_amount,
          loyalty_points, timezone('UTC', _ingested_at) AS _ingested_at, ingestion_date
-  FROM raw_grocery_transactions
+  FROM {source}
 )"""
 
+
+STAGED = staged_cte()
+
 DIM_CUSTOMERS = f"""dim_customers AS (
   SELECT {key_sql('customer_id')} AS customer_key, customer_id, loyalty_points FROM (
     SELECT customer_id, loyalty_points, row_number() OVER (
@@ -139,4 +144,5 @@ def with_ctes(*ctes: str) -> str:
 
 
 MODEL_CTES = (STAGED, DIM_CUSTOMERS, DIM_STORES, DIM_PRODUCTS, FACT_ROWS)
+MODELS_AFTER_STAGING = (DIM_CUSTOMERS, DIM_STORES, DIM_PRODUCTS, FACT_ROWS)
 CURRENT_CTES = MODEL_CTES + (CURRENT_FACT, NAMED_FACT)
