@@ -9,7 +9,6 @@ from larder.functions.casts import (
     money,
     nearest_long,
     round_cents,
-    round_double_cents,
     try_utc_instant,
     utc_day,
     utc_instant,
@@ -29,7 +28,6 @@ __all__ = [
     "money",
     "nearest_long",
     "round_cents",
-    "round_double_cents",
     "squeeze_spaces",
     "surrogate_key",
     "title_case",

@@ -58,11 +58,6 @@ def utc_day(col: Column | str) -> Column:
     return F.to_date(_as_column(col))
 
 
-def round_double_cents(col: Column | str) -> Column:
-    """A double amount rounded to whole cents, halves away from zero."""
-    return F.round(_as_column(col).cast("decimal(38,9)"), 2)
-
-
 def exact_mean(total: Column | str, count: Column | str) -> Column:
     """``total / count`` for a decimal total, NULL when count is zero.
 

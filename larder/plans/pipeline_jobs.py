@@ -287,3 +287,73 @@ DAILY_REFRESH_SQL = (
                  _q.CURRENT_FACT)
     + models.MART_FROM_CURRENT_FACT
 )
+
+# Sizes of the warehouse after each daily run of the replay.
+_SIZES_PER_RUN = """
+, staged_runs AS (SELECT r.k, r.d, s.* FROM runs r JOIN staged s ON s.ingestion_date <= r.d),
+accepted_runs AS (SELECT * FROM staged_runs WHERE customer_id IS NOT NULL AND store_name IS NOT NULL
+                  AND product_name IS NOT NULL AND aisle IS NOT NULL AND final_amount >= 0),
+fact_runs AS (SELECT k, count(DISTINCT {key}) AS fact_rows FROM accepted_runs GROUP BY k),
+mart_runs AS (SELECT k, count(DISTINCT ({store}, {product}, {aisle}, CAST(transaction_date AS DATE)))
+                AS mart_rows FROM accepted_runs GROUP BY k),
+history AS (WITH {history}),
+history_runs AS (SELECT r.k, count(*) AS history_rows,
+                        count(*) FILTER (WHERE h.dbt_valid_to IS NULL OR h.dbt_valid_to > r.t) AS open_history_rows
+                 FROM runs r JOIN history h ON h.dbt_valid_from <= r.t GROUP BY r.k),
+raw_runs AS (SELECT r.k, count(*) AS raw_rows FROM runs r JOIN {raw} w
+             ON w.ingestion_date <= r.d GROUP BY r.k)
+"""
+
+
+def _replay_sizes_sql(raw: str = "raw_grocery_transactions", runs: str = _RUNS, before=()) -> str:
+    history = _versions_sql(runs, _RUN_SOURCES)
+    sizes = _SIZES_PER_RUN.format(
+        key=_q.key_sql("customer_id", "store_name", _q.instant_text_sql("transaction_date"),
+                       "product_name", "aisle"),
+        store=_q.title_sql("store_name"), product=_q.title_sql("product_name"),
+        aisle=_q.title_sql("aisle"), history=history, raw=raw,
+    )
+    return _q.with_ctes(*before, _q.staged_cte(raw), runs) + sizes
+
+
+DAILY_REFRESH_REPLAY_SQL = _replay_sizes_sql() + """
+SELECT r.d AS run_day, rr.raw_rows, coalesce(f.fact_rows, 0) AS fact_rows,
+       coalesce(h.history_rows, 0) AS history_rows, coalesce(h.open_history_rows, 0) AS open_history_rows,
+       coalesce(m.mart_rows, 0) AS mart_rows
+FROM runs r JOIN raw_runs rr USING (k) LEFT JOIN fact_runs f USING (k)
+LEFT JOIN history_runs h USING (k) LEFT JOIN mart_runs m USING (k)
+"""
+
+LAYER_CATALOG_SQL = _replay_sizes_sql() + """
+, last AS (SELECT max(k) AS k FROM runs)
+SELECT * FROM (VALUES ('bronze_transactions', 'raw_grocery_transactions', 'append')) t(namespace, table_name, kind),
+     (SELECT raw_rows AS rows FROM raw_runs JOIN last USING (k))
+UNION ALL SELECT 'bronze_transactions', 'stg_grocery_transactions', 'table', count(*) FROM staged
+UNION ALL SELECT 'silver_transactions', 'dim_customers', 'table',
+                 count(*) FROM (SELECT DISTINCT customer_id FROM staged)
+UNION ALL SELECT 'silver_transactions', 'dim_stores', 'table', count(DISTINCT {store}) FROM staged
+UNION ALL SELECT 'silver_transactions', 'dim_products', 'table',
+                 count(*) FROM (SELECT DISTINCT {product}, {aisle} FROM staged WHERE product_name IS NOT NULL)
+UNION ALL SELECT 'silver_transactions', 'fact_grocery_transactions', 'incremental', fact_rows
+          FROM fact_runs JOIN last USING (k)
+UNION ALL SELECT 'silver_transactions', 'scd_customers', 'snapshot', history_rows
+          FROM history_runs JOIN last USING (k)
+UNION ALL SELECT 'gold_transactions', 'mart_sales_summary', 'view', mart_rows FROM mart_runs JOIN last USING (k)
+""".format(store=_q.title_sql("store_name"), product=_q.title_sql("product_name"),
+           aisle=_q.title_sql("aisle"))
+
+# The daily runs of the existing loads, then the scheduled run at NEXT_RUN_AT.
+_RUNS_WITH_NEXT = f"""runs AS (
+  SELECT d, t, row_number() OVER (ORDER BY t) AS k FROM (
+    SELECT DISTINCT ingestion_date AS d, CAST(ingestion_date AS TIMESTAMP) + INTERVAL 3 HOUR AS t
+    FROM raw_grocery_transactions
+    UNION ALL SELECT DATE '{NEXT_RUN_AT[:10]}', TIMESTAMP '{NEXT_RUN_AT}'))"""
+
+REFRESH_RESTART_AFTER_STOP_SQL = _replay_sizes_sql(
+    raw="raw_after_run", runs=_RUNS_WITH_NEXT, before=(_RAW_AFTER_RUN,)
+) + """
+, last AS (SELECT max(k) AS k FROM runs)
+SELECT rr.raw_rows, f.fact_rows, h.history_rows, h.open_history_rows, m.mart_rows
+FROM last JOIN raw_runs rr USING (k) JOIN fact_runs f USING (k) JOIN history_runs h USING (k)
+JOIN mart_runs m USING (k)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions import CENTS, MONEY, title_case, try_utc_instant, utc_day
+from larder.functions import CENTS, MONEY, squeeze_spaces, title_case, try_utc_instant, utc_day
 from larder.operators.ranking import equal_groups, global_positions
 from larder.plans import fact as fct
 from larder.plans import sql_parts as _q
@@ -257,8 +257,7 @@ def store_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).groupBy("title").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("rows").alias("rows")
     )
-    trimmed = F.trim(F.regexp_replace(F.col("title"), r"\s+", " "))
-    out = stores.withColumn("trimmed_name", trimmed)
+    out = stores.withColumn("trimmed_name", squeeze_spaces("title"))
     same_trim = F.count(F.lit(1)).over(Window.partitionBy("trimmed_name"))
     return out.select(
         F.col("title").alias("store_name"), "spellings", "rows", "trimmed_name",

@@ -7,8 +7,6 @@ the rows go from the source through the executors to storage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,12 +70,6 @@ def conform(batch: DataFrame, target: T.StructType) -> DataFrame:
     return batch.select(*[f.name for f in target.fields])
 
 
-@dataclass
-class LoadReport:
-    rows_extracted: int
-    target_rows: int
-
-
 def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows as they are written, without a second pass over the batch."""
     obs = Observation("load")
