@@ -126,3 +126,49 @@ WHERE c.value IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM parent p WHERE p.model = d.to_model AND p.value = c.value)
 GROUP BY 1, 2
 """
+
+# Child and parent columns of the same name across the fact and the dimensions.
+_RELATIONSHIP_CANDIDATES = {
+    ("fact_grocery_transactions", k, dim, k)
+    for k, dim in (("customer_key", "dim_customers"), ("store_key", "dim_stores"),
+                   ("product_key", "dim_products"))
+}
+
+
+# Every model column the checks could name, in the warehouse's own terms.
+_MODEL_COLUMNS = {
+    "stg_grocery_transactions": ("staged", STAGED_COLUMNS),
+    "dim_customers": ("dim_customers", ["customer_key", "customer_id", "loyalty_points"]),
+    "dim_stores": ("dim_stores", ["store_key", "store_name"]),
+    "dim_products": ("dim_products", ["product_key", "product_name", "aisle", "avg_unit_price"]),
+    "fact_grocery_transactions": ("current_fact", fct.FACT_COLUMNS),
+}
+
+
+def _check_suite_sql() -> str:
+    counts = []
+    for model, (cte, cols) in _MODEL_COLUMNS.items():
+        for c in cols:
+            counts.append(f"SELECT '{model}' AS model, '{c}' AS column_name, 'not_null' AS test, "
+                          f"NULL AS to_model, NULL AS to_field, count(*) FILTER (WHERE {c} IS NULL) AS failures "
+                          f"FROM {cte}")
+            counts.append(f"SELECT '{model}', '{c}', 'unique', NULL, NULL, count(*) FROM "
+                          f"(SELECT {c} FROM {cte} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+            for parent, (pcte, pcols) in _MODEL_COLUMNS.items():
+                for pc in pcols:
+                    counts.append(
+                        f"SELECT '{model}', '{c}', 'relationships', '{parent}', '{pc}', count(*) FROM {cte} ch "
+                        f"WHERE ch.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {pcte} p WHERE p.{pc} = ch.{c})"
+                    ) if (model, c, parent, pc) in _RELATIONSHIP_CANDIDATES else None
+    body = "\nUNION ALL ".join(x for x in counts if x)
+    return _MODELS + f"""
+, results AS ({body})
+SELECT d.check_no, d.model, d.column_name, d.test, r.failures,
+       CASE WHEN r.failures IS NULL THEN 'error' WHEN r.failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM check_declarations d LEFT JOIN results r
+  ON r.model = d.model AND r.column_name = d.column_name AND r.test = d.test
+ AND (d.test <> 'relationships' OR (r.to_model = d.to_model AND r.to_field = d.to_field))
+"""
+
+
+CHECK_SUITE_SQL = _check_suite_sql()
