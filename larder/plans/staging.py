@@ -57,7 +57,7 @@ def stage_tolerant(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("transaction_date")
     ).isNull()
     nan = F.lit(False)
-    for c in AMOUNTS:
+    for c in ["quantity", *AMOUNTS]:
         nan = nan | F.coalesce(F.isnan(F.col(c)), F.lit(False))
     reason = F.when(bad_date, "unreadable_transaction_date").when(nan, "nan_amount")
     tagged = raw.withColumn("_reason", reason)
