@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.latest import pick_greatest
 
 
 class MergeConflict(RuntimeError):
@@ -60,15 +59,14 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     )
 
 
-def upsert_unique(target: DataFrame, batch: DataFrame, key: str, rank) -> DataFrame:
-    """Upsert where both sides end with one row per key.
+def upsert_unique(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Upsert where both sides already hold one row per key.
 
-    Every batch row outranks every target row; among batch rows ``rank``
-    (see ``greatest_first``) picks the winner. One aggregate, combined
-    map-side, replaces the dedupe, the join and the union.
+    Every batch row replaces the target row with its key; other target rows
+    stay. With unique keys that is the batch plus the target rows whose key
+    the batch lacks: one anti join, each side shuffled once on the key.
     """
     cols = target.columns
-    both = target.select(*cols, F.lit(0).alias("_from_batch")).unionByName(
-        batch.select(*cols, F.lit(1).alias("_from_batch"))
-    )
-    return pick_greatest(both, [key], [F.col("_from_batch"), *rank], keep=cols).select(*cols)
+    keys = batch.select(F.col(key).alias("_k"))
+    kept = target.join(keys, target[key] == keys["_k"], "left_anti")
+    return kept.select(*cols).unionByName(batch.select(*cols))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.history import empty_history, scd2_apply
-from larder.operators.latest import greatest_first
 from larder.operators.merge import upsert_unique
 from larder.plans import dimensions as dims
 from larder.plans import fact as fct
@@ -176,8 +175,7 @@ class GroceryWarehouse:
             if None in days:
                 in_touched = in_touched | day.isNull()
             old = self.wh.read(SILVER, FACT).where(in_touched)
-            merged = upsert_unique(old, candidates.select(*old.columns), "transaction_key",
-                                   greatest_first(*fct.CANDIDATE_ORDER))
+            merged = upsert_unique(old, candidates.select(*old.columns), "transaction_key")
             self.wh.replace_partitions(SILVER, FACT, merged, partition_col=fct.PARTITION_DAY,
                                        cluster_by=fct.CLUSTER_BY, kind="incremental")
         new_mark = max([m for m in (mark, summary["mark"]) if m is not None], default=None)

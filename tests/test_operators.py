@@ -130,3 +130,10 @@ def test_tuple_counts_treat_nulls_as_equal(spark):
     b = spark.createDataFrame([("x", None), ("z", 2)], "s string, n long")
     got = rows(tuple_counts(a, b, ["s", "n"]), "s", "n", "l", "r")
     assert sorted(got, key=repr) == sorted([("x", None, 2, 1), ("y", 1, 1, 0), ("z", 2, 0, 1)], key=repr)
+
+
+def test_upsert_unique_replaces_matches_and_keeps_the_rest(spark):
+    from larder.operators.merge import upsert_unique
+
+    out = upsert_unique(kv(spark, [("a", 1), ("b", 2), (None, 0)]), kv(spark, [("b", 5), ("c", 3)]), "k")
+    assert rows(out, "k", "v") == sorted([("a", 1), ("b", 5), ("c", 3), (None, 0)], key=repr)
