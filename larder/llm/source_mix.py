@@ -19,8 +19,8 @@ from larder.llm.corpus import read_documents, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}+[.,;:!?]?(?![^\x20\x09-\x0D])"
-#: Documents of a source for each step of the bins' scale; a bin holds a fraction of it.
-BIN_ROWS = 20_000
+#: Documents for each step of the bins' scale; a bin holds a quarter of it at most.
+BIN_ROWS = 200_000
 LEAST_WEIGHT = 0.05
 
 
@@ -65,7 +65,7 @@ def source_targets(
     )
     # Without an open source every target is at its limit.
     target = F.least("cap", F.coalesce(F.col("rate") * F.col("weight"), F.col("cap")))
-    return filled.select("source", "source_size", "members", F.greatest(target, F.lit(0.0)).alias("target"))
+    return filled.select("source", "source_size", F.greatest(target, F.lit(0.0)).alias("target"))
 
 
 def mix(
@@ -104,28 +104,23 @@ def mix(
         .withColumn("key", -F.log(draw) / F.col("quality")),
         "source-mix",
     ).withColumn("words", F.col("size") * F.col("copies"))
-    sources = source_targets(
-        keyed.groupBy("source").agg(F.sum("words").alias("source_size"), F.count("*").alias("members")),
-        weights, share, most,
-    )
-    steps = F.greatest(F.lit(16.0), F.ceil(F.col("members") / BIN_ROWS))
+    steps = max(16, -(-keyed.count() // BIN_ROWS))
     binned = (
-        keyed.withColumn("named", F.coalesce(F.col("source"), F.lit("")))
+        keyed.withColumn("named", F.coalesce("source", F.lit("")))
         .withColumn("unnamed", F.col("source").isNull())
-        .join(
-            sources.select(
-                F.coalesce(F.col("source"), F.lit("")).alias("named"), F.col("source").isNull().alias("unnamed"),
-                "source_size", "members", "target",
-            ),
-            ["named", "unnamed"],
-        )
         .withColumn("bin", F.floor(F.log2("key") * steps))
     )
     same = ["named", "unnamed", "bin"]
     earlier = Window.partitionBy("named", "unnamed").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = binned.groupBy(*same).agg(F.sum("words").alias("bin_words")).select(
-        *same, F.coalesce(F.sum("bin_words").over(earlier), F.lit(0)).alias("words_before")
-    )
+    sums = stored(binned.groupBy(*same).agg(F.sum("words").alias("bin_words")), "source-bins")
+    source = F.when(~F.col("unnamed"), F.col("named")).alias("source")
+    targets = source_targets(
+        sums.groupBy("named", "unnamed").agg(F.sum("bin_words").alias("source_size")).select(source, "source_size"),
+        weights, share, most,
+    ).select(F.coalesce("source", F.lit("")).alias("named"), F.col("source").isNull().alias("unnamed"), "source_size", "target")
+    before = F.coalesce(F.sum("bin_words").over(earlier), F.lit(0)).alias("words_before")
+    # Stored, so that the join below deals documents by bin and not by source.
+    bins = stored(sums.select(*same, before).join(targets, ["named", "unnamed"]), "source-bins")
     within = Window.partitionBy(*same).orderBy("key", "mark", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     complete = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     return (
