@@ -9,8 +9,9 @@ the prefix plus the candidates left to verify.
 
 Documents with equal sets count as one from the start. Candidates are tried
 in two steps, so that a large group of near copies does not produce all of
-its pairs: first every document of an index entry against one centre, then,
-across the components found so far, whatever pairs remain.
+its pairs: first the documents of an index entry against one centre, where
+they have much in common, then, across the components found so far, whatever
+pairs remain.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ PERCENT = 80
 #: A shingle counts as frequent from this share of the documents on. As each
 #: document has its shingles once, the frequent ones number at most the mean
 #: set size divided by this share, whatever the size of the corpus.
-FREQUENT_SHARE = 0.004
-MOST_MATCHES = 4
-#: Cost of verifying a candidate, in index entries read.
-VERIFY_COST = 8.0
+FREQUENT_SHARE = 0.002
+MOST_MATCHES = 8
+#: Cost of verifying a candidate, which moves two whole sets, in index entries read.
+VERIFY_COST = 200.0
+#: Share of its indexed shingles that a document has in common with a centre worth trying first.
+CENTRE_SHARE = 0.25
 
 
 def _mark(id_column: str, text_column: str) -> Column:
@@ -184,14 +187,21 @@ def near_duplicate_groups(
         .agg(F.min("doc_id").alias("node"), F.min("set_size").alias("n"), F.first("prefix").alias("prefix"), F.first("matches").alias("matches")),
         "set-classes",
     )
-    entries = classes.where("node IS NOT NULL AND prefix IS NOT NULL").select("node", "n", "matches", F.explode("prefix").alias("shingle"))
-    heads = entries.groupBy("shingle").agg(F.min(F.struct("node", "n")).alias("head"), F.count("*").alias("nodes")).where("nodes > 1")
-    index = stored(entries.join(heads.select("shingle", "head"), "shingle"), "shingle-index")
+    entries = classes.where("node IS NOT NULL AND prefix IS NOT NULL").select("node", "n", "matches", F.size("prefix").alias("indexed"), F.explode("prefix").alias("shingle"))
+    several = entries.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1").select("shingle")
+    index = stored(entries.join(several, "shingle"), "shingle-index")
+    # The centre of an entry is the document with the fewest shingles of its own.
+    common = index.groupBy("node").agg((F.count("*") / F.min("indexed")).alias("common"))
+    heads = index.join(common, "node").groupBy("shingle").agg(
+        F.max_by(F.struct("node", "n"), F.struct(F.col("common"), -F.col("node"))).alias("head")
+    )
 
     close = "100 * least(n, other_n) >= {0} * greatest(n, other_n)".format(percent)
     tried = stored(
-        index.select("node", "n", F.col("head.node").alias("other"), F.col("head.n").alias("other_n"))
-        .where("node <> other").where(close).select(F.col("other").alias("a"), F.col("node").alias("b")).distinct(),
+        index.join(heads, "shingle").select("node", "n", "indexed", F.col("head.node").alias("other"), F.col("head.n").alias("other_n"))
+        .where("node <> other").where(close)
+        .groupBy(F.col("other").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"), F.first("indexed").alias("indexed"))
+        .where(F.col("shared") >= CENTRE_SHARE * F.col("indexed")).select("a", "b"),
         "centre-pairs",
     )
     links = stored(_linked(tried, texts.withColumnRenamed("doc_id", "node"), width, percent), "centre-links")
@@ -200,7 +210,7 @@ def near_duplicate_groups(
     # Pairs not yet tried lie across components. In each index entry the
     # largest component stays on one side, the documents outside it on the other.
     placed = index.join(found, "node", "left").select(
-        "shingle", "node", "n", "matches", F.coalesce("component", "node").alias("component")
+        "shingle", "node", "n", "matches", (F.col("n") - F.col("indexed")).alias("unseen"), F.coalesce("component", "node").alias("component")
     )
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("members"))
     mixed_entries = sizes.groupBy("shingle").agg(
@@ -208,13 +218,17 @@ def near_duplicate_groups(
     ).where("parts > 1")
     placed = stored(placed.join(mixed_entries.select("shingle", "largest"), "shingle"), "open-entries")
     outside = placed.where("component <> largest")
-    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "matches", "component")], (F.col("component") == F.col("largest")).alias("main"))
+    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "matches", "unseen", "component")], (F.col("component") == F.col("largest")).alias("main"))
     rest = (
         outside.join(others, "shingle")
         .where("component <> other_component AND (main OR node < other_node)").where(close)
         .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("matches", "other_matches")).alias("matches"))
-        .where("shared >= matches").select("a", "b")
+        .agg(
+            F.count("*").alias("shared"), F.first(F.least("matches", "other_matches")).alias("matches"),
+            F.first(F.greatest("unseen", "other_unseen")).alias("unseen"), F.first(F.col("n") + F.col("other_n")).alias("sizes"),
+        )
+        # What the prefixes do not show can add at most the unseen shingles.
+        .where("shared >= matches").where(f"{100 + percent} * (shared + unseen) >= {percent} * sizes").select("a", "b")
         .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     more = _linked(stored(rest, "open-pairs"), texts.withColumnRenamed("doc_id", "node"), width, percent)
