@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import by_bytes, mixed, read_documents, stored, text_bytes
-from larder.llm.repeats import repeated_values
+from larder.llm.repeats import passes, repeat_filter
 
 LEAST = 100
 ANCHOR = 32
 #: Contexts whose suffixes are sorted at once.
-SORTED_CONTEXTS = 6_000
+SORTED_CONTEXTS = 2_000
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, texts and places of the anchors of all strings of ``least`` bytes."""
+def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and text of each anchor, and where its first and last string of ``least`` bytes start."""
     value = data.astype(np.uint64) + np.uint64(1)
     for width in (1, 2, 4, 8, 16):  # hash of 2, 4, ... 32 bytes from two halves
         value = value[: max(len(value) - width, 0)] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + value[width:]
@@ -35,7 +35,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarr
     value = mixed(value)
     span = least - ANCHOR + 1  # places of an anchor within a string
     if len(value) < span:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     # The lowest hash in each span, with its place in the low bits to settle ties.
     place = np.arange(len(value), dtype=np.uint64)
     low = (value & ~np.uint64(0xFFFFFF)) | (place & np.uint64(0xFFFFFF))
@@ -49,8 +49,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarr
     whole = owner[:n] == owner[least - 1 : least - 1 + n]
     start = np.arange(n, dtype=np.int64)[whole]
     chosen = start + ((best[whole] - start.astype(np.uint64)) & np.uint64(0xFFFFFF)).astype(np.int64)
-    chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])] if len(chosen) else chosen
-    return value[chosen], owner[chosen], chosen - offsets[owner[chosen]]
+    if not len(chosen):
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+    last = np.append(first[1:], len(chosen)) - 1
+    return value[chosen[first]], owner[chosen[first]], start[first], start[last]
 
 
 def maximal_repeats(suffixes: np.ndarray, lengths: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -125,39 +128,36 @@ def remove_earlier_bytes(
     span = least - ANCHOR
 
     def anchored(batch: pa.RecordBatch):
-        values, owner, _ = anchors(*text_bytes(batch.column("text")), least)
-        return values, owner, np.ones(len(values), bool)
+        values, *_ = anchors(*text_bytes(batch.column("text")), least)
+        return values, np.ones(len(values), bool)
 
     expected = 2 * size // span
-    repeated = repeated_values(named, anchored, expected)
-    parts = max(1, -(-expected // 400_000))
+    repeated = documents.sparkSession.sparkContext.broadcast(repeat_filter(named, anchored, expected))
+    parts = max(1, -(-expected // 200_000))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in by_bytes(whole, "text", 4 << 20):
                 data, offsets = text_bytes(batch.column("text"))
-                values, owner, place = anchors(data, offsets, least)
-                short = (values.astype(np.uint32) >> np.uint32(1)).view(np.int32)
-                limits = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-                known, ids, raw = batch.column("values"), batch.column("doc_id").to_numpy(), data.tobytes()
+                values, owner, first, last = anchors(data, offsets, least)
+                ids, raw = batch.column("doc_id").to_numpy(), data.tobytes()
                 seen: dict[tuple[int, bytes], tuple] = {}
                 out = []
-                for row in range(batch.num_rows):
-                    part = slice(limits[row], limits[row + 1])
-                    low, high = int(offsets[row]), int(offsets[row + 1])
-                    hit = np.flatnonzero(np.isin(short[part], np.asarray(known[row].values))) + limits[row]
-                    for k in hit:
-                        at = low + int(place[k])
-                        start, end = max(low, at - span), min(high, at + least)
-                        entry = (int(values[k] % np.uint64(parts)), int(values[k].view(np.int64)), int(ids[row]), start - low, raw[start:end])
-                        key = (at - start, entry[4])
-                        other = seen.get(key)
-                        if other is None:
-                            seen[key] = entry
-                        else:  # of equal contexts only the earliest is compared further
-                            early, late = (entry, other) if entry[2:4] < other[2:4] else (other, entry)
-                            seen[key] = early
-                            out.append((late[2] % parts, None, late[2], late[3], late[4][:0], late[3] + len(late[4])))
+                hit = np.flatnonzero(passes(repeated.value, values))
+                part = (values[hit] % np.uint64(parts)).tolist()
+                begin = (first[hit] - offsets[owner[hit]]).tolist()
+                for number, value, document, at, start, end in zip(
+                    part, values[hit].view(np.int64).tolist(), ids[owner[hit]].tolist(), begin, first[hit].tolist(), (last[hit] + least).tolist()
+                ):
+                    entry = (number, value, document, at, raw[start:end])
+                    key = (value, entry[4])
+                    other = seen.get(key)
+                    if other is None:
+                        seen[key] = entry
+                    else:  # of equal contexts only the earliest is compared further
+                        early, late = (entry, other) if entry[2:4] < other[2:4] else (other, entry)
+                        seen[key] = early
+                        out.append((late[2] % parts, None, late[2], late[3], late[4][:0], late[3] + len(late[4])))
                 out += [(*e, e[3] + len(e[4])) for e in seen.values()]
                 columns = list(zip(*out)) or [()] * 6
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
@@ -194,7 +194,7 @@ def remove_earlier_bytes(
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int64()), "end": pa.array(ends, pa.int64())})
 
     found = (
-        named.join(repeated, "doc_id").mapInArrow(contexts, "part int, anchor long, doc_id long, start long, context binary, end long")
+        named.mapInArrow(contexts, "part int, anchor long, doc_id long, start long, context binary, end long")
         .groupBy("part").applyInArrow(compare, "doc_id long, start long, end long")
         .where(F.col("end") - F.col("start") >= least)
         .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))

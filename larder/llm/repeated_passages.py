@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import by_bytes, read_documents, rolling, stored, words_of
-from larder.llm.repeats import repeated_values
+from larder.llm.repeats import passes, repeat_filter, repeated_places
 
 WINDOW = 50
 
@@ -39,10 +39,6 @@ def _covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return (values.astype(np.uint32) >> np.uint32(1)).view(np.int32)
-
-
 def remove_repeated_passages(
     documents: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -60,46 +56,38 @@ def remove_repeated_passages(
     named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
 
     def blocks(batch: pa.RecordBatch):
-        values, owner, place = _runs(words_of(batch.column("text")), width)
-        return values, owner, place % width == 0
+        values, _, place = _runs(words_of(batch.column("text")), width)
+        return values, place % width == 0
 
-    hits = repeated_values(named, blocks, size // 6)
+    hits = documents.sparkSession.sparkContext.broadcast(repeat_filter(named, blocks, size // 6))
 
     def windows(batch: pa.RecordBatch):
         words = words_of(batch.column("text"))
         values, owner, place = _runs(words, width)
-        starts = words.bounds[owner] + place
-        found = []
-        hit = batch.column("values")
-        for row, (low, high) in enumerate(zip(*np.searchsorted(owner, [np.arange(batch.num_rows), np.arange(1, batch.num_rows + 1)]))):
-            known = np.asarray(hit[row].values)
-            found.append(starts[low:high][np.isin(_narrow(values[low:high]), known)])
-        found = np.concatenate(found)
+        found = (words.bounds[owner] + place)[passes(hits.value, values)]
         # A window that repeats holds a hit in the first half of its places.
+        before = np.concatenate([[0], np.cumsum(np.bincount(found, minlength=int(words.bounds[-1])))])
         values, owner, place = _runs(words, window)
-        total = int(words.bounds[-1])
-        before = np.concatenate([[0], np.cumsum(np.bincount(found, minlength=total))])
         at = words.bounds[owner] + place
         likely = before[at + window - width + 1] > before[at]
-        return values[likely], owner[likely], np.ones(int(likely.sum()), bool)
+        return values[likely], owner[likely], place[likely]
 
-    candidates = named.join(hits, "doc_id")
-    repeats = stored(repeated_values(candidates, windows, size // 12, wide=True, carry=("values",)), "repeated-windows")
+    repeats = stored(
+        repeated_places(named, windows, size // 12).groupBy("doc_id")
+        .agg(F.array_sort(F.flatten(F.collect_list("place"))).alias("starts")),
+        "repeated-windows",
+    )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in by_bytes(whole, "text"):
                 words = words_of(batch.column("text"))
-                values, owner, place = _runs(words, window)
-                limits = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-                known, removed, kept = batch.column("values"), [], []
+                starts, removed, kept = batch.column("starts"), [], []
                 for row, text in enumerate(batch.column("text").to_pylist()):
                     own = (text or "").encode().split()
                     gone = 0
-                    if known[row].is_valid:
-                        part = slice(limits[row], limits[row + 1])
-                        same = np.isin((values[part] >> np.uint64(1)).view(np.int64), np.asarray(known[row].values))
-                        covered = _covered(place[part][same], window, len(own))
+                    if starts[row].is_valid:
+                        covered = _covered(np.asarray(starts[row].values, np.int64), window, len(own))
                         gone = int(covered.sum())
                         own = [own[i] for i in np.flatnonzero(~covered)]
                     removed.append(gone)
@@ -112,7 +100,7 @@ def remove_repeated_passages(
                     names=["doc_id", "n_words", "n_removed", "kept_text"],
                 )
 
-    return texts.join(repeats, "doc_id", "left").select("doc_id", "text", "values").mapInArrow(
+    return texts.join(repeats, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_text string"
     )
 

@@ -1,9 +1,8 @@
 """Finding values that occur more than once among all documents.
 
 A task turns its texts into 64-bit values, keeps one of each and deals them
-out by value as packed arrays; what a text column holds millions of times
-thus reaches the task in charge at most once for each few megabytes of text.
-The answer goes back by document: the values of it that occur elsewhere.
+out by value as packed arrays. What a text column holds millions of times thus
+reaches the task in charge at most once for each few megabytes of text.
 """
 
 from __future__ import annotations
@@ -18,102 +17,151 @@ from pyspark.sql import functions as F
 from larder.llm.corpus import by_bytes
 
 #: Values that one task compares at once.
-GROUP_VALUES = 6_000_000
+GROUP_VALUES = 4_000_000
+#: Bits of the filter that a sweep over the corpus gives; its size never grows.
+FILTER_BITS = 26
 
 
-def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(f"i{values.itemsize}")))
+def _list(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
 
-def _by_document(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The owners in ascending runs, and the offsets of their values."""
-    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
-    return owner[starts], np.append(starts, len(owner))
+def _parts(values: np.ndarray, parts: int) -> np.ndarray:
+    return ((values >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
 
 
-def repeated_values(
-    texts: DataFrame,
-    values_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]],
-    expected: int,
-    wide: bool = False,
-    carry: tuple[str, ...] = (),
-) -> DataFrame:
-    """(doc_id, values): the values of each document that occur at least twice.
+def _runs(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of keys starts, with the length at the end."""
+    change = np.zeros(max(len(sorted_keys[0]) - 1, 0), bool)
+    for key in sorted_keys:
+        change |= key[1:] != key[:-1]
+    return np.concatenate([[0], np.flatnonzero(change) + 1, [len(sorted_keys[0])]]) if len(sorted_keys[0]) else np.zeros(1, np.int64)
+
+
+def bits_of(values: np.ndarray) -> np.ndarray:
+    """The place of each value in the filter."""
+    return (values & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
 
-    ``values_of`` gives, for a batch with the columns doc_id, text and those
-    of ``carry``, values, the row of each (ascending), and whether it is a reference. A value counts
-    as repeated across tasks only if one of its occurrences is a reference.
-    ``expected`` is the number of values in all. Values are cut to 32 bits
-    unless ``wide``, which leaves rare false answers for the caller to verify.
+
+def repeat_filter(texts: DataFrame, values_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], expected: int) -> np.ndarray:
+    """A filter that has a true at the place of every value that occurs twice.
+
+    ``values_of`` gives the values of a batch and whether each is a reference;
+    one occurrence at least must be. Other values may share a place, so what
+    passes is a candidate and needs an exact look. ``expected`` is the number
+    of values in all.
     """
     parts = max(1, -(-expected // GROUP_VALUES))
-    kind = np.uint64 if wide else np.uint32
-    stored_type = "array<long>" if wide else "array<int>"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in by_bytes(whole, "text"):
-                values, owner, reference = values_of(batch)
-                if not len(values):
-                    continue
-                part = ((values >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
-                code = (values.astype(kind) & kind(~np.uint64(1) & np.uint64(np.iinfo(kind).max))) | reference.astype(kind)
+                values, reference = values_of(batch)
+                part = _parts(values, parts)
+                # 31 bits of the value, then 1 for a reference; within a part they stand for the value.
+                code = (values.astype(np.uint32) << np.uint32(1)) | reference.astype(np.uint32)
                 order = np.lexsort((code, part))
-                ranked, place = code[order] >> kind(1), part[order]
-                start = np.append(True, (ranked[1:] != ranked[:-1]) | (place[1:] != place[:-1]))
-                run = np.cumsum(start) - 1
-                last = np.append(np.flatnonzero(start)[1:], len(order)) - 1  # a reference comes last in its run
-                first = np.zeros(len(order), bool)
-                first[order[last]] = True
-                several = np.zeros(len(order), bool)
-                several[order] = (np.bincount(run) > 1)[run]
-                ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-                rows = []
+                code, part = code[order], part[order]
+                cuts = _runs(part, code >> np.uint32(1))
+                several = np.diff(cuts) > 1
+                # The last of a run is a reference if any is. Twice in the task settles it.
+                kept, settled = cuts[1:] - 1, several & ((code[cuts[1:] - 1] & np.uint32(1)) == 1)
+                for low, high in zip(*(lambda c: (c[:-1], c[1:]))(_runs(part[kept]))):
+                    pick, done = kept[low:high], settled[low:high]
+                    twice = np.sort(np.concatenate([code[pick], code[pick[done | several[low:high]]]]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part[pick[0]]], pa.int32()), _list(twice.view(np.int32))], names=["part", "codes"]
+                    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        codes = np.sort(np.concatenate([np.asarray(c.values).view(np.uint32) for c in group.column("codes")]))
+        cuts = _runs(codes >> np.uint32(1))
+        found = codes[cuts[1:] - 1][(np.diff(cuts) > 1) & ((codes[cuts[1:] - 1] & np.uint32(1)) == 1)]
+        return pa.table({"bit": pa.array(np.unique(bits_of((found >> np.uint32(1)).astype(np.uint64))))})
+
+    found = texts.select("text").mapInArrow(send, "part int, codes array<int>").groupBy("part").applyInArrow(compare, "bit long")
+    pieces = found.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    out = np.zeros((1 << FILTER_BITS) + (1 << 16), bool)
+    for row in pieces.toLocalIterator():
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+        start = (row.bucket - 1) * len(bits) + 1  # buckets and their values count from 1
+        out[start : start + len(bits)] = bits
+    return np.packbits(out)
+
+
+def passes(packed: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values the filter lets through."""
+    bit = bits_of(values & np.uint64(0x7FFFFFFF))
+    return (packed[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+
+
+def repeated_places(
+    texts: DataFrame, values_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]], expected: int
+) -> DataFrame:
+    """(doc_id, place): rows of arrays with the places whose value occurs at least twice.
+
+    ``values_of`` gives the values of a batch with doc_id and text, the row of
+    each, ascending, and its place in the text. A document can have several rows.
+    """
+    parts = max(1, -(-expected // (GROUP_VALUES // 2)))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in by_bytes(whole, "text"):
+                values, owner, place = values_of(batch)
+                ids = batch.column("doc_id").to_numpy()
+                order = np.argsort(values, kind="stable")
+                cuts = _runs(values[order])
+                first = np.zeros(len(values), bool)
+                first[order[cuts[:-1]]] = True
+                several = np.zeros(len(values), bool)
+                several[order] = np.repeat(np.diff(cuts) > 1, np.diff(cuts))
+                # One of each value asks the others. What repeats within the task is known already.
                 chosen = np.flatnonzero(first)
-                chosen = chosen[np.argsort(part[chosen], kind="stable")]
-                for group in np.split(chosen, np.flatnonzero(np.diff(part[chosen])) + 1):
-                    rows.append((int(part[group[0]]), False, group))
+                part = _parts(values[chosen], parts)
+                chosen, part = chosen[np.argsort(part, kind="stable")], np.sort(part)
+                cuts = _runs(part)
+                groups = [(int(part[a]), False, chosen[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
                 known = np.flatnonzero(several)
                 if len(known):
-                    rows.append((int(part[known[0]]), True, known))
-                for number, settled, group in rows:
-                    own, offsets = _by_document(owner[group], code[group])
+                    groups.append((int(ids[owner[known[0]]] % parts), True, known))
+                for number, settled, group in groups:
+                    runs = _runs(owner[group])
+                    codes = values[group[:0]] if settled else values[group]
+                    # A value that repeats here must count as two for the other tasks.
+                    double = np.zeros(0, bool) if settled else several[group]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([number], pa.int32()), pa.array([settled]),
-                            _lists(np.array([0, len(own)]), ids[own].astype(np.int64)),
-                            _lists(np.array([0, len(own)]), np.diff(offsets).astype(np.int32)),
-                            _lists(np.array([0, len(group)]), code[group]),
+                            pa.array([number], pa.int32()), _list(ids[owner[group[runs[:-1]]]].astype(np.int64)),
+                            _list(np.diff(runs).astype(np.int32)), _list(place[group].astype(np.int32)),
+                            _list(codes.view(np.int64)), _list(codes[double].view(np.int64)),
                         ],
-                        names=["part", "settled", "documents", "counts", "codes"],
+                        names=["part", "documents", "counts", "places", "codes", "again"],
                     )
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        settled = group.column("settled").to_pylist()
-        flat = lambda name: [np.asarray(x.values) for x in group.column(name)]
-        codes = [c.view(kind) for c in flat("codes")]
-        asked = [c for c, done in zip(codes, settled) if not done]
-        everything = np.sort(np.concatenate(asked)) if asked else np.zeros(0, kind)
-        value = everything >> kind(1)
-        start = np.flatnonzero(np.append(True, value[1:] != value[:-1])) if len(value) else np.zeros(0, np.int64)
-        end = np.append(start[1:], len(value))
-        found = value[start[(end - start > 1) & ((everything[end - 1] & kind(1)) == 1)]] if len(value) else value
-        documents, values = [], []
-        for c, done, ids, counts in zip(codes, settled, flat("documents"), flat("counts")):
+        column = lambda name: [np.asarray(x.values) for x in group.column(name)]
+        codes = column("codes")
+        everything = np.sort(np.concatenate([*codes, *column("again")]))
+        cuts = _runs(everything)
+        found = everything[cuts[:-1]][np.diff(cuts) > 1]
+        owners, places = [], []
+        for code, ids, counts, place in zip(codes, column("documents"), column("counts"), column("places")):
             owner = np.repeat(ids, counts)
-            if not done:
-                at = np.minimum(np.searchsorted(found, c >> kind(1)), max(len(found) - 1, 0))
-                hit = found[at] == c >> kind(1) if len(found) else np.zeros(len(c), bool)
-                c, owner = c[hit], owner[hit]
-            documents.append(owner)
-            values.append(c >> kind(1))
-        owner, value = np.concatenate(documents), np.concatenate(values)
-        own, offsets = _by_document(owner, value)
-        return pa.table({"doc_id": pa.array(own.astype(np.int64)), "found": _lists(offsets, value) if len(own) else pa.array([], pa.list_(pa.from_numpy_dtype(f"i{value.itemsize}")))})
-
-    messages = texts.select("doc_id", "text", *carry).mapInArrow(
-        send, f"part int, settled boolean, documents array<long>, counts array<int>, codes {stored_type}"
+            if len(code):
+                at = np.minimum(np.searchsorted(found, code), max(len(found) - 1, 0))
+                hit = found[at] == code if len(found) else np.zeros(len(code), bool)
+                owner, place = owner[hit], place[hit]
+            owners.append(owner)
+            places.append(place)
+        owner, place = np.concatenate(owners), np.concatenate(places)
+        order = np.lexsort((place, owner))
+        owner, place = owner[order], place[order]
+        cuts = _runs(owner)
+        lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(place.astype(np.int32)))
+        return pa.table({"doc_id": pa.array(owner[cuts[:-1]].astype(np.int64)), "place": lists})
+
+    messages = texts.select("doc_id", "text").mapInArrow(
+        send, "part int, documents array<long>, counts array<int>, places array<int>, codes array<long>, again array<long>"
     )
-    answers = messages.groupBy("part").applyInArrow(compare, f"doc_id long, found {stored_type}")
-    return answers.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("values"))
+    return messages.groupBy("part").applyInArrow(compare, "doc_id long, place array<int>")
