@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
+from larder.llm.repeats import FILTER_BITS, collect_filter, passes
 from larder.llm.corpus import by_bytes, mixed, read_documents, rolling, spare_name, stored, words_of
 
 WIDTH = 5
@@ -145,24 +146,31 @@ def set_profiles(documents: DataFrame, width: int, percent: int, text_column: st
     return wanted.mapInArrow(run, "doc_id long, mark long, set_size long, set_key binary, prefix array<long>, matches int")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough, by exact comparison."""
+def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The pairs (a, b) of nodes with the exact sizes of their sets' overlap and union.
+
+    A filter of fixed size picks the texts to take sets from, so that the other
+    texts are not moved; the few that it lets through by chance fall out of the join.
+    """
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    bit = F.pmod(F.xxhash64("node"), F.lit(1 << FILTER_BITS)).alias("bit")
+    wanted = texts.sparkSession.sparkContext.broadcast(collect_filter(nodes.select(bit)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in by_bytes(whole, "text"):
+            chosen = whole.filter(pa.array(passes(wanted.value, whole.column("bit").to_numpy().view(np.uint64))))
+            for batch in by_bytes(chosen, "text"):
                 sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), width)]
                 yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    sets = stored(texts.join(nodes, "node").select("node", "text").mapInArrow(run, "node long, shingles array<long>"), "shingle-sets")
+    named = texts.where("node IS NOT NULL").select("node", "text", bit)
+    sets = stored(named.mapInArrow(run, "node long, shingles array<long>"), "shingle-sets")
     shared = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
         .select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-        .where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("sizes") - F.col("shared")))
-        .select("a", "b")
+        .select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("together"))
     )
 
 
@@ -204,12 +212,27 @@ def near_duplicate_groups(
         .where(F.col("shared") >= CENTRE_SHARE * F.col("indexed")).select("a", "b"),
         "centre-pairs",
     )
-    links = stored(_linked(tried, texts.withColumnRenamed("doc_id", "node"), width, percent), "centre-links")
+    nodes = texts.withColumnRenamed("doc_id", "node")
+    similar = f"100 * shared >= {percent} * together"
+    measured = stored(_compared(tried, nodes, width), "centre-distances")
+    links = measured.where(similar).select("a", "b")
     found = connected_components(links)
 
     # Pairs not yet tried lie across components. In each index entry the
     # largest component stays on one side, the documents outside it on the other.
-    placed = index.join(found, "node", "left").select(
+    # Jaccard distance is a metric: two documents whose distances from the same
+    # centre differ by more than the threshold cannot link. A document is placed
+    # by the centre that most others were compared with.
+    fame = measured.groupBy("a").agg(F.count("*").alias("fame"))
+    distance = (1 - F.col("shared") / F.col("together")).alias("distance")
+    near_centres = measured.select(F.col("b").alias("node"), F.col("a").alias("centre"), distance).unionByName(
+        fame.select(F.col("a").alias("node"), F.col("a").alias("centre"), F.lit(0.0).alias("distance"))
+    )
+    near_centres = near_centres.join(fame.withColumnRenamed("a", "centre"), "centre").groupBy("node").agg(
+        F.max_by(F.struct("centre", "distance"), F.struct("fame", "centre")).alias("near")
+    ).select("node", "near.*")
+    placed = index.join(found, "node", "left").join(near_centres, "node", "left").select(
+        F.coalesce("centre", "node").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
         "shingle", "node", "n", "matches", (F.col("n") - F.col("indexed")).alias("unseen"), F.coalesce("component", "node").alias("component")
     )
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("members"))
@@ -218,10 +241,11 @@ def near_duplicate_groups(
     ).where("parts > 1")
     placed = stored(placed.join(mixed_entries.select("shingle", "largest"), "shingle"), "open-entries")
     outside = placed.where("component <> largest")
-    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "matches", "unseen", "component")], (F.col("component") == F.col("largest")).alias("main"))
+    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "matches", "unseen", "component", "centre", "distance")], (F.col("component") == F.col("largest")).alias("main"))
     rest = (
         outside.join(others, "shingle")
         .where("component <> other_component AND (main OR node < other_node)").where(close)
+        .where(f"centre <> other_centre OR abs(distance - other_distance) <= {1 - percent / 100 + 1e-9}")
         .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .agg(
             F.count("*").alias("shared"), F.first(F.least("matches", "other_matches")).alias("matches"),
@@ -231,7 +255,7 @@ def near_duplicate_groups(
         .where("shared >= matches").where(f"{100 + percent} * (shared + unseen) >= {percent} * sizes").select("a", "b")
         .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    more = _linked(stored(rest, "open-pairs"), texts.withColumnRenamed("doc_id", "node"), width, percent)
+    more = _compared(stored(rest, "open-pairs"), nodes, width).where(similar).select("a", "b")
     components = connected_components(links.unionByName(more))
     placed_classes = classes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return (

@@ -43,6 +43,17 @@ def bits_of(values: np.ndarray) -> np.ndarray:
     return (values & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
 
 
+def collect_filter(places: DataFrame) -> np.ndarray:
+    """A packed filter with a true at each of the places in the column ``bit``."""
+    pieces = places.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    out = np.zeros((1 << FILTER_BITS) + (1 << 16), bool)
+    for row in pieces.toLocalIterator():
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+        start = (row.bucket - 1) * len(bits) + 1  # buckets and their values count from 1
+        out[start : start + len(bits)] = bits
+    return np.packbits(out)
+
+
 def repeat_filter(texts: DataFrame, values_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], expected: int) -> np.ndarray:
     """A filter that has a true at the place of every value that occurs twice.
 
@@ -80,13 +91,7 @@ def repeat_filter(texts: DataFrame, values_of: Callable[[pa.RecordBatch], tuple[
         return pa.table({"bit": pa.array(np.unique(bits_of((found >> np.uint32(1)).astype(np.uint64))))})
 
     found = texts.select("text").mapInArrow(send, "part int, codes array<int>").groupBy("part").applyInArrow(compare, "bit long")
-    pieces = found.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    out = np.zeros((1 << FILTER_BITS) + (1 << 16), bool)
-    for row in pieces.toLocalIterator():
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-        start = (row.bucket - 1) * len(bits) + 1  # buckets and their values count from 1
-        out[start : start + len(bits)] = bits
-    return np.packbits(out)
+    return collect_filter(found)
 
 
 def passes(packed: np.ndarray, values: np.ndarray) -> np.ndarray:
