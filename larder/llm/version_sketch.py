@@ -23,9 +23,9 @@ from larder.operators.ranking import global_positions
 from larder.session import new_run_folder
 
 PIECE_END = r"\n+|(?<=[.,;:!?|])\s+"
-#: A fingerprint has three parts of 4 cells; a block of the larger table, three of 512.
+#: A fingerprint has three parts of 4 cells; a block of the larger table, three of 4096.
 FINGERPRINT_BITS = 2
-BLOCK_BITS = 9
+BLOCK_BITS = 12
 BLOCK_DIGESTS = 6
 MOST_PEELED = 40
 #: Text bytes whose pieces are compared in one task.
