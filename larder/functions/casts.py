@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(38,9)"
 CENTS = "decimal(38,2)"
+TIME_FORM = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(\+00:00|Z)?)?$"
 
 
 def _as_column(c: Column | str) -> Column:
@@ -27,12 +28,15 @@ def utc_instant(col: Column | str) -> Column:
     Accepts a date and time with a space or 'T', one to six fraction digits,
     an optional '+00:00' or 'Z', or a bare date meaning midnight.
     """
-    return _as_column(col).cast("timestamp")
+    c = _as_column(col)
+    unread = F.raise_error(F.concat(F.lit("not a date and time: "), c.cast("string"))).cast("timestamp")
+    return F.when(c.isNull() | c.cast("string").rlike(TIME_FORM), c.cast("timestamp")).otherwise(unread)
 
 
 def try_utc_instant(col: Column | str) -> Column:
     """Like ``utc_instant`` but NULL for text that is not a readable time."""
-    return F.try_to_timestamp(_as_column(col))
+    c = _as_column(col)
+    return F.when(c.cast("string").rlike(TIME_FORM), F.try_to_timestamp(c))
 
 
 def nearest_long(col: Column | str) -> Column:

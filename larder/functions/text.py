@@ -22,7 +22,10 @@ def _capitalise(token: Column) -> Column:
     # Simple case mapping: a character whose full upper case is longer than
     # one character (the sharp s becomes "SS") keeps its own form.
     first_upper = F.when(F.length(upper) == 1, upper).otherwise(first)
-    return F.concat(first_upper, F.lower(F.substring(token, 2, _REST)))
+    # Lower case must not depend on the neighbours or add characters either: the
+    # sigma has a form for word ends, and the dotted I becomes two characters.
+    rest = F.translate(F.substring(token, 2, _REST), "\u03a3\u0130", "\u03c3i")
+    return F.concat(first_upper, F.lower(rest))
 
 
 def title_case(col: Column | str) -> Column:

@@ -24,8 +24,9 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for tables, checkpoints and stream state.
 
-    It is the session's ``spark.checkpoint.dir``. Only when that is unset
-    (a local session, as in tests) is a fresh local folder taken and set.
+    It is the session's ``spark.checkpoint.dir``. Where that is unset, a local
+    session takes a fresh local folder; on a cluster the executors could not
+    share one, so the call fails.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -33,6 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="larder-")
     spark.sparkContext.setCheckpointDir(local)
     return local
