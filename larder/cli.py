@@ -5,7 +5,8 @@
 
 ``ingest`` runs the configured table list (``ingest_config``) and exits with
 status 1 when an entry failed. ``refresh`` runs one daily refresh of the
-warehouse at ROOT from the source extract in DIR.
+warehouse at ROOT from the source extract in DIR. Both continue with the tables
+that earlier runs left at ROOT.
 """
 
 from __future__ import annotations
@@ -38,14 +39,17 @@ def main(argv: list[str] | None = None) -> int:
     from larder.storage import Warehouse
 
     wh = Warehouse(spark, args.warehouse, prefix=args.prefix)
+    wh.reopen()
     run_at = args.at or _now()
     if args.command == "ingest":
         report = run_ingest_config(spark, args.tables, wh, run_at)
+        wh.save_catalog()
         for row in report:
             print("\t".join("" if v is None else str(v) for v in row))
         return 1 if any(r[3] == "failed" for r in report) else 0
     gw = GroceryWarehouse(wh)
-    gw.run(run_at, extract=read_table(spark, args.tables, GROCERY_TRANSACTIONS), source_table=SOURCE)
+    gw.run(run_at, extract=read_table(spark, args.tables, GROCERY_TRANSACTIONS), source_table=SOURCE,
+           save_catalog=True)
     return 0
 
 

@@ -19,8 +19,8 @@ from larder.plans import dimensions as dims
 from larder.plans import fact as fct
 from larder.plans.mart import MART_VIEW_SQL
 from larder.plans.staging import RAW_COLUMNS, STAGED_COLUMNS, stage
-from larder.sources.ingest import conform, ingest_metadata, observed
-from larder.storage import BRONZE, GOLD, SILVER, RunLog, Warehouse
+from larder.sources.ingest import conform, ingest_metadata, observed, source_label
+from larder.storage import BRONZE, GOLD, SILVER, RunLog, Warehouse, files
 
 RAW = "raw_grocery_transactions"
 STG = "stg_grocery_transactions"
@@ -75,7 +75,18 @@ class GroceryWarehouse:
         return int(obs.get["rows"])
 
     def ingest(self, extract: DataFrame, source_table: str, run_at: str) -> int:
-        """Full extract of ``source_table`` stamped at ``run_at``, appended."""
+        """Full extract of ``source_table`` stamped at ``run_at``, appended.
+
+        An extract with the same stamp that raw already holds is not repeated.
+        """
+        if self.wh.exists(BRONZE, RAW):
+            same_load = (
+                (F.col("ingestion_date") == F.lit(run_at[:10]).cast("date"))
+                & (F.col("_ingested_at") == F.lit(run_at).cast("timestamp"))
+                & (F.col("_source_file") == source_label(source_table))
+            )
+            if not self.raw().where(same_load).isEmpty():
+                return 0
         return self.append_raw(ingest_metadata(extract, source_table, run_at, "ingestion_date"))
 
     def restage(self, run_day: str | None = None) -> list:
@@ -116,14 +127,17 @@ class GroceryWarehouse:
         """Replace the three dimensions, combined from the per-day summaries.
 
         Equal to building them over every staged row, at the cost of the
-        summaries (a few rows per customer, spelling and load day).
+        summaries (a few rows per customer, spelling and load day). Staged days
+        without a summary get theirs first, whoever staged them.
         """
-        from larder.storage import files
-
-        if not files.exists(self.spark, self._summary_path("customers")):
-            self.summarise_days(self.wh.partition_values(BRONZE, STG))
-        summaries = {n: self.spark.read.parquet(self._summary_path(n))
-                     for n in ("customers", "stores", "products")}
+        names = ("customers", "stores", "products")
+        summarised = set.intersection(*(
+            {d.split("=", 1)[1] for d in files.child_dirs(self.spark, self._summary_path(n))} for n in names
+        ))
+        missing = [d for d in self.wh.partition_values(BRONZE, STG) if d is not None and d not in summarised]
+        if missing or not summarised:
+            self.summarise_days(missing)
+        summaries = {n: self.spark.read.parquet(self._summary_path(n)) for n in names}
         for name, df in dims.dimensions_from_summaries(summaries).items():
             self.wh.replace(SILVER, name, df)
 
@@ -216,12 +230,14 @@ class GroceryWarehouse:
         source_table: str = "grocery_transactions",
         steps: Sequence[str] = STEPS,
         stop_before: str | None = None,
+        save_catalog: bool = False,
     ) -> None:
         """One refresh at instant ``run_at``, skipping steps already done.
 
         ``extract`` is the source's full extract (None when the raw rows of
         the run are already appended). Steps completed by an earlier attempt
-        of the same run are read from the run log and skipped.
+        of the same run are read from the run log and skipped. With
+        ``save_catalog`` each step's tables can be reopened by a later driver.
         """
         log = RunLog(self.spark, self.wh.root, run_at.replace(" ", "T").replace(":", ""))
         run_day = run_at[:10]
@@ -241,6 +257,8 @@ class GroceryWarehouse:
             if log.done(step):
                 continue
             actions[step]()
+            if save_catalog:
+                self.wh.save_catalog()
             log.mark(step)
 
 

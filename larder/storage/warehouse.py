@@ -11,8 +11,12 @@ leaves the previous one in place:
 * ``replace_partitions`` - only the partitions present in the new rows are
                            written and re-pointed; other partitions keep
                            their files untouched;
-* ``append``             - rows are added under the table's own folder, in
-                           daily partitions.
+* ``append``             - rows are added to the table's partitions, wherever
+                           these lie.
+
+A session's catalog can end with its driver. ``save_catalog`` therefore keeps
+the definitions of changed tables and views in the warehouse folder, and
+``reopen`` registers them again in a new driver.
 
 ``prefix`` is an environment prefix for the database names (as a deployment
 might use ``dev_`` or a ticket number), so several warehouses can share one
@@ -22,10 +26,13 @@ catalog without colliding.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.storage import files
@@ -59,6 +66,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._changed: set[tuple[str, str]] = set()  # since the catalog was last saved
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
 
@@ -155,6 +163,7 @@ class Warehouse:
             dtype = df.schema[partition_col].dataType
             self._point_partitions(layer, table, folder, partition_col, dtype, drop_others=True)
         self.spark.catalog.refreshTable(name)
+        self._changed.add((layer, table))
         return self.read(layer, table)
 
     def replace_partitions(
@@ -177,6 +186,7 @@ class Warehouse:
         ).parquet(folder)
         if not self.exists(layer, table):
             self._create(layer, table, df.schema, self.location(layer, table), partition_col, kind)
+        self._changed.add((layer, table))
         dtype = df.schema[partition_col].dataType
         return self._point_partitions(layer, table, folder, partition_col, dtype, drop_others=False)
 
@@ -184,29 +194,19 @@ class Warehouse:
         self, layer: str, table: str, df: DataFrame, partition_col: str | None = None,
         kind: str = "append",
     ) -> None:
-        """Append rows under the table's folder, in daily partitions."""
-        base = f"{self.location(layer, table)}/data"
-        writer = df.write.mode("append")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(base)
-        name = self.name(layer, table)
+        """Append rows to the table, in partitions by ``partition_col``.
+
+        Rows of a known partition land where the catalog points it, also after
+        a rewrite has moved it.
+        """
         if not self.exists(layer, table):
+            base = f"{self.location(layer, table)}/data"
             self._create(layer, table, df.schema, base, partition_col, kind)
-        if partition_col:
-            known = self._catalog_partitions(layer, table)
-            dtype = df.schema[partition_col].dataType
-            added = []
-            for d in files.child_dirs(self.spark, base):
-                if "=" not in d:
-                    continue
-                value = d.split("=", 1)[1]
-                if value not in known:
-                    spec = f"PARTITION (`{partition_col}` = {_literal(value, dtype)})"
-                    added.append(f"{spec} LOCATION '{base}/{d}'")
-            if added:
-                self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(added))
+        name = self.name(layer, table)
+        columns = self.spark.table(name).columns
+        df.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
+        self._changed.add((layer, table))
 
     def partition_values(self, layer: str, table: str) -> list[str]:
         """The partition values the catalog holds (NULL as None)."""
@@ -229,11 +229,13 @@ class Warehouse:
             f"{verb} {self.name(layer, view)} "
             f"TBLPROPERTIES ('{KIND_PROPERTY}' = 'view') AS {sql}"
         )
+        self._changed.add((layer, view))
 
     def set_property(self, layer: str, table: str, key: str, value: str) -> None:
         self.spark.sql(
             f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')"
         )
+        self._changed.add((layer, table))
 
     def get_property(self, layer: str, table: str, key: str) -> str | None:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{key}')").collect()
@@ -256,6 +258,50 @@ class Warehouse:
                     out.append((layer, t.name, self.kind(layer, t.name)))
         return out
 
+    # -- across drivers ------------------------------------------------------
+    def _saved(self, layer: str, table: str) -> str:
+        return f"{self.root}/_catalog/{self.database(layer)}/{table}"
+
+    def save_catalog(self) -> None:
+        """Keep the definition of every table and view changed since the last call."""
+        for layer, table in sorted(self._changed):
+            name = self.name(layer, table)
+            definition = self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+            kind, folders = self.kind(layer, table), []
+            if kind != "view":
+                folders = sorted({unquote(f.rsplit("/", 1)[0]) for f in self.spark.table(name).inputFiles()})
+            entry = {"definition": definition, "kind": kind, "partitions": [f for f in folders if "=" in f.rsplit("/", 1)[1]]}
+            folder = self._saved(layer, table)
+            number = len(files.child_dirs(self.spark, folder))
+            files.write_text(self.spark, f"{folder}/v{number:08d}/entry.json", json.dumps(entry))
+        self._changed.clear()
+
+    def reopen(self) -> None:
+        """Register the saved tables and views that this session's catalog lacks."""
+        entries = []
+        for layer in LAYERS:
+            for table in files.child_dirs(self.spark, f"{self.root}/_catalog/{self.database(layer)}"):
+                folder = self._saved(layer, table)
+                # A version whose file is missing was never finished.
+                whole = [
+                    path for version in files.child_dirs(self.spark, folder)
+                    if files.exists(self.spark, path := f"{folder}/{version}/entry.json")
+                ]
+                if whole and not self.exists(layer, table):
+                    entries.append((layer, table, json.loads(files.read_text(self.spark, whole[-1]))))
+        for layer, table, entry in sorted(entries, key=lambda e: e[2]["kind"] == "view"):
+            self.spark.sql(entry["definition"])
+            name, added = self.name(layer, table), []
+            for folder in entry["partitions"]:
+                column, value = folder.rsplit("/", 1)[1].split("=", 1)
+                dtype = self.spark.table(name).schema[column].dataType
+                added.append(f"PARTITION (`{column}` = {_literal(value, dtype)}) LOCATION '{folder}'")
+            if added:
+                self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(added))
+            if added and entry["kind"] == "append":
+                # Days appended after the last save lie in the table's own folder.
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
 
 class RunLog:
     """Durable record of the completed steps of one scheduled run."""
