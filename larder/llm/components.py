@@ -23,22 +23,24 @@ def _below_each(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("root").alias("b"))).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node links to one root only, and no root links further."""
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up"))))
+    nodes = links.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.min("end.up").alias("least"))
+    return nodes.where("ups > 1 OR ups > least").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
 
     Links of a node to itself say nothing and the order of a link's ends does
-    not matter. The two steps alternate until the links no longer change; a
-    node with very many links is never gathered in one task, as only minima
-    are taken over its neighbours.
+    not matter. The two steps alternate until every node links straight to the
+    smallest of its component; a node with very many links is never gathered in
+    one task, as only minima are taken over its neighbours.
     """
-    links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
-    seen = None
-    while True:
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
+    while not _settled(links):
         links = stored(_below_each(_around_each(links)), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.withColumn("component", F.col("node"))

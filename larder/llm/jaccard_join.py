@@ -256,7 +256,9 @@ def near_duplicate_groups(
         .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     more = _compared(stored(rest, "open-pairs"), nodes, width).where(similar).select("a", "b")
-    components = connected_components(links.unionByName(more))
+    # The components stand for the links that made them.
+    known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(known.unionByName(more))
     placed_classes = classes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return (
         profiles.select("doc_id", "mark", "set_size", "set_key").join(placed_classes, "set_key", "left")
