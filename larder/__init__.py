@@ -11,7 +11,7 @@ Subpackages:
 * ``sources``   - readers and writers: JSON seed lines, JDBC, raw appends.
 * ``storage``   - the layered warehouse catalog and atomic table publishing.
 * ``operators`` - reusable DataFrame operators (latest per key, upsert,
-  type 2 history, quality checks, sketches, multiset comparison).
+  type 2 history, quality checks, multiset comparison).
 * ``plans``     - the grocery models and jobs composed from the operators.
 * ``streaming`` - Structured Streaming versions of the loading jobs.
 """

@@ -76,6 +76,8 @@ def check_relationship_orphans(spark: SparkSession, tables_dir: str) -> DataFram
     for c in _declarations(spark, tables_dir):
         if c.test != "relationships" or c.model not in m or c.to_model not in m:
             continue
+        if c.column_name not in m[c.model].columns or c.to_field not in m[c.to_model].columns:
+            continue
         orphans = relationship_violations(m[c.model], c.column_name, m[c.to_model], c.to_field)
         parts.append(orphans.groupBy(F.col(c.column_name).cast("string").alias("value")).agg(
             F.count(F.lit(1)).alias("rows")

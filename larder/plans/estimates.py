@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions import MONEY
-from larder.operators.sketches import frequent_items
+from larder.functions import MONEY, title_case
 from larder.plans.models import staged
-from larder.plans.names import spelling_titles, with_titles
-from larder.session import new_run_folder
 from larder.plans.reports import named_fact
 
 # HyperLogLog++ relative standard deviation for distinct customers.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
-# Share of lines that makes a heavy hitter, and the counters per task.
+# Share of lines that makes a heavy hitter, and the counters of the sketch.
 HEAVY_SHARE = 0.01
-SKETCH_COUNTERS = 2000
+SKETCH_COUNTERS = 10_000
 
 
 def approx_distinct_customers_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,25 +38,22 @@ def approx_final_amount_quantiles_by_store(spark: SparkSession, tables_dir: str)
     )
 
 
-def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products with at least one percent of the latest load day's lines.
+def heavy_hitters(names: DataFrame, column: str) -> DataFrame:
+    """(column, lines_estimate) for the values that make up at least ``HEAVY_SHARE`` of those that are not null.
 
-    One pass of a bounded-memory sketch per task; an estimate is at most
-    N / (k + 1) below the true count, so reporting estimates of at least
-    (share - 1 / (k + 1)) x N lists every heavy product and none far below.
+    Spark's frequent-items sketch never estimates below the true count, so no
+    heavy value is missed.
     """
+    top = F.expr(f"approx_top_k(`{column}`, {int(1.2 / HEAVY_SHARE)}, {SKETCH_COUNTERS})")
+    found = names.where(F.col(column).isNotNull()).agg(F.count(column).alias("lines"), top.alias("top")).select("lines", F.explode("top").alias("top"))
+    return found.where(F.col("top.count") >= HEAVY_SHARE * F.col("lines")).select(
+        F.col("top.item").alias(column), F.col("top.count").alias("lines_estimate")
+    )
+
+
+def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with at least one percent of the latest load day's lines, in one pass over these."""
     s = staged(spark, tables_dir)
     latest = s.agg(F.max("ingestion_date")).first()[0]
-    names = s.where((F.col("ingestion_date") == F.lit(latest)) & F.col("product_name").isNotNull())
-    titles = spelling_titles(names, ["product_name"], new_run_folder(spark, "titles"))
-    names = with_titles(names, titles, {"product_name": "_title"}).select(
-        F.col("_title").alias("product_name")
-    )
-    sketch = frequent_items(names, "product_name", SKETCH_COUNTERS)
-    # The merged sketch holds at most k rows per task, so this whole-table
-    # window runs over a bounded summary, not over the lines.
-    total = F.max(F.when(F.col("item").isNull(), F.col("estimate"))).over(Window.partitionBy())
-    threshold = F.lit(HEAVY_SHARE - 1.0 / (SKETCH_COUNTERS + 1)) * total
-    return sketch.withColumn("_threshold", threshold).where(
-        F.col("item").isNotNull() & (F.col("estimate") >= F.col("_threshold"))
-    ).select(F.col("item").alias("product_name"), F.col("estimate").alias("lines_estimate"))
+    names = s.where(F.col("ingestion_date") == F.lit(latest))
+    return heavy_hitters(names.select(title_case("product_name").alias("product_name")), "product_name")

@@ -11,7 +11,7 @@ from larder.operators.quality import (
     Check, not_null_violations, relationship_violations, run_checks, unique_violations,
 )
 from larder.operators.ranking import equal_groups, global_positions
-from larder.operators.sketches import frequent_items
+from larder.plans.estimates import heavy_hitters
 
 
 def rows(df, *cols):
@@ -116,13 +116,11 @@ def test_global_positions_and_equal_groups_match_a_sort(spark, tmp_path):
     assert got == sorted((v, i, expected_group[i]) for i, v in enumerate(order))
 
 
-def test_frequent_items_bounds(spark):
-    values = [("hot",)] * 500 + [("warm",)] * 120 + [(f"c{i}",) for i in range(380)]
+def test_heavy_hitters_are_those_with_a_hundredth_of_the_rows(spark):
+    values = [("hot",)] * 500 + [("warm",)] * 120 + [("edge",)] * 10 + [("below",)] * 9 + [(f"c{i}",) for i in range(361)] + [(None,)] * 50
     df = spark.createDataFrame(values, "x string").repartition(4)
-    est = {r[0]: r[1] for r in frequent_items(df, "x", 10).collect()}
-    assert est[None] == 1000
-    assert 500 - 1000 / 11 <= est["hot"] <= 500
-    assert 120 - 1000 / 11 <= est.get("warm", 0) <= 120
+    assert {tuple(r) for r in heavy_hitters(df, "x").collect()} == {("hot", 500), ("warm", 120), ("edge", 10)}
+    assert heavy_hitters(df.where("false"), "x").collect() == []
 
 
 def test_tuple_counts_treat_nulls_as_equal(spark):

@@ -79,6 +79,18 @@ def test_multi_table_ingest_stops_at_the_missing_source(spark, tiny):
     assert report[2][3:] == ("failed", None, None)
 
 
+def test_an_entry_whose_columns_differ_is_reported_as_failed(spark, tmp_path):
+    from larder.plans.models import run_warehouse
+
+    entries = [(1, "a", "t", None), (2, "b", "t", None), (3, "a", "t", None)]
+    spark.createDataFrame(entries, "position long, src string, dest string, partition_col string").write.parquet(
+        str(tmp_path / "ingest_config.parquet"))
+    spark.createDataFrame([(1,)], "x long").write.parquet(str(tmp_path / "a.parquet"))
+    spark.createDataFrame([("1",)], "x string").write.parquet(str(tmp_path / "b.parquet"))
+    report = seeding.run_ingest_config(spark, str(tmp_path), run_warehouse(spark, "mismatch"), "2025-04-01 02:00:00")
+    assert report == [(1, "a", "t", "loaded", 1, 1), (2, "b", "t", "failed", None, None), (3, "a", "t", "skipped", None, None)]
+
+
 def test_ranged_extract_is_the_whole_table(spark, tiny):
     src = read_table(spark, tiny, "grocery_transactions")
     for parts in (1, 3, 8):
