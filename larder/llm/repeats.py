@@ -45,11 +45,12 @@ def bits_of(values: np.ndarray) -> np.ndarray:
 
 def collect_filter(places: DataFrame) -> np.ndarray:
     """A packed filter with a true at each of the places in the column ``bit``."""
-    pieces = places.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    out = np.zeros((1 << FILTER_BITS) + (1 << 16), bool)
+    number = F.col("bit") + 1  # Spark's bitmaps count from 1
+    pieces = places.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    out = np.zeros(1 << FILTER_BITS, bool)
     for row in pieces.collect():  # no more than the filter's size, 8 MB
         bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-        start = (row.bucket - 1) * len(bits) + 1  # buckets and their values count from 1
+        start = (row.bucket - 1) * len(bits)
         out[start : start + len(bits)] = bits
     return np.packbits(out)
 

@@ -18,6 +18,7 @@ from larder.llm import (
     language_id,
     repeated_bytes,
     repeated_passages,
+    repeats,
     source_mix,
     toxicity,
     version_sketch,
@@ -95,6 +96,12 @@ def test_repeated_bytes(documents, rows):
     assert got == expected
 
 
+def test_filter_holds_its_first_and_last_place(spark):
+    places = [0, 1, 32767, 32768, 2**26 - 1]
+    packed = repeats.collect_filter(spark.createDataFrame([(p,) for p in places], "bit long"))
+    assert np.flatnonzero(np.unpackbits(packed)).tolist() == places
+
+
 def test_byte_bpe_equals_the_library_and_decodes(documents, rows):
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks())
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
