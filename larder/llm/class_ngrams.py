@@ -3,11 +3,11 @@
 Every word belongs to a class. A word's probability is that of its class after
 the class before it, times the word's share of its class. The classes come
 from exchange clustering: a word moves to the class that raises the likelihood
-of the class bigrams most, until no move helps. Clustered are the most frequent
-words and, for all others, their endings, so that any word has a class.
-
-Word and transition counts come from all training texts. Only the clustering
-looks at a bounded sample of them.
+of the class bigrams most, until no move helps. Clustered first are the most
+frequent words and, for all others, their endings, so that any word has a class.
+Then every other word that is not rare moves to the class that its own
+neighbours make most likely. These words are spread over the tasks, and their
+number grows with the vocabulary. All counts come from all training texts.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ CLASSES = 48
 CLUSTERED_WORDS = 600
 CLUSTERED_ENDINGS = 600
 ENDING = 3  # characters
-#: Training documents the clustering looks at, at most about.
-SAMPLE_ROWS = 10_000
+#: Occurrences from which a word's neighbours tell its class better than its ending does.
+LEAST_SEEN = 20
+#: Neighbour counts that one task adds up at once.
+GROUP_COUNTS = 4_000_000
 #: Words whose counts every task holds; the counts of others are joined.
 COMMON_WORDS = 200_000
 END = 1  # the hash that stands for the end of a text
@@ -117,6 +119,67 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.n
     return place
 
 
+def _neighbour_weights(transitions: np.ndarray) -> np.ndarray:
+    """What a neighbour of each class, before and then after a word, adds to the word's log-likelihood in each class."""
+    smooth = transitions + PRIOR * np.outer(transitions.sum(axis=1), transitions.sum(axis=0)) / max(transitions.sum(), 1) ** 2 + 1e-9
+    before = np.log(smooth) - np.log(smooth.sum(axis=0))
+    after = np.log(smooth.T) - np.log(smooth.sum(axis=1))
+    return np.concatenate([before, after])[:, :-1]  # no word joins the end of a text
+
+
+def classes_by_neighbours(texts: DataFrame, words: np.ndarray, kinds_of, transitions: np.ndarray, tokens: int) -> np.ndarray:
+    """The best class for each of ``words`` (sorted hashes), from its neighbours in all texts.
+
+    ``kinds_of`` gives the present class of the words in an array, and
+    ``transitions`` how often these classes follow each other.
+    """
+    kinds = len(transitions)
+    weights = _neighbour_weights(transitions)
+    parts = max(64, -(-2 * tokens // GROUP_COUNTS))
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in by_bytes(whole, "text"):
+                found = words_of(batch.column("text"), lower=True)
+                line, _ = _with_ends(found, kinds_of(found.distinct)[found.codes], kinds - 1)
+                own, _ = _with_ends(found, _places(shared.value, string_hashes(found.distinct).view(np.int64))[found.codes], -1)
+                at = np.flatnonzero(own >= 0)  # never the last, which is an end
+                before = np.where(at > 0, line[at - 1], kinds - 1)
+                keys = np.concatenate([own[at] * 2 * kinds + before, own[at] * 2 * kinds + kinds + line[at + 1]])
+                keys, counts = np.unique(keys, return_counts=True)
+                part = keys // (2 * kinds) % parts
+                order = np.argsort(part, kind="stable")
+                keys, counts, part = keys[order], counts[order].astype(np.int32), part[order]
+                numbers, cuts = np.unique(part, return_index=True)
+                cuts = pa.array(np.append(cuts, len(part)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers.astype(np.int32)), pa.ListArray.from_arrays(cuts, pa.array(keys)), pa.ListArray.from_arrays(cuts, pa.array(counts))],
+                    names=["part", "keys", "counts"],
+                )
+
+    def choose(group: pa.Table) -> pa.Table:
+        keys, counts = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "counts"))
+        word, neighbour = np.divmod(keys, 2 * kinds)
+        distinct, row = np.unique(word, return_inverse=True)
+        seen = np.bincount(row * 2 * kinds + neighbour, counts, len(distinct) * 2 * kinds).reshape(-1, 2 * kinds)
+        return pa.table({"word": pa.array(distinct), "kind": pa.array((seen @ weights).argmax(axis=1).astype(np.int32))})
+
+    messages = texts.select("text").mapInArrow(send, "part int, keys array<long>, counts array<int>")
+    chosen = messages.groupBy("part").applyInArrow(choose, "word long, kind int").toArrow()
+    out = np.zeros(len(words), np.int32)
+    out[chosen.column("word").to_numpy()] = chosen.column("kind").to_numpy()
+    return out
+
+
+def _places(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash stands among the sorted ones, or -1."""
+    if not len(sorted_hashes):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(sorted_hashes, hashes), len(sorted_hashes) - 1)
+    return np.where(sorted_hashes[at] == hashes, at, -1)
+
+
 def score_texts(
     documents: DataFrame, training: DataFrame, classes: int = CLASSES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -154,18 +217,32 @@ def score_texts(
         keys, counts = np.unique(np.append(symbols.end, line[:-1]) * symbols.count + line, return_counts=True)
         return pa.array(keys), counts
 
-    share = SAMPLE_ROWS / max(texts_learnt, SAMPLE_ROWS)
-    sample = learn.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= int(share * (1 << 20)))
-    table = np.zeros((symbols.count, symbols.count))
-    for row in _counted(sample, pairs, "long").collect():
-        table[divmod(row.key, symbols.count)] = row.n
+    counted = _counted(learn, pairs, "long").toArrow()
+    table = np.zeros(symbols.count**2)
+    table[counted.column("key").to_numpy()] = counted.column("n").to_numpy()
+    table = table.reshape(symbols.count, symbols.count)
     place = exchange_clusters(table[:-1, :-1], classes)
     place = np.append(place, classes)  # the end of a text is a class of its own
     kinds = classes + 1
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(string_hashes(batch.column("word")).view(np.int64))], names=["word"])
+
+    others = vocabulary.where(F.col("n") >= LEAST_SEEN).where(~F.col("word").isin(frequent)) if frequent else vocabulary
+    others = np.sort(others.select("word").mapInArrow(hashed, "word long").toArrow().column("word").to_numpy())
+    member = np.eye(kinds)[place]
+    chosen = classes_by_neighbours(learn, others, lambda words: place[symbols.of(words)], member.T @ table @ member, tokens)
+    moved = spark.sparkContext.broadcast((others, chosen))
+
+    def kinds_of(words: pa.Array) -> np.ndarray:
+        known, kind = moved.value
+        at = _places(known, string_hashes(words).view(np.int64))
+        return np.where(at >= 0, kind[at] if len(kind) else 0, place[symbols.of(words)])
+
     def class_pairs(texts: pa.Array):
         found = words_of(texts, lower=True)
-        line, _ = _with_ends(found, place[symbols.of(found.distinct)][found.codes], classes)
+        line, _ = _with_ends(found, kinds_of(found.distinct)[found.codes], classes)
         keys, counts = np.unique(np.append(classes, line[:-1]) * kinds + line, return_counts=True)
         return pa.array(keys), counts
 
@@ -175,7 +252,7 @@ def score_texts(
 
     def kinds_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind = place[symbols.of(batch.column("word"))]
+            kind = kinds_of(batch.column("word"))
             hashes = string_hashes(batch.column("word")).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("n"), pa.array(kind, pa.int32())], names=["word", "n", "kind"])
 
@@ -200,7 +277,7 @@ def score_texts(
         for whole in batches:
             for batch in by_bytes(whole, "text"):
                 found = words_of(batch.column("text"), lower=True)
-                line, bounds = _with_ends(found, place[symbols.of(found.distinct)][found.codes], classes)
+                line, bounds = _with_ends(found, kinds_of(found.distinct)[found.codes], classes)
                 previous = np.append(classes, line[:-1])
                 path = np.add.reduceat(steps[previous, line], bounds[:-1])
                 hashes = string_hashes(found.distinct).view(np.int64)

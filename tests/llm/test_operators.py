@@ -140,6 +140,14 @@ def test_class_ngrams_beat_single_words(documents):
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_class_ngrams_learn_the_class_of_every_common_word(spark):
+    # Made-up words with one ending: each text is one of 1,000 first words and one of 1,000 second words.
+    text = "format_string('a%04dxyz b%04dxyz', id % 1000, (7 * id + id div 1000) % 1000)"
+    texts = spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text")
+    scores = class_ngrams.score_texts(texts, texts, classes=8)
+    assert scores.agg(F.avg("score")).first()[0] > -6.4  # -6 if first and second words are told apart perfectly
+
+
 def test_language_id(spark, documents):
     lines = [("the cat and the dog that was there", "en"), ("der hund und die katze sind nicht hier", "de")]
     labelled = spark.createDataFrame(lines * 5, "text string, lang string")
