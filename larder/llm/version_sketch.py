@@ -1,6 +1,8 @@
 """Document fingerprints that recover what differs between two versions.
 
 A text is cut into paragraphs, and these further at marks that end a clause.
+A clause that is still long is cut after certain bytes, so that in any script,
+with or without spaces, an edit changes only the pieces near it.
 The fingerprint is an invertible Bloom lookup table of the pieces' digests:
 each digest is added to three cells, which keep a count, the XOR of their
 digests and the XOR of their check values. Subtracting two tables cancels the
@@ -23,6 +25,11 @@ from larder.operators.ranking import global_positions
 from larder.session import new_run_folder
 
 PIECE_END = r"\n+|(?<=[.,;:!?|])\s+"
+#: Bytes up to which a clause stays whole.
+SHORT_PIECE = 64
+_CUT_AFTER = "".join(rf"\x{byte:02x}" for byte in range(7, 256, 16))  # g, w and 7, and some bytes of any other script
+#: A piece of a long clause ends with the first such byte after its 64th, or else after 128 bytes.
+LONG_PIECE = rf"(?s).{{{SHORT_PIECE}}}[^{_CUT_AFTER}]{{0,{SHORT_PIECE - 1}}}+.?|.+"
 #: A fingerprint has three parts of 4 cells; a block of the larger table, three of 4096.
 FINGERPRINT_BITS = 2
 BLOCK_BITS = 12
@@ -35,7 +42,13 @@ TASK_BYTES = 4 << 20
 def piece_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's pieces."""
     pieces = F.filter(F.split(text, PIECE_END), lambda p: p != "")
-    return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
+
+    def cut(piece: Column) -> Column:
+        as_bytes = F.decode(piece.cast("binary"), "ISO-8859-1")  # one character for each byte
+        return F.regexp_extract_all(as_bytes, F.lit(LONG_PIECE), F.lit(0))
+
+    shorter = F.flatten(F.transform(pieces, lambda p: F.when(F.octet_length(p) > SHORT_PIECE, cut(p)).otherwise(F.array(p))))
+    return F.array_distinct(F.transform(shorter, lambda p: F.xxhash64(p)))
 
 
 def _places(check: Column, bits: int) -> Column:

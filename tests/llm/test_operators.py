@@ -134,6 +134,18 @@ def test_version_sketch(documents, rows):
         assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_version_sketch_finds_what_long_unbroken_texts_share(spark):
+    # Made-up texts without marks: words, Chinese characters without spaces, and one letter only.
+    draw = random.Random(5)
+    words = " ".join("".join(draw.choice("abcdefghiklmnoprstuw") for _ in range(5)) for _ in range(600))
+    signs = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(1500))
+    rows = [(k, t, t[: len(t) * 2 // 3] + "new" * (len(t) // 9), t[:700] + "new" + t[700:]) for k, t in enumerate([words, words[:200], signs, "a" * 900])]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, end string, middle string")
+    got = version_sketch.compare_versions(texts, {"end": "near_end", "middle": "near_middle"}).orderBy("doc_id").collect()
+    assert all(r.near_end > 0 for r in got), got
+    assert all(got[k].near_end > 0.4 and got[k].near_middle > 0.75 for k in (0, 2)), [(r.near_end, r.near_middle) for r in got]
+
+
 def test_class_ngrams_beat_single_words(documents):
     scores = class_ngrams.score_texts(documents, documents, classes=8).collect()
     assert len(scores) == documents.count() and all(r.n_known == r.n_tokens for r in scores)
