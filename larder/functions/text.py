@@ -15,13 +15,19 @@ TOKEN_PATTERN = f"[^{WORD_DELIMITERS}]+|[{WORD_DELIMITERS}]"
 
 _REST = 2147483647
 
+# Greek letters with an iota below: their capitals are single characters too, though upper() writes out the iota.
+_IOTA_STARTS = [(0x1F80, 8), (0x1F90, 8), (0x1FA0, 8)]
+_IOTA_SMALL = "".join(chr(start + k) for start, n in _IOTA_STARTS for k in range(n)) + "\u1fb3\u1fc3\u1ff3"
+_IOTA_CAPITAL = "".join(chr(start + n + k) for start, n in _IOTA_STARTS for k in range(n)) + "\u1fbc\u1fcc\u1ffc"
+
 
 def _capitalise(token: Column) -> Column:
     first = F.substring(token, 1, 1)
     upper = F.upper(first)
     # Simple case mapping: a character whose full upper case is longer than
     # one character (the sharp s becomes "SS") keeps its own form.
-    first_upper = F.when(F.length(upper) == 1, upper).otherwise(first)
+    first_upper = F.when(F.length(upper) == 1, upper).otherwise(
+        F.translate(first, _IOTA_SMALL, _IOTA_CAPITAL))
     # Lower case must not depend on the neighbours or add characters either: the
     # sigma has a form for word ends, and the dotted I becomes two characters.
     rest = F.translate(F.substring(token, 2, _REST), "\u03a3\u0130", "\u03c3i")

@@ -7,6 +7,8 @@ reports on the state the refreshes leave behind.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,11 +17,11 @@ from larder.plans import dimensions as dims
 from larder.plans import models
 from larder.plans import sql_parts as _q
 from larder.plans.refresh import (
-    MART, GroceryWarehouse, RefreshStopped, open_refresh_warehouse, replay,
+    MART, GroceryWarehouse, RefreshStopped, load_days, open_refresh_warehouse, replay,
 )
 from larder.plans.staging import stage
 from larder.sources.tables import GROCERY_TRANSACTIONS, RAW_GROCERY_TRANSACTIONS, read_table
-from larder.storage import GOLD
+from larder.storage import GOLD, Warehouse
 
 # The scheduled run that follows the existing loads.
 NEXT_RUN_AT = "2025-04-01 02:00:00"
@@ -183,6 +185,33 @@ def layer_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+LAST_DAY_BEFORE_RESTART = dt.date(2025, 3, 30)
+
+
+def _object_rows(gw: GroceryWarehouse) -> dict:
+    return {(layer, table): (kind, gw.wh.read(layer, table).count())
+            for layer, table, kind in gw.wh.objects() if kind is not None}
+
+
+def reopen_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every table as a new start recovers them from the warehouse folder, and after its runs.
+
+    After the first runs the catalog forgets the warehouse, as it does when it
+    ends with its driver; the later runs know only the folder.
+    """
+    raw = _raw(spark, tables_dir)
+    days = load_days(raw)
+    gw = open_refresh_warehouse(spark, "reopen")
+    replay(gw, raw, days=[d for d in days if d <= LAST_DAY_BEFORE_RESTART], after_run=lambda d: gw.wh.save_catalog())
+    gw.wh.forget()
+    again = GroceryWarehouse(Warehouse(spark, gw.wh.root, gw.wh.prefix))
+    again.wh.reopen()
+    found = _object_rows(again)
+    replay(again, raw, days=[d for d in days if d > LAST_DAY_BEFORE_RESTART])
+    rows = [(*name, kind, found.get(name, (kind, 0))[1], n) for name, (kind, n) in _object_rows(again).items()]
+    return spark.createDataFrame(rows, "namespace string, table_name string, kind string, rows_found long, rows long")
+
+
 def mart_view_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart view, created after the first run, read after the last one."""
     gw = open_refresh_warehouse(spark, "fresh")

@@ -78,16 +78,25 @@ class GroceryWarehouse:
         """Full extract of ``source_table`` stamped at ``run_at``, appended.
 
         An extract with the same stamp that raw already holds is not repeated.
+        If raw holds another number of its rows, an earlier attempt stopped while
+        it wrote them: they are replaced by the whole extract.
         """
-        if self.wh.exists(BRONZE, RAW):
-            same_load = (
-                (F.col("ingestion_date") == F.lit(run_at[:10]).cast("date"))
-                & (F.col("_ingested_at") == F.lit(run_at).cast("timestamp"))
-                & (F.col("_source_file") == source_label(source_table))
-            )
-            if not self.raw().where(same_load).isEmpty():
-                return 0
-        return self.append_raw(ingest_metadata(extract, source_table, run_at, "ingestion_date"))
+        batch = ingest_metadata(extract, source_table, run_at, "ingestion_date")
+        if not self.wh.exists(BRONZE, RAW):
+            return self.append_raw(batch)
+        raw, day = self.raw(), F.lit(run_at[:10]).cast("date")
+        same_load = (F.col("_ingested_at") == F.lit(run_at).cast("timestamp")) & (
+            F.col("_source_file") == source_label(source_table))
+        held = raw.where((F.col("ingestion_date") == day) & same_load).count()
+        if not held:
+            return self.append_raw(batch)
+        rows = batch.count()
+        if held == rows:
+            return 0
+        others = raw.where((F.col("ingestion_date") == day) & ~F.coalesce(same_load, F.lit(False)))
+        self.wh.replace_partitions(BRONZE, RAW, others.unionByName(conform(batch, raw.schema)), "ingestion_date",
+                                   kind="append", emptied=[run_at[:10]])
+        return rows
 
     def restage(self, run_day: str | None = None) -> list:
         """Stage raw days not yet staged, plus ``run_day`` in full.
@@ -144,8 +153,8 @@ class GroceryWarehouse:
     def fact_mark(self):
         """The fact's latest load date; None for an absent or empty fact.
 
-        Each publish records it as a table property, so a run does not scan
-        the fact for it; a fact without the property is scanned once.
+        Each version of the fact carries it as a property, so a run does not
+        scan the fact for it; a fact without the property is scanned once.
         """
         if not self.wh.exists(SILVER, FACT):
             return None
@@ -155,48 +164,77 @@ class GroceryWarehouse:
         return self.fact().agg(F.max("ingestion_date")).first()[0]
 
     def merge_fact(self) -> int:
-        """Merge staged rows loaded after the fact's latest load date.
-
-        Candidates are reduced to one row per key (candidate order), then
-        upserted. Only the transaction_day partitions the candidates touch
-        are read and rewritten; the key contains the sale time, so a key
-        never moves between partitions. Returns the number of touched days.
-        """
+        """Merge staged rows loaded after the fact's latest load date; returns the number of touched days."""
         mark = self.fact_mark()
         batch = self.staged()
         if mark is not None:
             batch = batch.where(F.col("ingestion_date") > F.lit(mark))
+        return self._merge(batch, mark)
+
+    def backfill_fact(self, load_day: _dt.date) -> int:
+        """Merge a staged load day that arrived after newer ones; returns the number of touched days.
+
+        Its lines add missing keys and overwrite rows from older loads. Rows from
+        the same or a newer load day stay, so the fact ends as if the days had
+        come in order, and a repeated backfill changes nothing.
+        """
+        return self._merge(self.staged().where(F.col("ingestion_date") == F.lit(load_day)), self.fact_mark(), load_day)
+
+    def _merge(self, batch: DataFrame, mark: _dt.date | None, keep_from: _dt.date | None = None) -> int:
+        """Upsert the accepted lines of ``batch``, one row per key (candidate order).
+
+        Only the transaction_day partitions that change are rewritten; the key
+        contains the sale time, so a key never moves between partitions. Fact
+        rows loaded on ``keep_from`` or later are not overwritten.
+        """
         titles = fct.lookup_titles(batch, self.wh.scratch("titles"))
-        candidates = fct.with_partition_day(
-            fct.one_per_key(fct.with_keys(fct.accepted(batch), titles=titles))
-        )
-        # The candidates are stored once: the touched days and the merge
-        # both read them, and the stored copy survives a failed publish.
-        work = self.wh.scratch("fact-candidates")
-        candidates.write.parquet(work)
-        candidates = self.spark.read.parquet(work)
-        summary = candidates.agg(
-            F.collect_set(F.coalesce(F.col(fct.PARTITION_DAY).cast("string"), F.lit(""))).alias("days"),
-            F.max("ingestion_date").alias("mark"),
-        ).first()
-        days = [None if d == "" else _dt.date.fromisoformat(d) for d in summary["days"]]
+        candidates = self._kept(fct.with_partition_day(
+            fct.one_per_key(fct.with_keys(fct.accepted(batch), titles=titles))))
+        days, latest = self._days_of(candidates)
+        if keep_from is not None and mark is not None and days:
+            newer = self._fact_days(days).where(F.col("ingestion_date") >= F.lit(keep_from))
+            candidates = self._kept(candidates.join(newer.select("transaction_key"), "transaction_key", "left_anti"))
+            days, latest = self._days_of(candidates)
+        new_mark = max([m for m in (mark, latest) if m is not None], default=None)
+        properties = {HIGH_WATER_MARK: "" if new_mark is None else new_mark.isoformat()}
         if mark is None:
             self.wh.replace(SILVER, FACT, candidates, partition_col=fct.PARTITION_DAY,
-                            cluster_by=fct.CLUSTER_BY, kind="incremental")
+                            cluster_by=fct.CLUSTER_BY, kind="incremental", properties=properties)
         elif days:
-            day = F.col(fct.PARTITION_DAY)
-            in_touched = day.isin([d for d in days if d is not None])
-            if None in days:
-                in_touched = in_touched | day.isNull()
-            old = self.wh.read(SILVER, FACT).where(in_touched)
+            old = self._fact_days(days)
             merged = upsert_unique(old, candidates.select(*old.columns), "transaction_key")
             self.wh.replace_partitions(SILVER, FACT, merged, partition_col=fct.PARTITION_DAY,
-                                       cluster_by=fct.CLUSTER_BY, kind="incremental")
-        new_mark = max([m for m in (mark, summary["mark"]) if m is not None], default=None)
-        self.wh.set_property(SILVER, FACT, HIGH_WATER_MARK,
-                             "" if new_mark is None else new_mark.isoformat())
+                                       cluster_by=fct.CLUSTER_BY, kind="incremental", properties=properties)
         return len(days)
 
+    def _kept(self, candidates: DataFrame) -> DataFrame:
+        """Candidates stored once: several steps read them, and they survive a failed publish."""
+        work = self.wh.scratch("fact-candidates")
+        candidates.write.parquet(work)
+        return self.spark.read.parquet(work)
+
+    @staticmethod
+    def _days_of(candidates: DataFrame) -> tuple[list, _dt.date | None]:
+        """The sale days (None for an unknown one) and the latest load day of some fact rows."""
+        found = candidates.agg(
+            F.collect_set(F.coalesce(F.col(fct.PARTITION_DAY).cast("string"), F.lit(""))).alias("days"),
+            F.max("ingestion_date").alias("latest"),
+        ).first()
+        return [None if d == "" else _dt.date.fromisoformat(d) for d in found["days"]], found["latest"]
+
+    def _fact_days(self, days: list) -> DataFrame:
+        day = F.col(fct.PARTITION_DAY)
+        within = day.isin([d for d in days if d is not None])
+        return self.wh.read(SILVER, FACT).where(within | day.isNull() if None in days else within)
+
+    def fact_as_of(self, load_day: _dt.date) -> DataFrame | None:
+        """The kept version of the fact whose latest load day is ``load_day`` or the last one before it."""
+        for number in reversed(self.wh.versions(SILVER, FACT)):
+            mark = self.wh.version_property(SILVER, FACT, number, HIGH_WATER_MARK)
+            if mark and _dt.date.fromisoformat(mark) <= load_day:
+                return self.wh.read_version(SILVER, FACT, number).select(*fct.FACT_COLUMNS)
+        return None
+
     def snapshot(self, run_at: str, source: DataFrame | None = None) -> None:
         """One type 2 history run at ``run_at`` over the customer dimension."""
         if source is None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions import money, nearest_long, utc_instant
+from larder.functions import money, nearest_long, try_utc_instant, utc_instant
 
 BUSINESS_COLUMNS = [
     "transaction_id", "customer_id", "store_name", "transaction_date", "aisle",
@@ -53,9 +53,7 @@ def stage_tolerant(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns (staged, quarantined); quarantined rows keep the raw columns and
     gain ``reason``: 'unreadable_transaction_date' or 'nan_amount'.
     """
-    bad_date = F.col("transaction_date").isNotNull() & F.try_to_timestamp(
-        F.col("transaction_date")
-    ).isNull()
+    bad_date = F.col("transaction_date").isNotNull() & try_utc_instant("transaction_date").isNull()
     nan = F.lit(False)
     for c in ["quantity", *AMOUNTS]:
         nan = nan | F.coalesce(F.isnan(F.col(c)), F.lit(False))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD_DATE_COLUMN = "ingestion_date"
+DAY_COLUMN = "partition_day"
 
 
 def source_label(table_name: str) -> str:
@@ -38,6 +39,23 @@ def ingest_metadata(
     return df.withColumns(cols)
 
 
+def daily_partitions(batch: DataFrame, column: str | None) -> tuple[DataFrame, str | None]:
+    """The batch with the column that puts its rows into daily partitions, and that column's name.
+
+    A date serves as it is. For a time, ``partition_day`` is added, its UTC day,
+    and the column keeps its full time. Rows without a value share one
+    partition. Other types, and a column that the batch lacks, are refused.
+    """
+    if column is None:
+        return batch, None
+    types = {f.name: f.dataType for f in batch.schema.fields}
+    if isinstance(types.get(column), T.DateType):
+        return batch, column
+    if isinstance(types.get(column), (T.TimestampType, T.TimestampNTZType)):
+        return batch.withColumn(DAY_COLUMN, F.to_date(F.col(f"`{column}`"))), DAY_COLUMN
+    raise SchemaMismatch(f"{column} is neither a date nor a time: {types.get(column)}")
+
+
 def schema_diff(batch: T.StructType, target: T.StructType) -> list[tuple[str, str | None, str | None, str]]:
     """Compare columns by exact name: (name, batch type, target type, status).
 

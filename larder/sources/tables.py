@@ -8,6 +8,7 @@ from larder.session import prepare_session
 
 GROCERY_TRANSACTIONS = "grocery_transactions"
 RAW_GROCERY_TRANSACTIONS = "raw_grocery_transactions"
+RAW_REGION_TRANSACTIONS = "raw_region_transactions"
 GROCERY_JSON_RECORDS = "grocery_json_records"
 INGEST_CONFIG = "ingest_config"
 CHECK_DECLARATIONS = "check_declarations"

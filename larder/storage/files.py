@@ -33,6 +33,11 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file in one piece: to a hidden name, then renamed."""
     fs, p = _fs(spark, path)

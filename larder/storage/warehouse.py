@@ -1,22 +1,21 @@
 """A layered warehouse in the Spark catalog.
 
-Each layer (bronze, silver, gold) is a database. Tables are external Parquet
-tables whose files live under ``root/<layer>/<table>/``. Every write goes to
-a folder of its own; the catalog is switched to it only after the write has
-succeeded, so readers never see a half-written version and a failed job
-leaves the previous one in place:
-
-* ``replace``            - a new folder, then the table location (or, for a
-                           partitioned table, its partition locations) moves;
-* ``replace_partitions`` - only the partitions present in the new rows are
-                           written and re-pointed; other partitions keep
-                           their files untouched;
-* ``append``             - rows are added to the table's partitions, wherever
-                           these lie.
-
-A session's catalog can end with its driver. ``save_catalog`` therefore keeps
-the definitions of changed tables and views in the warehouse folder, and
-``reopen`` registers them again in a new driver.
+Each layer (bronze, silver, gold) is a database. The rows are external Parquet
+files under ``root/<layer>/<table>/``. Every write goes to a folder of its own;
+one catalog statement publishes it after the write has succeeded, so readers
+never see a half-written table and a failed job leaves the previous one:
+
+* a table without partitions moves its location to the new folder;
+* a partitioned table is a view over its latest *version*. A version is a
+  catalog table of its own whose partitions lie in the folders they were written
+  to, so a version that changes a few days shares the other days' files with
+  the one before it. The view moves from version to version; earlier ones can
+  still be read (``read_version``);
+* ``append`` adds rows to the current version, wherever its partitions lie.
+
+A session's catalog can end with its driver. The parts of every version are
+therefore kept in the warehouse folder, ``save_catalog`` adds the definitions of
+other tables and views, and ``reopen`` registers them all in a new driver.
 
 ``prefix`` is an environment prefix for the database names (as a deployment
 might use ``dev_`` or a ticket number), so several warehouses can share one
@@ -27,8 +26,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,7 @@ BRONZE = "bronze_transactions"
 SILVER = "silver_transactions"
 GOLD = "gold_transactions"
 LAYERS = (BRONZE, SILVER, GOLD)
+VERSIONS = "table_versions"  # the database of the versions of partitioned tables
 KIND_PROPERTY = "larder.kind"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -67,7 +68,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._changed: set[tuple[str, str]] = set()  # since the catalog was last saved
-        for layer in LAYERS:
+        for layer in (*LAYERS, VERSIONS):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
 
     # -- names -----------------------------------------------------------
@@ -90,40 +91,88 @@ class Warehouse:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.location(layer, table)}/w-{stamp}-{uuid.uuid4().hex[:8]}"
 
-    # -- catalog plumbing --------------------------------------------------
-    def _create(self, layer, table, schema, location, partition_col, kind):
-        parts = f" PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+    # -- versions of partitioned tables --------------------------------------
+    def _version_name(self, layer: str, table: str, number: int) -> str:
+        return self.name(VERSIONS, f"{layer}__{table}__v{number:08d}")
+
+    def version(self, layer: str, table: str) -> int | None:
+        """The number of the version that readers see; None for a table without partitions."""
+        if not self.exists(layer, table):
+            return None
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self.name(layer, table)}").first()[0]
+        found = re.search(rf"{layer}__{table}__v(\d+)", definition)
+        return int(found[1]) if found else None
+
+    def _stored(self, layer: str, table: str) -> str:
+        """What rows are added to and properties are kept on: the current version, or the table itself."""
+        number = self.version(layer, table)
+        return self.name(layer, table) if number is None else self._version_name(layer, table, number)
+
+    def _entry(self, layer: str, table: str, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self._saved(layer, table)}/v{number:08d}/entry.json"))
+
+    def _folders(self, entry: Mapping) -> dict[str, str]:
+        """Where each partition of a version lies, days appended since it was published included."""
+        folders = dict(entry["partitions"])
+        if entry["kind"] == "append":
+            for day in files.child_dirs(self.spark, entry["location"]):
+                folders.setdefault(day, f"{entry['location']}/{day}")
+        return folders
+
+    def _partition_folders(self, layer: str, table: str) -> dict[str, str]:
+        number = self.version(layer, table)
+        return {} if number is None else self._folders(self._entry(layer, table, number))
+
+    def _register(self, layer: str, table: str, number: int, entry: Mapping) -> str:
+        """Create the catalog table of a version unless it is there."""
+        name = self._version_name(layer, table, number)
+        if self.spark.catalog.tableExists(name):
+            return name
+        properties = "".join(f", '{k}' = '{v}'" for k, v in entry["properties"].items())
+        column = entry["partition_col"]
         self.spark.sql(
-            f"CREATE TABLE {self.name(layer, table)} ({_ddl(schema)}) USING parquet"
-            f"{parts} LOCATION '{location}' TBLPROPERTIES ('{KIND_PROPERTY}' = '{kind}')"
+            f"CREATE TABLE {name} ({entry['columns']}) USING parquet PARTITIONED BY (`{column}`) "
+            f"LOCATION '{entry['location']}' TBLPROPERTIES ('{KIND_PROPERTY}' = '{entry['kind']}'{properties})"
         )
+        dtype = self.spark.table(name).schema[column].dataType
+        parts = [
+            f"PARTITION (`{column}` = {_literal(unquote(day.split('=', 1)[1]), dtype)}) LOCATION '{folder}'"
+            for day, folder in entry["partitions"].items()
+        ]
+        if parts:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(parts))
+        return name
+
+    def _publish(self, layer, table, schema, partition_col, kind, location, partitions, properties) -> None:
+        """Register a new version, then let the table's view read it."""
+        folder = self._saved(layer, table)
+        number = max([int(v[1:]) for v in files.child_dirs(self.spark, folder)], default=-1) + 1
+        entry = {
+            "columns": _ddl(schema), "partition_col": partition_col, "kind": kind, "location": location,
+            "partitions": partitions, "properties": dict(properties or {}),
+        }
+        files.write_text(self.spark, f"{folder}/v{number:08d}/entry.json", json.dumps(entry))
+        self._show(layer, table, self._register(layer, table, number, entry), kind)
+
+    def _show(self, layer: str, table: str, version: str, kind: str) -> None:
+        name = self.name(layer, table)
+        if self.exists(layer, table):
+            self.spark.sql(f"ALTER VIEW {name} AS SELECT * FROM {version}")  # one change of the catalog
+        else:
+            self.spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ('{KIND_PROPERTY}' = '{kind}') AS SELECT * FROM {version}")
 
-    def _catalog_partitions(self, layer, table) -> set[str]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
-        return {r[0].split("=", 1)[1] for r in rows}
+    def versions(self, layer: str, table: str) -> list[int]:
+        """The numbers of the kept versions of a partitioned table, oldest first."""
+        current = self.version(layer, table)
+        numbers = [int(v[1:]) for v in files.child_dirs(self.spark, self._saved(layer, table))]
+        return [n for n in numbers if current is not None and n <= current]
 
-    def _point_partitions(self, layer, table, folder, partition_col, dtype, drop_others):
-        """Point the catalog at each partition folder under ``folder``."""
-        written = [d.split("=", 1)[1] for d in files.child_dirs(self.spark, folder) if "=" in d]
-        known = self._catalog_partitions(layer, table)
-        name = self.name(layer, table)
-        added = []
-        for value in written:
-            spec = f"PARTITION (`{partition_col}` = {_literal(value, dtype)})"
-            path = f"{folder}/{partition_col}={value}"
-            if value in known:
-                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{path}'")
-            else:
-                added.append(f"{spec} LOCATION '{path}'")
-        if added:
-            # New partitions are registered together, in one statement.
-            self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(added))
-        if drop_others:
-            for value in sorted(known - set(written)):
-                spec = f"PARTITION (`{partition_col}` = {_literal(value, dtype)})"
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
-        self.spark.catalog.refreshTable(name)
-        return written
+    def version_property(self, layer: str, table: str, number: int, key: str) -> str | None:
+        return self._entry(layer, table, number)["properties"].get(key)
+
+    def read_version(self, layer: str, table: str, number: int) -> DataFrame:
+        """The rows of a partitioned table as one of its versions held them."""
+        return self.spark.table(self._register(layer, table, number, self._entry(layer, table, number)))
 
     @staticmethod
     def _layout(df: DataFrame, partition_col, cluster_by):
@@ -139,6 +188,12 @@ class Warehouse:
         return df
 
     # -- writes ------------------------------------------------------------
+    def _written(self, layer: str, table: str, df: DataFrame, partition_col: str, cluster_by) -> dict[str, str]:
+        """Write rows to a new folder; returns the folder of each partition."""
+        folder = self._fresh_folder(layer, table)
+        self._layout(df, partition_col, cluster_by).write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
+        return {day: f"{folder}/{day}" for day in files.child_dirs(self.spark, folder) if "=" in day}
+
     def replace(
         self,
         layer: str,
@@ -147,25 +202,30 @@ class Warehouse:
         partition_col: str | None = None,
         cluster_by: Sequence[str] = (),
         kind: str = "table",
+        properties: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Replace the whole table with ``df``."""
-        folder = self._fresh_folder(layer, table)
-        writer = self._layout(df, partition_col, cluster_by).write.mode("errorifexists")
+        """Replace the whole table with ``df``; ``properties`` belong to this version of a partitioned table."""
         if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(folder)
+            parts = self._written(layer, table, df, partition_col, cluster_by)
+            self._publish(layer, table, df.schema, partition_col, kind, f"{self.location(layer, table)}/data", parts, properties)
+            return self.read(layer, table)
+        folder = self._fresh_folder(layer, table)
+        self._layout(df, None, cluster_by).write.mode("errorifexists").parquet(folder)
         name = self.name(layer, table)
-        if not self.exists(layer, table):
-            self._create(layer, table, df.schema, folder, partition_col, kind)
-        elif not partition_col:
+        if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-        if partition_col:
-            dtype = df.schema[partition_col].dataType
-            self._point_partitions(layer, table, folder, partition_col, dtype, drop_others=True)
+        else:
+            self._create(layer, table, df.schema, folder, kind)
         self.spark.catalog.refreshTable(name)
         self._changed.add((layer, table))
         return self.read(layer, table)
 
+    def _create(self, layer: str, table: str, schema: T.StructType, location: str, kind: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE {self.name(layer, table)} ({_ddl(schema)}) USING parquet "
+            f"LOCATION '{location}' TBLPROPERTIES ('{KIND_PROPERTY}' = '{kind}')"
+        )
+
     def replace_partitions(
         self,
         layer: str,
@@ -174,21 +234,25 @@ class Warehouse:
         partition_col: str,
         cluster_by: Sequence[str] = (),
         kind: str = "table",
+        properties: Mapping[str, str] | None = None,
+        emptied: Sequence = (),
     ) -> list[str]:
-        """Rewrite only the partitions that ``df`` holds rows for.
+        """Publish a version with new rows for the partitions that ``df`` holds.
 
-        Returns the partition values written. Partitions without rows in
-        ``df`` are not touched.
+        The partition values in ``emptied`` lose their rows too, also where
+        ``df`` has none for them; all others keep their files. Returns the
+        values written.
         """
-        folder = self._fresh_folder(layer, table)
-        self._layout(df, partition_col, cluster_by).write.mode("errorifexists").partitionBy(
-            partition_col
-        ).parquet(folder)
-        if not self.exists(layer, table):
-            self._create(layer, table, df.schema, self.location(layer, table), partition_col, kind)
-        self._changed.add((layer, table))
-        dtype = df.schema[partition_col].dataType
-        return self._point_partitions(layer, table, folder, partition_col, dtype, drop_others=False)
+        new = self._written(layer, table, df, partition_col, cluster_by)
+        kept = self._partition_folders(layer, table)
+        for value in emptied:
+            day = f"{partition_col}={NULL_PARTITION if value is None else value}"
+            if day in kept and day not in new:
+                new[day] = f"{self._fresh_folder(layer, table)}/{day}"
+                files.make_dir(self.spark, new[day])
+        location = f"{self.location(layer, table)}/data"
+        self._publish(layer, table, df.schema, partition_col, kind, location, kept | new, properties)
+        return [day.split("=", 1)[1] for day in new]
 
     def append(
         self, layer: str, table: str, df: DataFrame, partition_col: str | None = None,
@@ -196,26 +260,29 @@ class Warehouse:
     ) -> None:
         """Append rows to the table, in partitions by ``partition_col``.
 
-        Rows of a known partition land where the catalog points it, also after
-        a rewrite has moved it.
+        Rows of a known partition land where it lies, also after a rewrite has
+        moved it.
         """
+        base = f"{self.location(layer, table)}/data"
         if not self.exists(layer, table):
-            base = f"{self.location(layer, table)}/data"
-            self._create(layer, table, df.schema, base, partition_col, kind)
-        name = self.name(layer, table)
+            if partition_col:
+                self._publish(layer, table, df.schema, partition_col, kind, base, {}, None)
+            else:
+                self._create(layer, table, df.schema, base, kind)
+        name = self._stored(layer, table)
         columns = self.spark.table(name).columns
         df.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
-        self._changed.add((layer, table))
+        if not partition_col:
+            self._changed.add((layer, table))
 
     def partition_values(self, layer: str, table: str) -> list[str]:
-        """The partition values the catalog holds (NULL as None)."""
-        if not self.exists(layer, table):
+        """The partition values the catalog holds, in order (NULL as None, last)."""
+        if self.version(layer, table) is None:
             return []
-        values = self._catalog_partitions(layer, table)
-        return sorted(None if v == NULL_PARTITION else v for v in values if v != NULL_PARTITION) + (
-            [None] if NULL_PARTITION in values else []
-        )
+        rows = self.spark.sql(f"SHOW PARTITIONS {self._stored(layer, table)}").collect()
+        values = {r[0].split("=", 1)[1] for r in rows}
+        return sorted(values - {NULL_PARTITION}) + ([None] if NULL_PARTITION in values else [])
 
     def scratch(self, label: str) -> str:
         """A folder for intermediate results of this warehouse's jobs."""
@@ -231,23 +298,17 @@ class Warehouse:
         )
         self._changed.add((layer, view))
 
-    def set_property(self, layer: str, table: str, key: str, value: str) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')"
-        )
-        self._changed.add((layer, table))
-
     def get_property(self, layer: str, table: str, key: str) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{key}')").collect()
+        """A property of the table's current version."""
+        return self._property(self._stored(layer, table), key)
+
+    def _property(self, name: str, key: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{key}')").collect()
         value = rows[0][1] if rows else None
         return None if value is None or "does not have property" in value else value
 
     def kind(self, layer: str, table: str) -> str | None:
-        rows = self.spark.sql(
-            f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{KIND_PROPERTY}')"
-        ).collect()
-        value = rows[0][1] if rows else None
-        return None if value is None or "does not have property" in value else value
+        return self._property(self.name(layer, table), KIND_PROPERTY)
 
     def objects(self) -> list[tuple[str, str, str | None]]:
         """Every (layer, table, kind) the warehouse holds."""
@@ -263,44 +324,62 @@ class Warehouse:
         return f"{self.root}/_catalog/{self.database(layer)}/{table}"
 
     def save_catalog(self) -> None:
-        """Keep the definition of every table and view changed since the last call."""
+        """Keep the definition of every table and view changed since the last call.
+
+        Versions of partitioned tables are kept when they are published.
+        """
         for layer, table in sorted(self._changed):
-            name = self.name(layer, table)
-            definition = self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
-            kind, folders = self.kind(layer, table), []
-            if kind != "view":
-                folders = sorted({unquote(f.rsplit("/", 1)[0]) for f in self.spark.table(name).inputFiles()})
-            entry = {"definition": definition, "kind": kind, "partitions": [f for f in folders if "=" in f.rsplit("/", 1)[1]]}
+            definition = self.spark.sql(f"SHOW CREATE TABLE {self.name(layer, table)}").first()[0]
+            entry = {"definition": definition, "kind": self.kind(layer, table)}
             folder = self._saved(layer, table)
             number = len(files.child_dirs(self.spark, folder))
             files.write_text(self.spark, f"{folder}/v{number:08d}/entry.json", json.dumps(entry))
         self._changed.clear()
 
-    def reopen(self) -> None:
-        """Register the saved tables and views that this session's catalog lacks."""
+    def forget(self) -> None:
+        """Drop this warehouse's databases from the catalog; its files stay, and ``reopen`` brings them back."""
+        for layer in (*LAYERS, VERSIONS):
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database(layer)}` CASCADE")
+
+    def reopen(self) -> list[tuple[str, str]]:
+        """Register the saved tables and views that this session's catalog lacks; returns them.
+
+        A table whose files are gone fails the call, before any job can go on without its rows.
+        """
         entries = []
         for layer in LAYERS:
             for table in files.child_dirs(self.spark, f"{self.root}/_catalog/{self.database(layer)}"):
                 folder = self._saved(layer, table)
                 # A version whose file is missing was never finished.
                 whole = [
-                    path for version in files.child_dirs(self.spark, folder)
-                    if files.exists(self.spark, path := f"{folder}/{version}/entry.json")
+                    version for version in files.child_dirs(self.spark, folder)
+                    if files.exists(self.spark, f"{folder}/{version}/entry.json")
                 ]
                 if whole and not self.exists(layer, table):
-                    entries.append((layer, table, json.loads(files.read_text(self.spark, whole[-1]))))
-        for layer, table, entry in sorted(entries, key=lambda e: e[2]["kind"] == "view"):
-            self.spark.sql(entry["definition"])
-            name, added = self.name(layer, table), []
-            for folder in entry["partitions"]:
-                column, value = folder.rsplit("/", 1)[1].split("=", 1)
-                dtype = self.spark.table(name).schema[column].dataType
-                added.append(f"PARTITION (`{column}` = {_literal(value, dtype)}) LOCATION '{folder}'")
-            if added:
-                self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(added))
-            if added and entry["kind"] == "append":
-                # Days appended after the last save lie in the table's own folder.
-                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+                    number = int(whole[-1][1:])
+                    entries.append((layer, table, number, self._entry(layer, table, number)))
+        for layer, table, number, entry in sorted(entries, key=lambda e: e[3]["kind"] == "view"):
+            if "definition" in entry:
+                self.spark.sql(entry["definition"])
+                lost = self._lost([] if entry["kind"] == "view" else self._locations(layer, table))
+            else:
+                entry["partitions"] = self._folders(entry)
+                self._show(layer, table, self._register(layer, table, number, entry), entry["kind"])
+                lost = self._lost(entry["partitions"].values())
+            if lost:
+                raise MissingFiles(f"{self.name(layer, table)} has lost {', '.join(lost[:3])}")
+        return [(layer, table) for layer, table, *_ in entries]
+
+    def _locations(self, layer: str, table: str) -> list[str]:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").where("col_name = 'Location'")
+        return [r["data_type"] for r in details.collect()]
+
+    def _lost(self, folders) -> list[str]:
+        return [folder for folder in folders if not files.exists(self.spark, folder)]
+
+
+class MissingFiles(RuntimeError):
+    """A stored table can't be recovered because its files are gone."""
 
 
 class RunLog:

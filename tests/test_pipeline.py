@@ -29,17 +29,9 @@ def load(spark, day, lines):
 
 
 def partition_locations(wh, table):
-    rows = wh.spark.sql(f"SHOW PARTITIONS {wh.name(SILVER, table)}").collect()
-    out = {}
-    for r in rows:
-        spec = r[0]
-        value = spec.split("=", 1)[1]
-        desc = wh.spark.sql(
-            f"DESCRIBE FORMATTED {wh.name(SILVER, table)} PARTITION ({fct.PARTITION_DAY} = "
-            + ("NULL" if value == "__HIVE_DEFAULT_PARTITION__" else f"DATE'{value}'") + ")"
-        ).collect()
-        out[value] = [d[1] for d in desc if d[0] == "Location"][0]
-    return out
+    """The folder that readers take each partition from."""
+    folders = {f.rsplit("/", 1)[0] for f in wh.read(SILVER, table).inputFiles()}
+    return {f.rsplit("=", 1)[1]: f for f in folders}
 
 
 @pytest.fixture()
