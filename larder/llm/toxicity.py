@@ -173,6 +173,14 @@ def choose_entries(weighed: dict[str, tuple[int, float]]) -> dict[str, float]:
     return weights
 
 
+def sample_labels(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About ``sample_rows`` of the rows, chosen by a hash of doc_id; all of them if there are no more."""
+    total = labelled.count()
+    if total <= sample_rows:
+        return labelled
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * sample_rows / total))
+
+
 def learn_lexicon(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
     """Learn from (doc_id, text, toxic) rows; those with a null are left out.
 
@@ -181,10 +189,7 @@ def learn_lexicon(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexico
     or without other examples it is empty and every score is 0.
     """
     rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).dropna().where("toxic IN (0, 1)")
-    total = rows.count()
-    if total > sample_rows:
-        rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * sample_rows / total))
-    rows = rows.select("text", "toxic").repartition(max(1, min(total, sample_rows) // 1000)).persist()
+    rows = sample_labels(rows, sample_rows).select("text", "toxic").repartition(max(1, sample_rows // 1000)).persist()
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         rows.unpersist()
@@ -260,7 +265,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled ones."""
     documents = read_documents(spark, tables_dir)
     labels = read_table(spark, tables_dir, "labels").where(remainder("doc_id", 5) != 0)
-    lexicon = learn_lexicon(labels.select("doc_id", "toxic").join(documents.select("doc_id", "text"), "doc_id"))
+    # The sample is small by its definition, so the texts stay where they are and the labels go to them.
+    sample = F.broadcast(sample_labels(labels.select("doc_id", "toxic").where("toxic IN (0, 1)")))
+    lexicon = learn_lexicon(documents.select("doc_id", "text").join(sample, "doc_id"), 2 * SAMPLE_ROWS)
     rows = documents.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "text")
     return score_toxicity(rows, lexicon).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
