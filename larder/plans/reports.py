@@ -62,6 +62,47 @@ def top_products_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Many shoppers share this card, so what it bought together says nothing about a customer.
+HOUSE_ACCOUNT = "9999999"
+#: Products of one customer that meet in one task; a larger basket is spread over several.
+BASKET_SLICE = 1_000
+
+
+def companions(purchases: DataFrame, most: int = 5) -> DataFrame:
+    """For every product, the products that most of its buyers also bought.
+
+    ``purchases`` has customer_id and product_name. Each pair is counted once
+    per customer, before the shuffle where possible, and then serves both of its
+    products. A basket of many products is cut into slices that meet the whole
+    basket separately, so no task has to pair all of it.
+    """
+    bought = purchases.select("customer_id", "product_name").distinct()
+    buyers = bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("buyers"))
+    slices = bought.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / BASKET_SLICE).cast("int").alias("slices"))
+    sliced = bought.join(slices, "customer_id")
+    left = sliced.select("customer_id", F.pmod(F.xxhash64("product_name"), "slices").cast("int").alias("slice"), "product_name")
+    right = sliced.select("customer_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("product_name").alias("companion"))
+    pairs = (
+        left.join(right, ["customer_id", "slice"]).where(F.col("product_name") < F.col("companion"))
+        .groupBy("product_name", "companion").agg(F.count(F.lit(1)).alias("customers_both"))
+    )
+    both_ways = F.array(F.struct("product_name", "companion"), F.struct(F.col("companion").alias("product_name"), F.col("product_name").alias("companion")))
+    pairs = pairs.select(F.explode(both_ways).alias("p"), "customers_both").select("p.*", "customers_both")
+    best = Window.partitionBy("product_name").orderBy(F.desc("customers_both"), "companion")
+    ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    everyone = bought.agg(F.count_distinct("customer_id")).scalar()
+    own = buyers.withColumnRenamed("buyers", "customers")
+    other = buyers.select(F.col("product_name").alias("companion"), "buyers")
+    lift = F.col("customers_both") * everyone.cast("double") / (F.col("customers") * F.col("buyers"))
+    return ranked.join(own, "product_name").join(other, "companion").select(
+        "product_name", F.col("rank").cast("int").alias("rank"), "companion", "customers_both", "customers", lift.alias("lift"))
+
+
+def customers_also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the five products that most of its buyers also bought."""
+    return companions(named_fact(spark, tables_dir).where(F.col("customer_id") != HOUSE_ACCOUNT))
+
+
 def store_aisle_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue and lines per store and aisle, per store, and in total."""
     r = named_fact(spark, tables_dir).rollup("store_name", "aisle").agg(
@@ -335,6 +376,21 @@ SELECT store_name, CAST(rank AS INTEGER) AS rank, product_name, aisle,
   FROM named_fact GROUP BY store_name, product_name, aisle) WHERE rank <= 10
 """
 
+CUSTOMERS_ALSO_BOUGHT_SQL = _CUR + f"""
+, bought AS (SELECT DISTINCT customer_id, product_name FROM named_fact WHERE customer_id <> '{HOUSE_ACCOUNT}'),
+buyers AS (SELECT product_name, count(*) AS n FROM bought GROUP BY 1),
+pairs AS (
+  SELECT a.product_name, b.product_name AS companion, count(*) AS customers_both
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_name <> b.product_name GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_name
+    ORDER BY customers_both DESC, companion COLLATE "binary") AS rank FROM pairs)
+SELECT r.product_name, CAST(r.rank AS INTEGER) AS rank, r.companion, r.customers_both, p.n AS customers,
+       r.customers_both * CAST((SELECT count(DISTINCT customer_id) FROM bought) AS DOUBLE) / (p.n * c.n) AS lift
+FROM ranked r JOIN buyers p ON p.product_name = r.product_name JOIN buyers c ON c.product_name = r.companion
+WHERE r.rank <= 5
+"""
+
 STORE_AISLE_ROLLUP_SQL = _CUR + """
 SELECT 'aisle' AS level, store_name, aisle, CAST(sum(final_amount) AS DECIMAL(38,2)) AS net_revenue,
        count(*) AS lines FROM named_fact GROUP BY store_name, aisle
