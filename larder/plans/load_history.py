@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from larder.plans import dimensions as dims
 from larder.plans import fact as fct
 from larder.plans import sql_parts as _q
-from larder.plans.refresh import GroceryWarehouse, load_days, open_refresh_warehouse, replay
 from larder.plans.models import run_warehouse
+from larder.plans.refresh import GroceryWarehouse, load_days, open_refresh_warehouse, replay
+from larder.plans.reports import MEASURES
 from larder.plans.staging import BUSINESS_COLUMNS, RAW_COLUMNS, stage
 from larder.sources.changes import SourceCopy
 from larder.sources.tables import RAW_REGION_TRANSACTIONS, read_table
 
 AS_OF_LOAD_DAY = dt.date(2025, 3, 27)
 MISSED_LOAD_DAY = dt.date(2025, 3, 27)
-# What a correction changes; a newer load day alone is none.
-MEASURES = ["quantity", "unit_price", "total_amount", "discount_amount", "final_amount", "loyalty_points"]
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +26,10 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_later_corrections(earlier: DataFrame, latest: DataFrame) -> DataFrame:
-    """Fact rows with ``corrected_later``: whether ``latest`` holds other measures under their key."""
+    """Fact rows with ``corrected_later``: whether ``latest`` holds other measures under their key.
+
+    A newer load day alone is no correction.
+    """
     now = latest.select(F.col("transaction_key").alias("_key"), F.struct(*MEASURES).alias("_now"))
     corrected = F.col("_key").isNotNull() & ~F.struct(*MEASURES).eqNullSafe(F.col("_now"))
     return earlier.join(now, F.col("transaction_key") == F.col("_key"), "left").select(

@@ -15,7 +15,9 @@ from larder.operators.ranking import equal_groups, global_positions
 from larder.plans import fact as fct
 from larder.plans import sql_parts as _q
 from larder.plans.models import run_warehouse, staged, write_fact
+from larder.plans.staging import stage
 from larder.session import new_run_folder
+from larder.sources.ingest import ingest_metadata
 from larder.storage import SILVER
 from larder.sources.tables import GROCERY_TRANSACTIONS, read_table
 
@@ -103,6 +105,40 @@ def customers_also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions(named_fact(spark, tables_dir).where(F.col("customer_id") != HOUSE_ACCOUNT))
 
 
+# Measures in which a fact row must equal a source line to be backed by it.
+MEASURES = ["quantity", "unit_price", "total_amount", "discount_amount", "final_amount", "loyalty_points"]
+
+
+def unbacked_rows(fact: DataFrame, source: DataFrame) -> DataFrame:
+    """Fact rows that no source line backs, with the first status that applies.
+
+    ``fact`` has one row per key; ``source`` holds staged lines. 'deleted': no
+    line has the key; 'rejected': lines have it, but none the fact would accept;
+    'changed': no accepted line has the same measures. Equal lines are reduced
+    to one before they meet the fact, so a key that repeats often stays small.
+    """
+    named = F.lit(True)
+    for column in fct.NAME_COLUMNS:
+        named = named & F.col(column).isNotNull()
+    accepted = named & F.coalesce(F.col("final_amount") >= 0, F.lit(False))
+    lines = fct.with_keys(source, keep_names=True).select(
+        F.col("transaction_key").alias("line_key"), accepted.alias("accepted"), F.struct(*MEASURES).alias("line")).distinct()
+    same = F.col("accepted") & F.col("line").eqNullSafe(F.struct(*MEASURES))
+    shown = ["transaction_key", "transaction_date", "final_amount", "ingestion_date"]
+    found = fact.join(lines, F.col("transaction_key") == F.col("line_key"), "left").groupBy(*shown).agg(
+        F.count("line_key").alias("lines"), F.max("accepted").alias("accepted"), F.max(same).alias("same"))
+    status = F.when(F.col("lines") == 0, "deleted").when(~F.col("accepted"), "rejected").when(~F.col("same"), "changed")
+    return found.withColumn("status", status).where("status IS NOT NULL").select(
+        "transaction_key", "status", "transaction_date", "final_amount", "ingestion_date")
+
+
+def fact_source_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows that no longer match the source, which merges neither delete nor take back."""
+    source = ingest_metadata(read_table(spark, tables_dir, GROCERY_TRANSACTIONS), GROCERY_TRANSACTIONS,
+                             f"{REPORT_DATE} 02:00:00", "ingestion_date")
+    return unbacked_rows(named_fact(spark, tables_dir).select(*fct.FACT_COLUMNS), stage(source))
+
+
 def store_aisle_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue and lines per store and aisle, per store, and in total."""
     r = named_fact(spark, tables_dir).rollup("store_name", "aisle").agg(
@@ -391,6 +427,27 @@ FROM ranked r JOIN buyers p ON p.product_name = r.product_name JOIN buyers c ON
 WHERE r.rank <= 5
 """
 
+_SOURCE_LINES = _q.staged_cte(
+    f"(SELECT *, TIMESTAMPTZ '{REPORT_DATE} 02:00:00+00' AS _ingested_at, DATE '{REPORT_DATE}' AS ingestion_date FROM grocery_transactions)"
+).replace("staged AS", "source_lines AS", 1)
+
+FACT_SOURCE_DRIFT_SQL = _CUR + f"""
+, {_SOURCE_LINES},
+keyed AS (
+  SELECT {_q.key_sql('customer_id', 'store_name', _q.instant_text_sql('transaction_date'), 'product_name', 'aisle')} AS k,
+         customer_id IS NOT NULL AND store_name IS NOT NULL AND product_name IS NOT NULL AND aisle IS NOT NULL
+           AND coalesce(final_amount >= 0, false) AS accepted,
+         ({", ".join(MEASURES)}) AS line FROM source_lines)
+SELECT * FROM (
+  SELECT transaction_key,
+         CASE WHEN transaction_key NOT IN (SELECT k FROM keyed) THEN 'deleted'
+              WHEN transaction_key NOT IN (SELECT k FROM keyed WHERE accepted) THEN 'rejected'
+              WHEN NOT EXISTS (SELECT 1 FROM keyed WHERE accepted AND k = transaction_key
+                AND line IS NOT DISTINCT FROM ({", ".join("f." + m for m in MEASURES)})) THEN 'changed' END AS status,
+         transaction_date, final_amount, ingestion_date
+  FROM current_fact f) WHERE status IS NOT NULL
+"""
+
 STORE_AISLE_ROLLUP_SQL = _CUR + """
 SELECT 'aisle' AS level, store_name, aisle, CAST(sum(final_amount) AS DECIMAL(38,2)) AS net_revenue,
        count(*) AS lines FROM named_fact GROUP BY store_name, aisle
