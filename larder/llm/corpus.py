@@ -48,6 +48,11 @@ def spare_name(columns: list[str], name: str) -> str:
     return name
 
 
+def row_mark(id_column: str, text_column: str) -> Column:
+    """A hash of a row's id and text. With the id, it tells apart rows that share an id."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.col(text_column))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only. Pure ASCII text takes the faster built-in."""
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
@@ -73,8 +78,8 @@ def by_bytes(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Ite
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in one array, and the offset of each text (null: empty)."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    """The bytes of all texts, or binary values, in one array, and the offset of each (null: empty)."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.corpus import by_bytes, mixed, read_documents, stored, text_bytes
+from larder.llm.corpus import by_bytes, mixed, read_documents, row_mark, stored, text_bytes
 from larder.llm.repeats import passes, repeat_filter
 
 LEAST = 100
@@ -120,9 +120,13 @@ def remove_earlier_bytes(
     the bytes left over. A byte goes if it lies in a string of ``least`` bytes
     that also starts earlier: in a document with a smaller id, or further to
     the front of the same one. Texts are judged as given; a null is an empty
-    text. Ids are unique integers.
+    text. Different texts that share an integer id follow each other in a fixed
+    order. Of equal rows one is judged like any other; the rest repeat it.
+    Documents without an id are left alone.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), row_mark(id_column, text_column).alias("mark")
+    )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     named = texts.where("doc_id IS NOT NULL").where(F.octet_length("text") >= least)
     span = least - ANCHOR
@@ -140,14 +144,14 @@ def remove_earlier_bytes(
             for batch in by_bytes(whole, "text", 4 << 20):
                 data, offsets = text_bytes(batch.column("text"))
                 values, owner, first, last = anchors(data, offsets, least)
-                ids, raw = batch.column("doc_id").to_numpy(), data.tobytes()
+                ids, raw = list(zip(batch.column("doc_id").to_pylist(), batch.column("mark").to_pylist())), data.tobytes()
                 seen: dict[tuple[int, bytes], tuple] = {}
                 out = []
                 hit = np.flatnonzero(passes(repeated.value, values))
                 part = (values[hit] % np.uint64(parts)).tolist()
                 begin = (first[hit] - offsets[owner[hit]]).tolist()
                 for number, value, document, at, start, end in zip(
-                    part, values[hit].view(np.int64).tolist(), ids[owner[hit]].tolist(), begin, first[hit].tolist(), (last[hit] + least).tolist()
+                    part, values[hit].view(np.int64).tolist(), map(ids.__getitem__, owner[hit].tolist()), begin, first[hit].tolist(), (last[hit] + least).tolist()
                 ):
                     entry = (number, value, document, at, raw[start:end])
                     key = (value, entry[4])
@@ -157,14 +161,24 @@ def remove_earlier_bytes(
                     else:  # of equal contexts only the earliest is compared further
                         early, late = (entry, other) if entry[2:4] < other[2:4] else (other, entry)
                         seen[key] = early
-                        out.append((late[2] % parts, None, late[2], late[3], late[4][:0], late[3] + len(late[4])))
+                        if early[2:4] == late[2:4]:  # an equal row
+                            continue
+                        out.append((late[2][0] % parts, None, late[2], late[3], late[4][:0], late[3] + len(late[4])))
                 out += [(*e, e[3] + len(e[4])) for e in seen.values()]
-                columns = list(zip(*out)) or [()] * 6
-                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "anchor", "doc_id", "start", "context", "end"])
+                part, anchor, documents, *others = list(zip(*out)) or [()] * 6
+                columns = (part, anchor, *(zip(*documents) if documents else ((), ())), *others)
+                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+                names = ["part", "anchor", "doc_id", "mark", "start", "context", "end"]
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names=names)
 
     def compare(group: pa.Table) -> pa.Table:
-        rows = list(zip(*[group.column(c).to_pylist() for c in ("anchor", "doc_id", "start", "end", "context")]))
+        # Documents are numbered in their order.
+        named = list(zip(group.column("doc_id").to_pylist(), group.column("mark").to_pylist()))
+        ordered = sorted(set(named))
+        number = {document: k for k, document in enumerate(ordered)}
+        rows = list(zip(
+            group.column("anchor").to_pylist(), map(number.__getitem__, named), *[group.column(c).to_pylist() for c in ("start", "end", "context")]
+        ))
         covered = [r[1:4] for r in rows if r[0] is None]
         rows = sorted((r for r in rows if r[0] is not None), key=lambda r: r[:3])
         waiting: list[tuple] = []
@@ -179,10 +193,9 @@ def remove_earlier_bytes(
         while at < len(rows):
             end, distinct = at, {}
             while end < len(rows) and rows[end][0] == rows[at][0]:
-                if rows[end][4] in distinct:
+                first = distinct.setdefault(rows[end][4], rows[end])
+                if first[1:3] != rows[end][1:3]:
                     covered.append(rows[end][1:4])
-                else:
-                    distinct[rows[end][4]] = rows[end]
                 end += 1
             if len(distinct) > 1:
                 if len(waiting) + len(distinct) > SORTED_CONTEXTS:
@@ -190,14 +203,15 @@ def remove_earlier_bytes(
                 waiting.extend(distinct.values())
             at = end
         settle()
-        ids, starts, ends = zip(*covered) if covered else ((), (), ())
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int64()), "end": pa.array(ends, pa.int64())})
+        numbers, starts, ends = zip(*covered) if covered else ((), (), ())
+        ids, marks = zip(*map(ordered.__getitem__, numbers)) if covered else ((), ())
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "mark": pa.array(marks, pa.int64()), "start": pa.array(starts, pa.int64()), "end": pa.array(ends, pa.int64())})
 
     found = (
-        named.mapInArrow(contexts, "part int, anchor long, doc_id long, start long, context binary, end long")
-        .groupBy("part").applyInArrow(compare, "doc_id long, start long, end long")
+        named.mapInArrow(contexts, "part int, anchor long, doc_id long, mark long, start long, context binary, end long")
+        .groupBy("part").applyInArrow(compare, "doc_id long, mark long, start long, end long")
         .where(F.col("end") - F.col("start") >= least)
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
+        .groupBy("doc_id", "mark").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
     )
     covered = stored(found, "repeated-bytes")
 
@@ -222,7 +236,11 @@ def remove_earlier_bytes(
                     names=["doc_id", "n_bytes", "spans", "kept"],
                 )
 
-    return texts.join(covered, "doc_id", "left").select("doc_id", "text", "covered").mapInArrow(
+    rows = texts.groupBy("doc_id", "mark").agg(F.first("text").alias("text"), F.count("*").alias("copies")).join(covered, ["doc_id", "mark"], "left")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("end")))
+    repeats_another = (F.col("copy") > 1) & F.col("doc_id").isNotNull() & (F.octet_length("text") >= least)
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return copies.select("doc_id", "text", F.when(repeats_another, whole).otherwise(F.col("covered")).alias("covered")).mapInArrow(
         remove, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
 

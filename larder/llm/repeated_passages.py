@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.corpus import by_bytes, read_documents, rolling, stored, words_of
+from larder.llm.corpus import by_bytes, read_documents, rolling, row_mark, stored, words_of
 from larder.llm.repeats import passes, repeat_filter, repeated_places
 
 WINDOW = 50
@@ -47,13 +47,15 @@ def remove_repeated_passages(
     Every word covered by a run of ``window`` words that also starts at any
     other place goes, judged on the texts as given. Words are separated by the
     ASCII white space and compared unchanged; the kept ones are joined by one
-    space. A null text has no words. Ids are integers; rows that repeat an id
-    count as other places for each other.
+    space. A null text has no words. Ids are integers or null; rows that share
+    an id, and equal rows, count as other places for each other.
     """
     width = (window + 1) // 2
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), row_mark(id_column, text_column).alias("mark")
+    ).withColumn("number", F.coalesce("doc_id", F.lit(0)))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    named = texts.where("text IS NOT NULL").select(F.col("number").alias("doc_id"), "mark", "text")
 
     def blocks(batch: pa.RecordBatch):
         values, _, place = _runs(words_of(batch.column("text")), width)
@@ -73,8 +75,8 @@ def remove_repeated_passages(
         return values[likely], owner[likely], place[likely]
 
     repeats = stored(
-        repeated_places(named, windows, size // 12).groupBy("doc_id")
-        .agg(F.array_sort(F.flatten(F.collect_list("place"))).alias("starts")),
+        repeated_places(named, windows, size // 12).groupBy(F.col("doc_id").alias("number"), "mark")
+        .agg(F.flatten(F.collect_set("place")).alias("starts")),
         "repeated-windows",
     )
 
@@ -100,7 +102,7 @@ def remove_repeated_passages(
                     names=["doc_id", "n_words", "n_removed", "kept_text"],
                 )
 
-    return texts.join(repeats, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    return texts.join(repeats, ["number", "mark"], "left").select("doc_id", "text", "starts").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_text string"
     )
 

@@ -104,10 +104,12 @@ def passes(packed: np.ndarray, values: np.ndarray) -> np.ndarray:
 def repeated_places(
     texts: DataFrame, values_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]], expected: int
 ) -> DataFrame:
-    """(doc_id, place): rows of arrays with the places whose value occurs at least twice.
+    """(doc_id, mark, place): for each text an array of the places whose value occurs at least twice.
 
-    ``values_of`` gives the values of a batch with doc_id and text, the row of
-    each, ascending, and its place in the text. A document can have several rows.
+    ``texts`` has doc_id, mark and text. ``values_of`` gives the values of a
+    batch of them, the row of each, ascending, and its place in the text.
+    The answers go back by slice of the input, so a text has one row however
+    many tasks compared its values; only equal rows can have several.
     """
     parts = max(1, -(-expected // (GROUP_VALUES // 2)))
 
@@ -115,7 +117,8 @@ def repeated_places(
         for whole in batches:
             for batch in by_bytes(whole, "text"):
                 values, owner, place = values_of(batch)
-                ids = batch.column("doc_id").to_numpy()
+                ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
+                slice_key = int(np.sum(marks, dtype=np.int64))
                 order = np.argsort(values, kind="stable")
                 cuts = _runs(values[order])
                 first = np.zeros(len(values), bool)
@@ -130,19 +133,21 @@ def repeated_places(
                 groups = [(int(part[a]), False, chosen[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
                 known = np.flatnonzero(several)
                 if len(known):
-                    groups.append((int(ids[owner[known[0]]] % parts), True, known))
+                    groups.append((slice_key % parts, True, known))
                 for number, settled, group in groups:
                     runs = _runs(owner[group])
                     codes = values[group[:0]] if settled else values[group]
                     # A value that repeats here must count as two for the other tasks.
+                    rows = owner[group[runs[:-1]]]
                     double = np.zeros(0, bool) if settled else several[group]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([number], pa.int32()), _list(ids[owner[group[runs[:-1]]]].astype(np.int64)),
+                            pa.array([number], pa.int32()), pa.array([slice_key], pa.int64()),
+                            _list(ids[rows].astype(np.int64)), _list(marks[rows]),
                             _list(np.diff(runs).astype(np.int32)), _list(place[group].astype(np.int32)),
                             _list(codes.view(np.int64)), _list(codes[double].view(np.int64)),
                         ],
-                        names=["part", "documents", "counts", "places", "codes", "again"],
+                        names=["part", "slice", "documents", "marks", "counts", "places", "codes", "again"],
                     )
 
     def compare(group: pa.Table) -> pa.Table:
@@ -151,23 +156,37 @@ def repeated_places(
         everything = np.sort(np.concatenate([*codes, *column("again")]))
         cuts = _runs(everything)
         found = everything[cuts[:-1]][np.diff(cuts) > 1]
-        owners, places = [], []
-        for code, ids, counts, place in zip(codes, column("documents"), column("counts"), column("places")):
-            owner = np.repeat(ids, counts)
+        answers = []
+        for code, key, ids, marks, counts, place in zip(
+            codes, group.column("slice").to_pylist(), column("documents"), column("marks"), column("counts"), column("places")
+        ):
+            row = np.repeat(np.arange(len(ids)), counts)
             if len(code):
                 at = np.minimum(np.searchsorted(found, code), max(len(found) - 1, 0))
                 hit = found[at] == code if len(found) else np.zeros(len(code), bool)
-                owner, place = owner[hit], place[hit]
-            owners.append(owner)
-            places.append(place)
-        owner, place = np.concatenate(owners), np.concatenate(places)
+                row, place = row[hit], place[hit]
+            if len(row):
+                counts = np.bincount(row, minlength=len(ids))
+                used = counts > 0
+                answers.append((key, ids[used], marks[used], counts[used].astype(np.int32), place))
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*answers) if answers else [()] * 5, kinds)], names=names)
+
+    def gather(group: pa.Table) -> pa.Table:
+        ids, marks, counts, place = (np.concatenate([np.asarray(x.values) for x in group.column(n)]) for n in names[1:])
+        _, text = np.unique(np.rec.fromarrays([ids, marks]), return_inverse=True)
+        first = np.zeros(text.max() + 1, np.int64)
+        first[text] = np.arange(len(text))
+        owner = np.repeat(text, counts)
         order = np.lexsort((place, owner))
-        owner, place = owner[order], place[order]
-        cuts = _runs(owner)
-        lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(place.astype(np.int32)))
-        return pa.table({"doc_id": pa.array(owner[cuts[:-1]].astype(np.int64)), "place": lists})
-
-    messages = texts.select("doc_id", "text").mapInArrow(
-        send, "part int, documents array<long>, counts array<int>, places array<int>, codes array<long>, again array<long>"
+        cuts = _runs(owner[order])
+        lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(place[order].astype(np.int32)))
+        return pa.table({"doc_id": pa.array(ids[first]), "mark": pa.array(marks[first]), "place": lists})
+
+    names = ["slice", "documents", "marks", "counts", "places"]
+    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
+    answer = "slice long, documents array<long>, marks array<long>, counts array<int>, places array<int>"
+    messages = texts.select("doc_id", "mark", "text").mapInArrow(send, f"part int, {answer}, codes array<long>, again array<long>")
+    return (
+        messages.groupBy("part").applyInArrow(compare, answer)
+        .groupBy("slice").applyInArrow(gather, "doc_id long, mark long, place array<int>")
     )
-    return messages.groupBy("part").applyInArrow(compare, "doc_id long, place array<int>")

@@ -96,6 +96,24 @@ def test_repeated_bytes(documents, rows):
     assert got == expected
 
 
+def test_rows_that_share_an_id(spark, rows):
+    # Made-up rows: one twice, one id with two texts that repeat a third, two rows without an id.
+    a, b, c = (rows[k][1] for k in (6, 11, 25))
+    texts = [(1, a), (1, a), (2, b), (2, b + " " + c), (3, c), (None, c), (None, "a few words"), (4, None)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in repeated_bytes.remove_earlier_bytes(documents).collect())
+    assert len(kept) == len(texts)
+    assert [t for i, t in kept if i == 1] == ["", a]
+    first, second = (t for i, t in kept if i == 2)
+    assert (first, second) in (("", b + " " + c), (" " + c, b), (b, " " + c), (b + " " + c, ""))
+    assert [t for i, t in kept if i in (3, 4)] == ["", ""]
+    assert [t for i, t in kept if i == 0] == sorted([c, "a few words"])
+    passages = repeated_passages.remove_repeated_passages(documents, window=35).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in passages) == sorted(
+        (i or 0, len((t or "").split()), 0 if t in (None, "a few words") else len(t.split())) for i, t in texts
+    )
+
+
 def test_filter_holds_its_first_and_last_place(spark):
     places = [0, 1, 32767, 32768, 2**26 - 1]
     packed = repeats.collect_filter(spark.createDataFrame([(p,) for p in places], "bit long"))
