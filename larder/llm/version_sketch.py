@@ -113,35 +113,64 @@ def peel(cells: Column, bits: int, most: int) -> Column:
     return F.when(F.forall(cells, _pure), single).otherwise(peeled)
 
 
-def count_differences(pairs: DataFrame, key: list[str]) -> DataFrame:
-    """For rows of (*key, left, right), arrays of digests: (*key, differences).
+def likeness(left: Column, right: Column, differences: Column) -> Column:
+    """Share of the pieces of two texts that both have; 1 if neither has any."""
+    sizes = F.size(left) + F.size(right)
+    return F.when(sizes == 0, F.lit(1.0)).otherwise((sizes - differences) / (sizes + differences))
 
-    The digests that only one side has are recovered from a large table; the
-    count is null where a block does not resolve, about once in a million pairs.
-    """
 
-    def signed(side: str, sign: int) -> Column:
-        return F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("sign")))
+def compare_digests(rows: DataFrame, key: list[str], versions: dict[str, str]) -> DataFrame:
+    """Add the likeness of each version's fingerprint to the text's.
+
+    ``rows`` has one row for each ``key``, ``digests`` and ``<version>_digests``
+    for each of the ``versions``, which map a version to the name of its
+    likeness. ``cells`` and ``<version>_cells`` are added as well. Where a
+    fingerprint does not resolve, the pieces of that pair alone go into the
+    larger table.
 
-    blocks = F.floor((F.size("left") + F.size("right")) / BLOCK_DIGESTS) + 1
+    A row's columns travel beside its pieces as one more entry, so that nothing
+    is joined back. Rows partitioned by ``key`` stay where they are.
+    """
+    rows = rows.withColumn("cells", fingerprint_cells(F.col("digests")))
+    for version in versions:
+        rows = rows.withColumn(f"{version}_cells", fingerprint_cells(F.col(f"{version}_digests")))
+    for version in versions:
+        left = peel(subtract(F.col("cells"), F.col(f"{version}_cells")), FINGERPRINT_BITS, 3 << FINGERPRINT_BITS)
+        rows = rows.withColumn(f"{version}_few", F.when(left.isNotNull(), F.size(left)))
+    kept = [c for c in rows.columns if c not in key]
+
+    def signed(side: str, sign: int, version: int, blocks: Column) -> Column:
+        return F.transform(side, lambda d: F.struct(F.lit(version).alias("version"), blocks.alias("blocks"), d.alias("digest"), F.lit(sign).alias("sign")))
+
+    entries = [F.array(F.struct(F.lit(-1).alias("version"), F.lit(1).cast("long").alias("blocks"), F.lit(0).cast("long").alias("digest"), F.lit(0).alias("sign")))]
+    for k, version in enumerate(versions):
+        blocks = F.floor((F.size("digests") + F.size(f"{version}_digests")) / BLOCK_DIGESTS) + 1
+        both = F.concat(signed("digests", 1, k, blocks), signed(f"{version}_digests", -1, k, blocks))
+        entries.append(F.when(F.col(f"{version}_few").isNull(), both).otherwise(F.slice(both, 1, 0)))
+    pieces = rows.select(*key, F.struct(*kept).alias("row"), F.explode(F.concat(*entries)).alias("piece"))
     cells = (
-        pairs.select(*key, blocks.alias("blocks"), F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("piece"))
-        .select(*key, "blocks", "piece.digest", "piece.sign", F.xxhash64("piece.digest").alias("check"))
-        .select(*key, F.pmod(F.shiftright("check", 3 * BLOCK_BITS), "blocks").alias("block"), "digest", "sign", "check", F.explode(_places(F.col("check"), BLOCK_BITS)).alias("place"))
-        .groupBy(*key, "block", "place")
+        pieces.select(*key, F.when(F.col("piece.version") < 0, F.col("row")).alias("row"), "piece.*", F.xxhash64("piece.digest").alias("check"))
+        .select(*key, "row", "version", F.pmod(F.shiftright("check", 3 * BLOCK_BITS), "blocks").alias("block"), "digest", "sign", "check", F.explode(_places(F.col("check"), BLOCK_BITS)).alias("place"))
+        .groupBy(*key, "row", "version", "block", "place")
         .agg(F.sum("sign").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
     )
-    found = cells.groupBy(*key, "block").agg(
-        F.collect_list(F.when(_used(F.struct("n", "digest", "check")), _cell(F.col("place"), F.col("n"), F.col("digest"), F.col("check")))).alias("cells")
+    used = F.when(_used(F.struct("n", "digest", "check")), _cell(F.col("place"), F.col("n"), F.col("digest"), F.col("check")))
+    found = cells.groupBy(*key, "row", "version", "block").agg(F.collect_list(used).alias("cells")).select(
+        *key, "row", "version", F.when(F.col("version") >= 0, F.coalesce(F.size(peel(F.col("cells"), BLOCK_BITS, MOST_PEELED)), F.lit(-1))).alias("found")
     )
-    each = found.select(*key, F.coalesce(F.size(peel(F.col("cells"), BLOCK_BITS, MOST_PEELED)), F.lit(-1)).alias("found"))
-    return each.groupBy(*key).agg(F.when(F.min("found") >= 0, F.sum("found")).alias("differences"))
-
-
-def likeness(left: Column, right: Column, differences: Column) -> Column:
-    """Share of the pieces of two texts that both have; 1 if neither has any."""
-    sizes = F.size(left) + F.size(right)
-    return F.when(sizes == 0, F.lit(1.0)).otherwise((sizes - differences) / (sizes + differences))
+    summed = found.groupBy(*key).agg(
+        F.first("row", ignorenulls=True).alias("row"),
+        *[F.sum(F.when(F.col("version") == k, F.col("found"))).alias(f"{v}_many") for k, v in enumerate(versions)],
+        *[F.min(F.when(F.col("version") == k, F.col("found"))).alias(f"{v}_least") for k, v in enumerate(versions)],
+    )
+    out = summed.select(*key, "row.*", *[f"{v}_{end}" for v in versions for end in ("many", "least")])
+    for version, name in versions.items():
+        right = F.col(f"{version}_digests")
+        # About once in a million pairs a block of the larger table does not resolve either.
+        direct = F.size(F.array_except("digests", right)) + F.size(F.array_except(right, F.col("digests")))
+        many = F.when(F.col(f"{version}_least") >= 0, F.col(f"{version}_many"))
+        out = out.withColumn(name, likeness(F.col("digests"), right, F.coalesce(f"{version}_few", many, direct)))
+    return out.drop(*[f"{v}_{end}" for v in versions for end in ("few", "many", "least")])
 
 
 def compare_versions(texts: DataFrame, versions: dict[str, str]) -> DataFrame:
@@ -149,55 +178,60 @@ def compare_versions(texts: DataFrame, versions: dict[str, str]) -> DataFrame:
 
     ``texts`` has doc_id (unique), text and a text column for each of the
     ``versions``, which map that column to the name of its likeness. The rows
-    come back with ``digests`` and ``cells`` for the text, ``<column>_cells``
-    for each version, and the likenesses, 0 to 1. Nulls count as empty.
+    come back with ``digests`` and ``cells`` for the text, ``<column>_digests``
+    and ``<column>_cells`` for each version, and the likenesses, 0 to 1, but
+    without the texts. Nulls count as empty.
     """
-    rows = texts.withColumn("digests", piece_digests(F.coalesce("text", F.lit("")))).withColumn("cells", fingerprint_cells(F.col("digests")))
-    for column in versions:
-        rows = rows.withColumn(f"{column}_digests", piece_digests(F.coalesce(column, F.lit(""))))
-        rows = rows.withColumn(f"{column}_cells", fingerprint_cells(F.col(f"{column}_digests")))
-    sides = F.explode(F.array(*[F.struct(F.lit(k).alias("version"), F.col(f"{c}_digests").alias("right")) for k, c in enumerate(versions)]))
-    pairs = rows.select("doc_id", F.col("digests").alias("left"), sides.alias("side")).select("doc_id", "left", "side.*")
-    counted = count_differences(pairs, ["doc_id", "version"]).groupBy("doc_id").agg(
-        *[F.max(F.when(F.col("version") == k, F.col("differences"))).alias(f"{c}_differences") for k, c in enumerate(versions)]
-    )
-    rows = rows.join(counted, "doc_id", "left")
-    for column, name in versions.items():
-        right = F.col(f"{column}_digests")
-        small = F.size(peel(subtract(F.col("cells"), F.col(f"{column}_cells")), FINGERPRINT_BITS, 3 << FINGERPRINT_BITS))
-        direct = F.size(F.array_except("digests", right)) + F.size(F.array_except(right, F.col("digests")))
-        differences = F.coalesce(F.when(small >= 0, small), F.col(f"{column}_differences"), direct)
-        rows = rows.withColumn(name, likeness(F.col("digests"), right, differences))
-    return rows
+    digests = [piece_digests(F.coalesce(c, F.lit(""))).alias(name) for c, name in [("text", "digests"), *[(c, f"{c}_digests") for c in versions]]]
+    return compare_digests(texts.select("doc_id", *digests), ["doc_id"], versions)
 
 
 def with_next_text(documents: DataFrame, partitions: int) -> DataFrame:
-    """Add ``next_text``: the text of the next document by descending id, after the last that of the first."""
+    """Every different row (doc_id, text) with what it needs of the next one.
+
+    Rows are ordered by descending id, then by a hash of the text; those
+    without an id come last, and after the last row comes the first. Returns
+    doc_id, mark (the hash), copies (how many equal rows there are), text,
+    digests, next_start (the next text's first characters, a third as many as
+    this text has) and next_digests. A null text counts as empty. Each text
+    is digested once, and of the next text only the start moves.
+    """
     spark = documents.sparkSession
-    ids = global_positions(documents.select("doc_id"), [F.desc("doc_id")], new_run_folder(spark, "document-order"))
-    total = ids.count()
-    following = ids.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("_pos") - 1, F.lit(max(total, 1))).alias("_pos"))
-    order = ids.join(following, "_pos").select("doc_id", "next_id")
-    texts = documents.select("doc_id", "text").repartition(partitions, "doc_id")
-    following = texts.join(order.select(F.col("doc_id").alias("owner"), F.col("next_id").alias("doc_id")), "doc_id")
-    return texts.join(
-        following.select(F.col("owner").alias("doc_id"), F.col("text").alias("next_text")).repartition(partitions, "doc_id"), "doc_id"
+    marked = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", F.xxhash64("doc_id", "text"))
+    ids = marked.groupBy("doc_id", "mark").agg(F.first(F.floor(F.length("text") / 3)).alias("cut"))
+    ids = global_positions(ids, [F.desc_nulls_last("doc_id"), F.col("mark")], new_run_folder(spark, "document-order"))
+    total = max(ids.count(), 1)
+    order = ids.select(F.col("mark").alias("owner"), "cut", F.pmod(F.col("_pos") + 1, F.lit(total)).alias("_pos")).join(ids.select("mark", "_pos"), "_pos").drop("_pos")
+    texts = (
+        marked.withColumn("digests", piece_digests(F.col("text"))).repartition(partitions, "mark")
+        .groupBy("mark").agg(F.first(F.struct("doc_id", "text", "digests")).alias("row"), F.count("*").alias("copies"))
     )
+    following = texts.join(order, "mark").select(
+        F.col("owner").alias("mark"), F.substring(F.col("row.text"), F.lit(1), F.col("cut").cast("int")).alias("next_start"), F.col("row.digests").alias("next_digests")
+    )
+    return texts.join(following.repartition(partitions, "mark"), "mark").select("row.*", "mark", "copies", "next_start", "next_digests")
 
 
 def document_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and a version of it whose last third comes from the next one."""
-    documents = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return edited_versions(read_documents(spark, tables_dir))
+
+
+def edited_versions(documents: DataFrame) -> DataFrame:
+    """One row per input row: its fingerprint, that of its edited text, and their likeness.
+
+    The edited text has its last third replaced by the start of the next row's
+    text. Equal rows get equal results. An empty table gives no rows.
+    """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = max(8, size // TASK_BYTES)
-    cut = F.floor(F.length("text") / 3)
-    rows = with_next_text(documents, partitions).withColumn(
-        "edited", F.concat(F.substring(F.col("text"), F.lit(1), (F.length("text") - cut).cast("int")), F.substring(F.col("next_text"), F.lit(1), cut.cast("int")))
+    left = (F.length("text") - F.floor(F.length("text") / 3)).cast("int")
+    rows = with_next_text(documents, max(8, size // TASK_BYTES)).withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), left), "next_start"))
+    rows = rows.select(
+        "mark", "doc_id", "copies", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "digests", piece_digests(F.col("edited")).alias("edited_digests"), "next_digests",
     )
-    return compare_versions(rows, {"edited": "near_edited", "next_text": "near_next"}).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprint_text(F.col("cells")).alias("fingerprint"),
-        fingerprint_text(F.col("edited_cells")).alias("edited_fingerprint"),
-        "near_edited", "near_next",
+    compared = compare_digests(rows, ["mark"], {"edited": "near_edited", "next": "near_next"}).select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("cells")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_cells")).alias("edited_fingerprint"), "near_edited", "near_next", "copies",
     )
+    return compared.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copy", "copies")

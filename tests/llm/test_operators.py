@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -143,13 +144,36 @@ def test_source_mix(documents):
     assert source_mix.mixed_documents(documents).count() == sum(r.epochs for r in mixed)
 
 
-def test_version_sketch(documents, rows):
-    texts = version_sketch.with_next_text(documents, 4)
-    got = {r.doc_id: r for r in version_sketch.compare_versions(texts, {"next_text": "near"}).select("doc_id", "digests", "next_text_digests", "near").collect()}
-    assert len(got) == len(rows)
-    for r in got.values():
-        a, b = set(r.digests), set(r.next_text_digests)
-        assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+def _pieces(text):
+    found = set()
+    for piece in re.split(version_sketch.PIECE_END, text, flags=re.ASCII):
+        raw = piece.encode()
+        found.update(re.findall(version_sketch.LONG_PIECE, raw.decode("latin-1")) if len(raw) > version_sketch.SHORT_PIECE else [piece])
+    return found - {""}
+
+
+def test_version_sketch(spark, rows):
+    # Made-up rows: besides the odd texts, one id with two texts, one row three times and two rows without an id.
+    texts = [(i, t) for i, t, *_ in rows] + [(6, "Another text. Of id 6."), (9, rows[9][1]), (9, rows[9][1]), (None, "No id, here."), (None, None)]
+    documents = spark.createDataFrame([(i, t, "clash") for i, t in texts], "doc_id long, text string, mark string")
+    got = version_sketch.edited_versions(documents).collect()
+    assert Counter((r.doc_id, r.n_chars) for r in got) == Counter((i, len(t or "")) for i, t in texts)
+
+    def likeness(one, other):
+        one, other = _pieces(one), _pieces(other)
+        return len(one & other) / len(one | other) if one | other else 1.0
+
+    # Rows that share an id follow each other in an order of their own, so only the others are compared.
+    by_id = {i: t or "" for i, t in texts}
+    for r in got:
+        if r.doc_id in (None, 0, 6, 7, 9, 10):
+            continue
+        text, following = by_id[r.doc_id], by_id[r.doc_id - 1]
+        edited = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
+        assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert r.near_edited == pytest.approx(likeness(text, edited)) and r.near_next == pytest.approx(likeness(text, following))
+    assert len({tuple(r) for r in got if r.doc_id == 9}) == 1
+    assert version_sketch.edited_versions(documents.where("false")).count() == 0
 
 
 def test_version_sketch_finds_what_long_unbroken_texts_share(spark):
