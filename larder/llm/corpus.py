@@ -65,14 +65,15 @@ def remainder(id_column: str, modulus: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % modulus
 
 
-def by_bytes(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds about ``most`` bytes of ``column`` (one row at least)."""
+def by_bytes(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece holds about ``most`` bytes of ``column`` (one row at least) and at most ``rows`` rows."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        end = min(end, start + rows) if rows else end
         yield batch.slice(start, end - start)
         start = end
 

@@ -26,6 +26,8 @@ LENGTH = 3
 UNDETERMINED = "und"
 #: Different n-grams bound at once, which bounds a task's memory.
 _BLOCK = 4096
+#: Texts judged at once; each has a count for every n-gram of a block.
+_TEXTS = 2048
 _GAP = 0  # stands for any run of other characters than letters
 
 
@@ -150,7 +152,7 @@ def identify(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in by_bytes(whole, judged, 2 << 20):
+            for batch in by_bytes(whole, judged, 2 << 20, _TEXTS):
                 n = batch.num_rows
                 letters, owner = letters_of(batch.column(judged))
                 found = profiles(owner, letters, np.arange(n), n, dimensions, length, seed)
