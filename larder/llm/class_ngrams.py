@@ -301,13 +301,15 @@ def score_texts(
 
     texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     kind = documents.schema[id_column].dataType.simpleString()
-    scored = stored(texts.mapInArrow(score, f"doc_id {kind}, n_tokens long, met long, weight double, path double, rare array<long>"), "text-scores")
+    scores = texts.mapInArrow(score, f"doc_id {kind}, n_tokens long, met long, weight double, path double, rare array<long>")
+    # Ids may repeat or be missing, so each row gets a number, which the stored table fixes.
+    scored = stored(scores.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (
-        scored.select("doc_id", F.explode("rare").alias("word")).join(lexicon.select("word", "n"), "word", "left")
-        .groupBy("doc_id").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("rest"))
+        scored.select("row", F.explode("rare").alias("word")).join(lexicon.select("word", "n"), "word", "left")
+        .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("rest"))
     )
     weight = F.col("weight") + F.coalesce("rest", F.lit(0.0))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("met") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (weight - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))).alias("base_score"),

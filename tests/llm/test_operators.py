@@ -194,6 +194,30 @@ def test_class_ngrams_beat_single_words(documents):
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_class_ngrams_count_every_row_alone(spark, rows, monkeypatch):
+    # Made-up rows: besides the odd texts, one id with three texts and two rows without an id.
+    monkeypatch.setattr(class_ngrams, "COMMON_WORDS", 5)
+    texts = [(i, t) for i, t, *_ in rows] + [(6, "unseen words here"), (6, rows[11][1]), (None, rows[12][1]), (None, "other unseen")]
+    learnt = [t for i, t, *_ in rows if i % 3]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    training = spark.createDataFrame([(i, t) for i, t, *_ in rows if i % 3], "doc_id long, text string")
+
+    def tokens(text):
+        return [*(text or "").encode().lower().split(), None]  # None ends a text
+
+    counts = Counter(t for text in learnt for t in tokens(text))
+    total, distinct = sum(counts.values()), len(counts)
+
+    def expected(text):
+        own = tokens(text)
+        base = sum(np.log10((counts[t] + 0.5) / (total + 0.5 * (distinct + 1))) for t in own)
+        return len(own), sum(counts[t] > 0 for t in own), total, round(float(base), 4)
+
+    got = class_ngrams.score_texts(documents, training, classes=8).collect()
+    found = Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in got)
+    assert found == Counter((i, *expected(t)) for i, t in texts)
+
+
 def test_class_ngrams_learn_the_class_of_every_common_word(spark):
     # Made-up words with one ending: each text is one of 1,000 first words and one of 1,000 second words.
     text = "format_string('a%04dxyz b%04dxyz', id % 1000, (7 * id + id div 1000) % 1000)"
