@@ -1,6 +1,7 @@
 """Kept versions, late and half-written loads, documents and source copies, on made-up rows."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +15,7 @@ from larder.plans.seeding import append_by_day, seed_from_document
 from larder.plans.staging import stage_tolerant
 from larder.sources.changes import SourceCopy
 from larder.sources.ingest import SchemaMismatch
+from larder.sources.json_records import document_records
 from larder.storage import BRONZE, SILVER
 from larder.storage.warehouse import MissingFiles, Warehouse
 from tests.test_pipeline import load
@@ -87,6 +89,31 @@ def test_documents_replace_the_source_only_as_a_whole(spark, tmp_path):
     assert wh.read(BRONZE, "grocery_transactions").count() == 2
 
 
+def test_documents_are_read_in_parts(spark, tmp_path):
+    # Made-up records: braces and quotation marks in strings, nested objects, elements across the parts of the file.
+    odd = ['x } " , {', "\\\\", '{"', "}", "", "[ ]"]
+    records = [{"transaction_id": f"{k:04d}", "store_name": odd[k % 6] * (k % 5), "more": {"a": [{"b": odd[k % 4]}]}} for k in range(300)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for name, indent in (("line", None), ("indented", 2)):
+            (tmp_path / name).write_text(json.dumps(records, indent=indent), encoding="utf-8")
+            texts = document_records(spark, str(tmp_path / name), str(tmp_path / f"{name}-pieces"))
+            assert sorted((json.loads(r[0]) for r in texts.collect()), key=lambda r: r["transaction_id"]) == records
+            assert spark.read.parquet(str(tmp_path / f"{name}-pieces")).select("block").distinct().count() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("text", [
+    '[{"a": 1}]}', '[{"a": 1}, {"b": 2}', '[{"a": 1} {"b": 2}]', '[{"a": 1}},{{"b": 2}]', '[{"a": {"b": 1}]', '[{"a": 1},]', '[{"a": 1}[]', '[,{"a": 1}]',
+])
+def test_broken_documents_are_refused(spark, tmp_path, text):
+    (tmp_path / "broken").write_text(text, encoding="utf-8")
+    with pytest.raises(PySparkException):
+        document_records(spark, str(tmp_path / "broken"), str(tmp_path / "pieces")).collect()
+
+
 def test_partitions_by_event_day(spark):
     wh = run_warehouse(spark, "days")
     rows = spark.sql("SELECT 1 AS id, TIMESTAMP'2025-01-01 23:59:59' AS at, 'x' AS word UNION ALL SELECT 2, NULL, NULL")
