@@ -11,36 +11,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_first(*cols: str | Column) -> list[Column]:
-    """Rank terms for 'each descending, NULL last': NULL ranks lowest."""
-    terms: list[Column] = []
-    for c in cols:
-        col = F.col(c) if isinstance(c, str) else c
-        terms.extend([col.isNotNull(), col])
-    return terms
+def greatest_first(*cols: str) -> list[str]:
+    """Rank terms for 'each descending, NULL last': structs compare field by field, NULL lowest."""
+    return list(cols)
 
 
 def pick_greatest(
     df: DataFrame,
     keys: Sequence[str],
-    rank: Sequence[Column],
+    rank: Sequence[str],
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per distinct ``keys`` (NULL is a key): the greatest by ``rank``.
 
-    ``rank`` is a list of orderable columns compared left to right, greatest
-    wins; build it with ``greatest_first``. Rows equal on the whole rank are
+    ``rank`` names orderable columns compared left to right, greatest wins;
+    build it with ``greatest_first``. Every column is shuffled once, whether it
+    ranks, is kept, or both. Rows equal on the whole rank are
     resolved by the kept values themselves, so the choice is deterministic.
     Returns ``keys`` followed by ``keep`` (default: every other column).
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
-    packed = F.struct(
-        F.struct(*[r.alias(f"r{i}") for i, r in enumerate(rank)]).alias("rank"),
-        F.struct(*[F.col(c) for c in keep]).alias("row"),
-    )
+    packed = F.struct(*rank, *[c for c in keep if c not in rank])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.row.{c}").alias(c) for c in keep])
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])

@@ -59,14 +59,22 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     )
 
 
-def upsert_unique(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def upsert_unique(target: DataFrame, batch: DataFrame, key: str, scratch: str | None = None) -> DataFrame:
     """Upsert where both sides already hold one row per key.
 
     Every batch row replaces the target row with its key; other target rows
     stay. With unique keys that is the batch plus the target rows whose key
-    the batch lacks: one anti join, each side shuffled once on the key.
+    the batch lacks: one anti join, each side shuffled once on the key. With
+    the new folder ``scratch`` only the keys are shuffled, and those that stay
+    are stored there; where they are few, the target's rows stay in place.
     """
     cols = target.columns
     keys = batch.select(F.col(key).alias("_k"))
-    kept = target.join(keys, target[key] == keys["_k"], "left_anti")
+    if scratch is None:
+        kept = target.join(keys, target[key] == keys["_k"], "left_anti")
+    else:
+        own = target.select(key)
+        own.join(keys, own[key] == keys["_k"], "left_anti").select(F.col(key).alias("_k")).write.parquet(scratch)
+        staying = target.sparkSession.read.parquet(scratch)
+        kept = target.join(staying, target[key] == staying["_k"], "left_semi")
     return kept.select(*cols).unionByName(batch.select(*cols))

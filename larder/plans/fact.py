@@ -14,7 +14,10 @@ FACT_COLUMNS = [
     "quantity", "unit_price", "total_amount", "discount_amount", "final_amount",
     "loyalty_points", "ingestion_date",
 ]
+KEY_COLUMNS = FACT_COLUMNS[:4]
 PARTITION_DAY = "transaction_day"
+# What the fact takes from a staged line.
+LINE_COLUMNS = ["customer_id", "store_name", "product_name", "aisle", *FACT_COLUMNS[4:]]
 # Title-cased names and the customer id that ``with_keys`` can carry along.
 NAME_COLUMNS = ["store_name_t", "product_name_t", "aisle_t", "customer_id_t"]
 CLUSTER_BY = ["store_key", "product_key"]
@@ -61,6 +64,10 @@ def rejected(staged: DataFrame) -> DataFrame:
     return staged.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
+def transaction_key() -> F.Column:
+    return surrogate_key("customer_id", "store_name", key_timestamp_text("transaction_date"), "product_name", "aisle")
+
+
 def with_keys(lines: DataFrame, keep_names: bool = False, titles: DataFrame | None = None) -> DataFrame:
     """Add the fact key and the three dimension keys to accepted lines.
 
@@ -89,10 +96,7 @@ def with_keys(lines: DataFrame, keep_names: bool = False, titles: DataFrame | No
         if keep_names else []
     )
     return titled.select(
-        surrogate_key(
-            "customer_id", "store_name", key_timestamp_text("transaction_date"),
-            "product_name", "aisle",
-        ).alias("transaction_key"),
+        transaction_key().alias("transaction_key"),
         surrogate_key("customer_id").alias("customer_key"),
         surrogate_key("_store").alias("store_key"),
         surrogate_key("_product", "_aisle").alias("product_key"),
@@ -126,10 +130,7 @@ def resolve_by_lookup(
         .join(p, (F.col("_product") == p["_pname"]) & (F.col("_aisle") == p["_paisle"]), "inner")
     )
     return j.select(
-        surrogate_key(
-            "customer_id", "store_name", key_timestamp_text("transaction_date"),
-            "product_name", "aisle",
-        ).alias("transaction_key"),
+        transaction_key().alias("transaction_key"),
         "customer_key", "store_key", "product_key", *FACT_COLUMNS[4:],
     )
 
@@ -147,9 +148,14 @@ def lookup_titles(staged: DataFrame, folder: str) -> DataFrame:
     return spelling_titles(staged, NAMED_COLUMNS, folder)
 
 
-def one_per_key(fact: DataFrame) -> DataFrame:
-    """Keep the first row per transaction_key in candidate order."""
-    return pick_greatest(fact, ["transaction_key"], greatest_first(*CANDIDATE_ORDER), FACT_COLUMNS)
+def one_per_key(lines: DataFrame) -> DataFrame:
+    """Keep the first staged line per transaction key in candidate order.
+
+    Lines are smaller than fact rows: digests hardly compress, so the keys are
+    added (``with_keys``) to the lines that are left, after the shuffle.
+    """
+    keyed = lines.select(F.unhex(transaction_key()).alias("_key"), *LINE_COLUMNS)
+    return pick_greatest(keyed, ["_key"], greatest_first(*CANDIDATE_ORDER), LINE_COLUMNS).drop("_key")
 
 
 def current_fact(
@@ -162,11 +168,7 @@ def current_fact(
     last run therefore holds its greatest line in that order, so the end
     state equals one selection over all accepted lines.
     """
-    rows = with_keys(accepted(staged), keep_names, titles)
-    keep = FACT_COLUMNS + (NAME_COLUMNS if keep_names else [])
-    return pick_greatest(rows, ["transaction_key"], greatest_first(*CANDIDATE_ORDER), keep).select(
-        *keep
-    )
+    return with_keys(one_per_key(accepted(staged)), keep_names, titles)
 
 
 def with_partition_day(fact: DataFrame) -> DataFrame:

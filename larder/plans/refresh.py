@@ -111,10 +111,11 @@ class GroceryWarehouse:
         if not todo:
             return []
         rows = stage(self.raw().where(F.col("ingestion_date").isin(todo)))
+        only = todo[0] if len(todo) == 1 else None
         if self.wh.exists(BRONZE, STG):
-            self.wh.replace_partitions(BRONZE, STG, rows, partition_col="ingestion_date")
+            self.wh.replace_partitions(BRONZE, STG, rows, partition_col="ingestion_date", only=only)
         else:
-            self.wh.replace(BRONZE, STG, rows, partition_col="ingestion_date")
+            self.wh.replace(BRONZE, STG, rows, partition_col="ingestion_date", only=only)
         self.summarise_days(todo)
         return todo
 
@@ -189,7 +190,7 @@ class GroceryWarehouse:
         """
         titles = fct.lookup_titles(batch, self.wh.scratch("titles"))
         candidates = self._kept(fct.with_partition_day(
-            fct.one_per_key(fct.with_keys(fct.accepted(batch), titles=titles))))
+            fct.with_keys(fct.one_per_key(fct.accepted(batch)), titles=titles)))
         days, latest = self._days_of(candidates)
         if keep_from is not None and mark is not None and days:
             newer = self._fact_days(days).where(F.col("ingestion_date") >= F.lit(keep_from))
@@ -199,18 +200,20 @@ class GroceryWarehouse:
         properties = {HIGH_WATER_MARK: "" if new_mark is None else new_mark.isoformat()}
         if mark is None:
             self.wh.replace(SILVER, FACT, candidates, partition_col=fct.PARTITION_DAY,
-                            cluster_by=fct.CLUSTER_BY, kind="incremental", properties=properties)
+                            cluster_by=fct.CLUSTER_BY, kind="incremental", properties=properties,
+                                digests=fct.KEY_COLUMNS)
         elif days:
             old = self._fact_days(days)
-            merged = upsert_unique(old, candidates.select(*old.columns), "transaction_key")
+            merged = upsert_unique(old, candidates.select(*old.columns), "transaction_key", self.wh.scratch("fact-keys"))
             self.wh.replace_partitions(SILVER, FACT, merged, partition_col=fct.PARTITION_DAY,
-                                       cluster_by=fct.CLUSTER_BY, kind="incremental", properties=properties)
+                                       cluster_by=fct.CLUSTER_BY, kind="incremental", properties=properties,
+                                digests=fct.KEY_COLUMNS)
         return len(days)
 
     def _kept(self, candidates: DataFrame) -> DataFrame:
         """Candidates stored once: several steps read them, and they survive a failed publish."""
         work = self.wh.scratch("fact-candidates")
-        candidates.write.parquet(work)
+        candidates.write.option("compression", "zstd").parquet(work)
         return self.spark.read.parquet(work)
 
     @staticmethod

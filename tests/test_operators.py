@@ -135,3 +135,11 @@ def test_upsert_unique_replaces_matches_and_keeps_the_rest(spark):
 
     out = upsert_unique(kv(spark, [("a", 1), ("b", 2), (None, 0)]), kv(spark, [("b", 5), ("c", 3)]), "k")
     assert rows(out, "k", "v") == sorted([("a", 1), ("b", 5), ("c", 3), (None, 0)], key=repr)
+
+
+def test_upsert_unique_with_stored_keys_gives_the_same_rows(spark, tmp_path):
+    from larder.operators.merge import upsert_unique
+
+    target, batch = kv(spark, [("a", 1), ("b", 2)]), kv(spark, [("b", 5), ("c", 3)])
+    assert rows(upsert_unique(target, batch, "k", str(tmp_path / "keys")), "k", "v") == [("a", 1), ("b", 5), ("c", 3)]
+    assert [r[0] for r in spark.read.parquet(str(tmp_path / "keys")).collect()] == ["a"]
