@@ -53,10 +53,11 @@ def retried_loads(raw: DataFrame) -> DataFrame:
         & (F.col("_e_fp") == F.col("_fp"))
     ).select("ingestion_date", "_ingested_at", "_e_at", "rows")
     # Exact check of each candidate pair: both loads' tuples counted side by side.
-    later = raw.join(pairs.select("ingestion_date", "_ingested_at", "_e_at"), LOAD)
-    earlier = raw.withColumnRenamed("_ingested_at", "_e_at").join(
-        pairs.select("ingestion_date", "_ingested_at", "_e_at"), ["ingestion_date", "_e_at"]
-    )
+    # The pairs are broadcast, one row for two equal loads of a day: a shuffle by
+    # load would bring all lines of a load to one task.
+    paired = F.broadcast(pairs.select("ingestion_date", "_ingested_at", "_e_at"))
+    later = raw.join(paired, LOAD)
+    earlier = raw.withColumnRenamed("_ingested_at", "_e_at").join(paired, ["ingestion_date", "_e_at"])
     key = ["ingestion_date", "_ingested_at", "_e_at"]
     counts = tuple_counts(later.select(*key, *BUSINESS_COLUMNS), earlier.select(*key, *BUSINESS_COLUMNS),
                           key + BUSINESS_COLUMNS)
@@ -82,7 +83,7 @@ def raw_retry_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = [r[0] for r in removed.select("ingestion_date").distinct().collect()]
     if days:
         affected = stored.where(F.col("ingestion_date").isin(days))
-        kept = affected.join(removed, LOAD, "left_anti").select(*RAW_COLUMNS)
+        kept = affected.join(F.broadcast(removed), LOAD, "left_anti").select(*RAW_COLUMNS)
         gw.wh.replace_partitions(BRONZE, RAW, kept, partition_col="ingestion_date", kind="append")
     return gw.raw().select(*RAW_COLUMNS)
 
