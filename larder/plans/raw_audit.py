@@ -11,6 +11,7 @@ from larder.plans import sql_parts as _q
 from larder.plans.models import run_warehouse
 from larder.plans.refresh import RAW, GroceryWarehouse
 from larder.plans.staging import BUSINESS_COLUMNS, RAW_COLUMNS
+from larder.sources.json_records import TEXT_FIELDS, WHOLE_FIELDS
 from larder.sources.tables import GROCERY_TRANSACTIONS, RAW_GROCERY_TRANSACTIONS, read_table
 from larder.storage import BRONZE
 
@@ -108,8 +109,12 @@ def source_raw_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _lines(raw: DataFrame) -> DataFrame:
-    """Distinct business tuples with the first day they were loaded."""
-    return raw.groupBy(*BUSINESS_COLUMNS).agg(F.min("ingestion_date").alias("first_load_day"))
+    """Distinct business tuples with the first day they were loaded.
+
+    Few lines of one part of raw are equal, so grouping there first would only
+    fill the memory with them: the lines are shuffled before they are grouped.
+    """
+    return raw.repartition(*TEXT_FIELDS, *WHOLE_FIELDS).groupBy(*BUSINESS_COLUMNS).agg(F.min("ingestion_date").alias("first_load_day"))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
