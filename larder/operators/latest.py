@@ -25,6 +25,7 @@ def pick_greatest(
     keys: Sequence[str],
     rank: Sequence[str],
     keep: Sequence[str] | None = None,
+    mostly_unique: bool = False,
 ) -> DataFrame:
     """One row per distinct ``keys`` (NULL is a key): the greatest by ``rank``.
 
@@ -32,9 +33,14 @@ def pick_greatest(
     build it with ``greatest_first``. Every column is shuffled once, whether it
     ranks, is kept, or both. Rows equal on the whole rank are
     resolved by the kept values themselves, so the choice is deterministic.
+    Where keys are ``mostly_unique``, rows are shuffled before they are grouped:
+    grouping each part first would sort, and on large parts spill, all of its
+    rows without making them fewer.
     Returns ``keys`` followed by ``keep`` (default: every other column).
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
     packed = F.struct(*rank, *[c for c in keep if c not in rank])
+    if mostly_unique:
+        df = df.repartition(*keys)
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])

@@ -77,8 +77,9 @@ def with_keys(lines: DataFrame, keep_names: bool = False, titles: DataFrame | No
     which spares three joins over the largest table. With ``keep_names`` the
     title-cased names and the customer id ride along for reports. ``titles``
     is a stored spelling lookup (see ``names.spelling_titles``); without it
-    each line is title-cased in place.
+    each line is title-cased in place. Lines of ``one_per_key`` bring their fact key.
     """
+    key = F.lower(F.hex("_key")) if "_key" in lines.columns else transaction_key()
     if titles is None:
         titled = lines.select(
             "*",
@@ -96,7 +97,7 @@ def with_keys(lines: DataFrame, keep_names: bool = False, titles: DataFrame | No
         if keep_names else []
     )
     return titled.select(
-        transaction_key().alias("transaction_key"),
+        key.alias("transaction_key"),
         surrogate_key("customer_id").alias("customer_key"),
         surrogate_key("_store").alias("store_key"),
         surrogate_key("_product", "_aisle").alias("product_key"),
@@ -151,11 +152,13 @@ def lookup_titles(staged: DataFrame, folder: str) -> DataFrame:
 def one_per_key(lines: DataFrame) -> DataFrame:
     """Keep the first staged line per transaction key in candidate order.
 
-    Lines are smaller than fact rows: digests hardly compress, so the keys are
-    added (``with_keys``) to the lines that are left, after the shuffle.
+    Lines are smaller than fact rows: digests hardly compress, so the other keys are
+    added (``with_keys``) to the lines that are left, after the shuffle. The
+    transaction key stays with them as the bytes ``_key``.
     """
     keyed = lines.select(F.unhex(transaction_key()).alias("_key"), *LINE_COLUMNS)
-    return pick_greatest(keyed, ["_key"], greatest_first(*CANDIDATE_ORDER), LINE_COLUMNS).drop("_key")
+    return pick_greatest(keyed, ["_key"], greatest_first(*CANDIDATE_ORDER), LINE_COLUMNS,
+                         mostly_unique=True)
 
 
 def current_fact(

@@ -1,8 +1,10 @@
 """Plans and batches that must not grow faster than the tables, on made-up rows."""
 
+from larder.plans import fact as fct
 from larder.plans.models import run_warehouse
 from larder.plans.raw_audit import retried_loads
 from larder.plans.refresh import GroceryWarehouse
+from larder.plans.staging import stage
 from larder.streaming.jobs import _raw_stream
 from tests.test_pipeline import load
 
@@ -20,3 +22,10 @@ def test_loads_are_compared_without_a_shuffle_by_load(spark):
     found = retried_loads(load(spark, "2025-01-10", [("a", "2025-01-01 10:00:00", 1.0, 1)]))
     assert found.collect() == []
     assert found._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 2
+
+
+def test_lines_are_shuffled_before_one_is_chosen_for_each_key(spark):
+    lines = stage(load(spark, "2025-01-10", [("a", "2025-01-01 10:00:00", 1.0, 1)]))
+    plan = fct.one_per_key(fct.accepted(lines))._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange", 1)[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
