@@ -80,12 +80,16 @@ def raw_retry_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     gw = GroceryWarehouse(run_warehouse(spark, "cleanup"))
     gw.append_raw(raw)
     stored = gw.raw()
-    removed = retried_loads(stored).select(*LOAD)
+    # Stored, as the days and the rewrite both need it: one row for each removed load.
+    found = gw.wh.scratch("retried-loads")
+    retried_loads(stored).select(*LOAD).write.parquet(found)
+    removed = spark.read.parquet(found)
     days = [r[0] for r in removed.select("ingestion_date").distinct().collect()]
     if days:
         affected = stored.where(F.col("ingestion_date").isin(days))
         kept = affected.join(F.broadcast(removed), LOAD, "left_anti").select(*RAW_COLUMNS)
-        gw.wh.replace_partitions(BRONZE, RAW, kept, partition_col="ingestion_date", kind="append")
+        gw.wh.replace_partitions(BRONZE, RAW, kept, partition_col="ingestion_date", kind="append",
+                                 only=[d.isoformat() for d in days])
     return gw.raw().select(*RAW_COLUMNS)
 
 

@@ -1,10 +1,13 @@
 """Plans and batches that must not grow faster than the tables, on made-up rows."""
 
+from pyspark.sql import functions as F
+
 from larder.plans import fact as fct
 from larder.plans.models import run_warehouse
-from larder.plans.raw_audit import retried_loads
+from larder.plans.raw_audit import raw_retry_cleanup, retried_loads
 from larder.plans.refresh import GroceryWarehouse
 from larder.plans.staging import stage
+from larder.storage import Warehouse
 from larder.streaming.jobs import _raw_stream
 from tests.test_pipeline import load
 
@@ -29,3 +32,17 @@ def test_lines_are_shuffled_before_one_is_chosen_for_each_key(spark):
     plan = fct.one_per_key(fct.accepted(lines))._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan.split("Exchange", 1)[1]
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_kept_lines_of_a_day_with_a_repeated_load_are_rewritten_in_place(spark, tmp_path, monkeypatch):
+    lines = [("a", "2025-01-01 10:00:00", 1.0, 1), ("b", "2025-01-02 10:00:00", 2.0, 1)]
+    first, other = load(spark, "2025-01-10", lines), load(spark, "2025-01-11", lines[:1])
+    again = first.withColumn("_ingested_at", F.col("_ingested_at") + F.expr("INTERVAL 5 MINUTES"))
+    first.union(again).union(other).write.parquet(f"{tmp_path}/raw_grocery_transactions.parquet")
+
+    def moved(*_):
+        raise AssertionError("rows were shuffled to their partitions")
+
+    monkeypatch.setattr(Warehouse, "_layout", moved)
+    kept = raw_retry_cleanup(spark, str(tmp_path))
+    assert sorted(kept.collect()) == sorted(first.union(other).collect())
