@@ -64,14 +64,14 @@ class GroceryWarehouse:
         return self.wh.read(GOLD, MART)
 
     # -- steps -----------------------------------------------------------
-    def append_raw(self, batch: DataFrame) -> int:
-        """Append rows in raw's layout; returns the number appended."""
+    def append_raw(self, batch: DataFrame, load_day: str | None = None) -> int:
+        """Append rows in raw's layout, all of ``load_day`` if it is given; returns the number appended."""
         if self.wh.exists(BRONZE, RAW):
             batch = conform(batch, self.raw().schema)
         else:
             batch = batch.select(*RAW_COLUMNS)
         counted, obs = observed(batch)
-        self.wh.append(BRONZE, RAW, counted, partition_col="ingestion_date")
+        self.wh.append(BRONZE, RAW, counted, partition_col="ingestion_date", only=load_day)
         return int(obs.get["rows"])
 
     def ingest(self, extract: DataFrame, source_table: str, run_at: str) -> int:
@@ -83,13 +83,13 @@ class GroceryWarehouse:
         """
         batch = ingest_metadata(extract, source_table, run_at, "ingestion_date")
         if not self.wh.exists(BRONZE, RAW):
-            return self.append_raw(batch)
+            return self.append_raw(batch, run_at[:10])
         raw, day = self.raw(), F.lit(run_at[:10]).cast("date")
         same_load = (F.col("_ingested_at") == F.lit(run_at).cast("timestamp")) & (
             F.col("_source_file") == source_label(source_table))
         held = raw.where((F.col("ingestion_date") == day) & same_load).count()
         if not held:
-            return self.append_raw(batch)
+            return self.append_raw(batch, run_at[:10])
         rows = batch.count()
         if held == rows:
             return 0
@@ -319,7 +319,7 @@ def replay(
     """
     for d in days if days is not None else load_days(raw):
         if "ingest" in steps:
-            gw.append_raw(raw.where(F.col("ingestion_date") == F.lit(d)))
+            gw.append_raw(raw.where(F.col("ingestion_date") == F.lit(d)), d.isoformat())
         gw.run(f"{d.isoformat()} 03:00:00", steps=[s for s in steps if s != "ingest"])
         if after_run is not None:
             after_run(d)

@@ -1,5 +1,7 @@
 """Plans and batches that must not grow faster than the tables, on made-up rows."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from larder.plans import fact as fct
@@ -46,3 +48,12 @@ def test_kept_lines_of_a_day_with_a_repeated_load_are_rewritten_in_place(spark,
     monkeypatch.setattr(Warehouse, "_layout", moved)
     kept = raw_retry_cleanup(spark, str(tmp_path))
     assert sorted(kept.collect()) == sorted(first.union(other).collect())
+
+
+def test_rows_of_a_given_day_are_appended_to_its_partition(spark):
+    gw = GroceryWarehouse(run_warehouse(spark, "append"))
+    batch = load(spark, "2025-01-10", [("a", "2025-01-01 10:00:00", 1.0, 1)])
+    gw.append_raw(batch, "2025-01-10")
+    gw.append_raw(batch, "2025-01-10")
+    assert gw.raw().select("ingestion_date").distinct().collect() == [(dt.date(2025, 1, 10),)]
+    assert gw.raw().count() == 2
