@@ -16,7 +16,13 @@ MART_COLUMNS = [
 
 
 def mart_sales_summary(fact: DataFrame, dim_stores: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Seven KPIs per (store, product, aisle, UTC day), newest day first.
+    """Seven KPIs per (store, product, aisle, UTC day), newest day first."""
+    groups = daily_groups(fact, dim_stores, dim_products)
+    return groups.orderBy(F.desc_nulls_last("transaction_date"), F.desc_nulls_last("net_revenue"))
+
+
+def daily_groups(fact: DataFrame, dim_stores: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The rows of the mart in no order, as they are stored.
 
     Facts are aggregated on their surrogate keys first and only the reduced
     groups meet the dimensions, so the joins see one row per group instead
@@ -39,7 +45,7 @@ def mart_sales_summary(fact: DataFrame, dim_stores: DataFrame, dim_products: Dat
         "product_key", "product_name", F.col("aisle").alias("product_aisle")
     )
     joined = lookup(lookup(groups, stores, "store_key"), products, "product_key")
-    out = joined.select(
+    return joined.select(
         "store_name",
         "product_name",
         "product_aisle",
@@ -52,7 +58,6 @@ def mart_sales_summary(fact: DataFrame, dim_stores: DataFrame, dim_products: Dat
         round_cents(exact_mean("_net", "_n")).alias("avg_basket_value"),
         "total_loyalty_pts",
     )
-    return out.orderBy(F.desc_nulls_last("transaction_date"), F.desc_nulls_last("net_revenue"))
 
 
 MART_VIEW_SQL = """

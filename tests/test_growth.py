@@ -10,7 +10,7 @@ from larder.plans.raw_audit import raw_retry_cleanup, retried_loads
 from larder.plans.refresh import GroceryWarehouse
 from larder.plans.staging import stage
 from larder.storage import Warehouse
-from larder.streaming.jobs import _raw_stream
+from larder.streaming.jobs import _land, _raw_stream
 from tests.test_pipeline import load
 
 
@@ -50,6 +50,14 @@ def test_kept_lines_of_a_day_with_a_repeated_load_are_rewritten_in_place(spark,
     assert sorted(kept.collect()) == sorted(first.union(other).collect())
 
 
+def test_loads_of_two_days_with_the_same_instant_land_once(spark):
+    gw = GroceryWarehouse(run_warehouse(spark, "land"))
+    raw = load(spark, "2025-01-10", [("a", "2025-01-01 10:00:00", 1.0, 1)])
+    raw = raw.union(raw.withColumn("ingestion_date", F.date_add("ingestion_date", 1)))
+    _land(gw, raw, [dt.date(2025, 1, 10), dt.date(2025, 1, 11)])
+    assert gw.raw().count() == 2
+
+
 def test_rows_of_a_given_day_are_appended_to_its_partition(spark):
     gw = GroceryWarehouse(run_warehouse(spark, "append"))
     batch = load(spark, "2025-01-10", [("a", "2025-01-01 10:00:00", 1.0, 1)])
