@@ -11,7 +11,9 @@ Documents with equal sets count as one from the start. Candidates are tried
 in two steps, so that a large group of near copies does not produce all of
 its pairs: first the documents of an index entry against one centre, where
 they have much in common, then, across the components found so far, whatever
-pairs remain.
+pairs remain. Documents near the same centre are not paired by what they have
+in common, which is nearly everything, but by the changes from the centre that
+they share: two that link without the centre's help must share some.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ PERCENT = 80
 #: A shingle counts as frequent from this share of the documents on. As each
 #: document has its shingles once, the frequent ones number at most the mean
 #: set size divided by this share, whatever the size of the corpus.
-FREQUENT_SHARE = 0.002
+FREQUENT_SHARE = 0.0005
 MOST_MATCHES = 8
 #: Cost of verifying a candidate, which moves two whole sets, in index entries read.
 VERIFY_COST = 200.0
@@ -149,6 +151,9 @@ def set_profiles(documents: DataFrame, width: int, percent: int, text_column: st
 def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The pairs (a, b) of nodes with the exact sizes of their sets' overlap and union.
 
+    ``n`` is the size of b's set, and ``changed`` holds the shingles that only
+    one of the two has, or null if they have less than half in common.
+
     A filter of fixed size picks the texts to take sets from, so that the other
     texts are not moved; the few that it lets through by chance fall out of the join.
     """
@@ -169,8 +174,59 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-        .select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("together"))
+        .select("a", "b", "left", "right", F.size("right").alias("n"), shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
+        .select("a", "b", "n", "shared", (F.col("sizes") - F.col("shared")).alias("together"), F.when(
+            F.expr("3 * shared >= sizes"), F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
+        ).alias("changed"))
+    )
+
+
+def _near_centres(measured: DataFrame) -> DataFrame:
+    """(node, centre): the centre nearest to which a document is looked at, if it has one.
+
+    Of several it is the one that most others were compared with. Documents
+    whose id stands for several texts have none.
+    """
+    near = measured.groupBy("a", "b").agg(F.count("*").alias("texts"), F.first(F.col("changed").isNotNull()).alias("near")).where("texts = 1 AND near")
+    fame = near.groupBy("a").agg(F.count("*").alias("fame"))
+    return near.join(fame, "a").groupBy(F.col("b").alias("node")).agg(F.max_by("a", F.struct("fame", "a")).alias("centre"))
+
+
+def _pairs_by_changes(measured: DataFrame, centres: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may link among the documents of one centre, across components.
+
+    With d changes each from the centre, sets of sizes n and m link only if
+    they share at least (d + d' - r * (n + m)) / 2 changes, r being
+    (100 - percent) / (100 + percent). One of them at least does not link to
+    the centre, so it has more than r * (n + centre's size) changes. These
+    bounds make a prefix of each document's changes, rarest first, enough.
+    """
+    ratio = (100 - percent) / (100 + percent)
+    spread = (100 - percent) / percent
+    around = measured.join(centres.select(F.col("centre").alias("a"), F.col("node").alias("b")), ["a", "b"]).select(
+        F.col("a").alias("centre"), F.col("b").alias("node"), "n", F.size("changed").alias("changes"), "changed",
+        F.when(F.expr(f"100 * shared >= {percent} * together"), (F.size("changed") + ratio * (F.col("shared") + F.col("together") - 2 * F.col("n"))) / 2)
+        .otherwise(0.0).alias("half"),
+    )
+    single = around.select("centre", "node", "n", "changes", "half", F.explode("changed").alias("change"))
+    holders = single.groupBy("centre", "change").agg(F.count("*").alias("holders"))
+    ordered = single.join(holders, ["centre", "change"]).groupBy("centre", "node", "n", "changes", "half").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "change"))).alias("ordered")
+    ).join(components, "node", "left")
+
+    def prefix(slack: float) -> DataFrame:
+        least = F.greatest(F.lit(1), F.ceil(F.greatest(F.col("changes") - slack * F.col("n"), "half") - 1e-6)).cast("int")
+        length = F.greatest(F.lit(0), F.col("changes") - least + 1)
+        return ordered.select(
+            "centre", "node", "n", "changes", F.coalesce("component", "node").alias("component"), F.explode(F.slice("ordered", F.lit(1), length)).alias("entry")
+        ).where("entry.holders > 1").select("centre", "node", "n", "changes", "component", F.col("entry.change").alias("change"))
+
+    more = prefix(spread).select("centre", "change", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "changes", "component")])
+    return (
+        prefix(spread / 2).join(more, ["centre", "change"])
+        .where("component <> other_component AND (changes < other_changes OR changes = other_changes AND node < other_node)")
+        .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
     )
 
 
@@ -196,8 +252,11 @@ def near_duplicate_groups(
         "set-classes",
     )
     entries = classes.where("node IS NOT NULL AND prefix IS NOT NULL").select("node", "n", "matches", F.size("prefix").alias("indexed"), F.explode("prefix").alias("shingle"))
-    several = entries.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1").select("shingle")
-    index = stored(entries.join(several, "shingle"), "shingle-index")
+    several = entries.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("matches").alias("asked")).where("nodes > 1").select("shingle", "asked")
+    met = stored(entries.join(several, "shingle"), "shingle-index")
+    # A document whose prefix meets others in fewer shingles than any of them asks for links with none.
+    able = met.groupBy("node").agg(F.count("*").alias("met"), F.min("asked").alias("asked")).where("met >= asked").select("node")
+    index = stored(met.drop("asked").join(able, "node"), "linkable-index")
     # The centre of an entry is the document with the fewest shingles of its own.
     common = index.groupBy("node").agg((F.count("*") / F.min("indexed")).alias("common"))
     heads = index.join(common, "node").groupBy("shingle").agg(
@@ -220,20 +279,11 @@ def near_duplicate_groups(
 
     # Pairs not yet tried lie across components. In each index entry the
     # largest component stays on one side, the documents outside it on the other.
-    # Jaccard distance is a metric: two documents whose distances from the same
-    # centre differ by more than the threshold cannot link. A document is placed
-    # by the centre that most others were compared with.
-    fame = measured.groupBy("a").agg(F.count("*").alias("fame"))
-    distance = (1 - F.col("shared") / F.col("together")).alias("distance")
-    near_centres = measured.select(F.col("b").alias("node"), F.col("a").alias("centre"), distance).unionByName(
-        fame.select(F.col("a").alias("node"), F.col("a").alias("centre"), F.lit(0.0).alias("distance"))
-    )
-    near_centres = near_centres.join(fame.withColumnRenamed("a", "centre"), "centre").groupBy("node").agg(
-        F.max_by(F.struct("centre", "distance"), F.struct("fame", "centre")).alias("near")
-    ).select("node", "near.*")
-    placed = index.join(found, "node", "left").join(near_centres, "node", "left").select(
-        F.coalesce("centre", "node").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
-        "shingle", "node", "n", "matches", (F.col("n") - F.col("indexed")).alias("unseen"), F.coalesce("component", "node").alias("component")
+    # Documents of the same centre are paired by their changes from it instead.
+    centres = stored(_near_centres(measured), "near-centres")
+    placed = index.join(found, "node", "left").join(centres, "node", "left").select(
+        F.coalesce("centre", "node").alias("centre"), "shingle", "node", "n", "matches",
+        (F.col("n") - F.col("indexed")).alias("unseen"), F.coalesce("component", "node").alias("component"),
     )
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("members"))
     mixed_entries = sizes.groupBy("shingle").agg(
@@ -241,11 +291,11 @@ def near_duplicate_groups(
     ).where("parts > 1")
     placed = stored(placed.join(mixed_entries.select("shingle", "largest"), "shingle"), "open-entries")
     outside = placed.where("component <> largest")
-    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "matches", "unseen", "component", "centre", "distance")], (F.col("component") == F.col("largest")).alias("main"))
+    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "matches", "unseen", "component", "centre")], (F.col("component") == F.col("largest")).alias("main"))
     rest = (
         outside.join(others, "shingle")
         .where("component <> other_component AND (main OR node < other_node)").where(close)
-        .where(f"centre <> other_centre OR abs(distance - other_distance) <= {1 - percent / 100 + 1e-9}")
+        .where("centre <> other_centre")
         .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .agg(
             F.count("*").alias("shared"), F.first(F.least("matches", "other_matches")).alias("matches"),
@@ -253,6 +303,7 @@ def near_duplicate_groups(
         )
         # What the prefixes do not show can add at most the unseen shingles.
         .where("shared >= matches").where(f"{100 + percent} * (shared + unseen) >= {percent} * sizes").select("a", "b")
+        .unionByName(_pairs_by_changes(measured, centres, found, percent))
         .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     more = _compared(stored(rest, "open-pairs"), nodes, width).where(similar).select("a", "b")

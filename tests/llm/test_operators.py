@@ -73,6 +73,30 @@ def test_near_duplicates(documents, rows):
     assert jaccard_join.drop_near_duplicates(documents.union(documents), 3, 90).count() == len(set(root.values()))
 
 
+def test_near_copies_of_one_text_are_paired_by_the_changes_they_share(spark):
+    # Made-up texts: 200 versions of one text, too far from it and from each other to link, each with one near copy.
+    pick = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 401, 2):
+        words = list(base)
+        for place in pick.sample(range(150), 6):
+            words[place] = f"new{i}x{place}"
+        rows.append((i, " ".join(words)))
+        words[pick.randrange(150)] = f"other{i}"
+        rows.append((i + 1, " ".join(words)))
+    texts = spark.createDataFrame(rows, "node long, text string")
+    measured = jaccard_join._compared(spark.range(1, 401).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b")), texts, 3)
+    centres = jaccard_join._near_centres(measured)
+    assert {r.centre for r in centres.collect()} == {0} and centres.count() == 400
+    pairs = {(r.a, r.b) for r in jaccard_join._pairs_by_changes(measured, centres, spark.createDataFrame([], "node long, component long"), 90).collect()}
+    assert {(i, i + 1) for i in range(1, 401, 2)} <= pairs
+    assert len(pairs) < 4000  # of 79,800
+
+    groups = jaccard_join.near_duplicate_groups(texts.withColumnRenamed("node", "doc_id"), 3, 90)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {0: 0} | {i: i - (i + 1) % 2 for i in range(1, 401)}
+
+
 def test_repeated_passages(documents, rows):
     words = {i: (t or "").encode().split() for i, t, *_ in rows}
     runs = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
