@@ -24,10 +24,26 @@ LEAST = 100
 ANCHOR = 32
 #: Contexts whose suffixes are sorted at once.
 SORTED_CONTEXTS = 2_000
+#: Bytes whose anchors are sought at once; each takes some 60 bytes of memory meanwhile.
+ANCHOR_BLOCK = 1 << 20
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash and text of each anchor, and where its first and last string of ``least`` bytes start."""
+    found = []
+    for begin in range(0, max(len(data) - least + 1, 1), ANCHOR_BLOCK):
+        end = min(begin + ANCHOR_BLOCK + least - 1, len(data))
+        low, high = np.searchsorted(offsets, begin, "right") - 1, np.searchsorted(offsets, end)
+        value, owner, place, first, last = _anchors_of_block(data[begin:end], np.clip(offsets[low : high + 1], begin, end) - begin, least)
+        found.append((value, owner + low, place + begin, first + begin, last + begin))
+    value, owner, place, first, last = map(np.concatenate, zip(*found))
+    # An anchor whose strings start in two blocks was found in both.
+    new = np.append(True, place[1:] != place[:-1])[: len(place)]
+    return value[new], owner[new], first[new], last[np.append(new[1:], True)[: len(place)]]
+
+
+def _anchors_of_block(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Hash, text and place of each anchor, and where its first and last string start."""
     value = data.astype(np.uint64) + np.uint64(1)
     for width in (1, 2, 4, 8, 16):  # hash of 2, 4, ... 32 bytes from two halves
         value = value[: max(len(value) - width, 0)] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + value[width:]
@@ -35,7 +51,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarr
     value = mixed(value)
     span = least - ANCHOR + 1  # places of an anchor within a string
     if len(value) < span:
-        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4
     # The lowest hash in each span, with its place in the low bits to settle ties.
     place = np.arange(len(value), dtype=np.uint64)
     low = (value & ~np.uint64(0xFFFFFF)) | (place & np.uint64(0xFFFFFF))
@@ -50,10 +66,10 @@ def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarr
     start = np.arange(n, dtype=np.int64)[whole]
     chosen = start + ((best[whole] - start.astype(np.uint64)) & np.uint64(0xFFFFFF)).astype(np.int64)
     if not len(chosen):
-        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4
     first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
     last = np.append(first[1:], len(chosen)) - 1
-    return value[chosen[first]], owner[chosen[first]], start[first], start[last]
+    return value[chosen[first]], owner[chosen[first]], chosen[first], start[first], start[last]
 
 
 def maximal_repeats(suffixes: np.ndarray, lengths: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:

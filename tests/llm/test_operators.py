@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -121,6 +122,20 @@ def test_repeated_bytes(documents, rows):
     assert got == expected
 
 
+def test_anchors_take_bounded_memory_and_do_not_depend_on_blocks(monkeypatch):
+    pick = np.random.default_rng(3)
+    data = pick.integers(97, 123, 6 << 20, dtype=np.uint8)
+    offsets = np.concatenate([[0, 0], np.sort(pick.integers(0, len(data), 3000)), [len(data), len(data)]])
+    tracemalloc.start()
+    found = repeated_bytes.anchors(data, offsets, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+    monkeypatch.setattr(repeated_bytes, "ANCHOR_BLOCK", len(data))
+    for part, whole in zip(found, repeated_bytes.anchors(data, offsets, 100)):
+        assert np.array_equal(part, whole)
+
+
 def test_rows_that_share_an_id(spark, rows):
     # Made-up rows: one twice, one id with two texts that repeat a third, two rows without an id.
     a, b, c = (rows[k][1] for k in (6, 11, 25))
