@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 _BLOCK = 4096
 #: Texts judged at once; each has a count for every n-gram of a block.
 _TEXTS = 2048
+#: Text bytes worked on at once. The n-grams of a slice take about a hundred times its bytes.
+_SLICE_BYTES = 1 << 20
 _GAP = 0  # stands for any run of other characters than letters
 
 
@@ -96,6 +98,22 @@ def profiles(owner: np.ndarray, letters: np.ndarray, groups: np.ndarray, count:
     return out
 
 
+def language_sums(batches: Iterator[pa.RecordBatch], dimensions: int, length: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """One row for each language among the rows (language, text): the sum of its texts' profiles."""
+    sums: dict[str, np.ndarray] = {}
+    for whole in batches:
+        for batch in by_bytes(whole, "text", _SLICE_BYTES):
+            named = batch.column("language").dictionary_encode()
+            letters, owner = letters_of(batch.column("text"))
+            names = named.dictionary.to_pylist()
+            found = profiles(owner, letters, named.indices.to_numpy(), len(names), dimensions, length, seed)
+            for name, profile in zip(names, found):
+                sums[name] = sums.get(name, 0) + profile.astype(np.float64)
+    yield pa.RecordBatch.from_pydict(
+        {"language": pa.array(list(sums), pa.string()), "profile": pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))}
+    )
+
+
 def learn_prototypes(
     labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
     dimensions: int = DIMENSIONS, length: int = LENGTH, seed: int = 7,
@@ -106,22 +124,9 @@ def learn_prototypes(
     driver is one vector for each language.
     """
     rows = labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).dropna()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
-        for whole in batches:
-            for batch in by_bytes(whole, "text"):
-                named = batch.column("language").dictionary_encode()
-                letters, owner = letters_of(batch.column("text"))
-                names = named.dictionary.to_pylist()
-                found = profiles(owner, letters, named.indices.to_numpy(), len(names), dimensions, length, seed)
-                for name, profile in zip(names, found):
-                    sums[name] = sums.get(name, 0) + profile.astype(np.float64)
-        yield pa.RecordBatch.from_pydict(
-            {"language": pa.array(list(sums), pa.string()), "profile": pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))}
-        )
-
-    parts = rows.mapInArrow(run, "language string, profile array<double>")
+    parts = rows.mapInArrow(
+        lambda batches: language_sums(batches, dimensions, length, seed), "language string, profile array<double>"
+    )
     added = (
         parts.select("language", F.posexplode("profile").alias("lane", "value"))
         .groupBy("language", "lane").agg(F.sum("value").alias("value"))
@@ -152,7 +157,7 @@ def identify(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in by_bytes(whole, judged, 2 << 20, _TEXTS):
+            for batch in by_bytes(whole, judged, _SLICE_BYTES, _TEXTS):
                 n = batch.num_rows
                 letters, owner = letters_of(batch.column(judged))
                 found = profiles(owner, letters, np.arange(n), n, dimensions, length, seed)

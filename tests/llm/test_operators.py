@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -136,6 +137,27 @@ def test_anchors_take_bounded_memory_and_do_not_depend_on_blocks(monkeypatch):
         assert np.array_equal(part, whole)
 
 
+def _long_texts():
+    draw = random.Random(5)
+    words = ["".join(draw.choice("abcdeilmnorst") for _ in range(draw.randint(2, 8))) for _ in range(3000)]
+    return pa.array([" ".join(draw.choices(words, k=1000)) for _ in range(1400)])
+
+
+def _peak_mb(work):
+    tracemalloc.start()
+    work()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak >> 20
+
+
+def test_languages_are_learnt_in_bounded_memory():
+    texts = _long_texts()
+    batch = pa.record_batch([pa.array(["en", "de"] * 700), texts], names=["language", "text"])
+    language_id.letters_of(texts[:1])  # builds the table of letters
+    assert _peak_mb(lambda: list(language_id.language_sums(iter([batch]), 64, 3, 7))) < 120
+
+
 def test_rows_that_share_an_id(spark, rows):
     # Made-up rows: one twice, one id with two texts that repeat a third, two rows without an id.
     a, b, c = (rows[k][1] for k in (6, 11, 25))
