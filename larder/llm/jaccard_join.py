@@ -39,6 +39,8 @@ FREQUENT_SHARE = 0.0005
 MOST_MATCHES = 8
 #: Cost of verifying a candidate, which moves two whole sets, in index entries read.
 VERIFY_COST = 200.0
+#: Text bytes cut into shingles at once, which bounds a task's memory.
+SLICE_BYTES = 1 << 20
 #: Share of its indexed shingles that a document has in common with a centre worth trying first.
 CENTRE_SHARE = 0.25
 
@@ -53,17 +55,18 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words than ``width`` has its whole word sequence as one
     shingle; one without words, or null, has an empty set.
     """
-    words = words_of(texts, lower=True)
-    hashes = words.hashes()
-    runs = rolling(hashes, width)
     sets = []
-    for start, end in zip(words.bounds[:-1], words.bounds[1:]):
-        if end - start >= width:
-            sets.append(np.unique(runs[start : end - width + 1]))
-        elif end > start:
-            sets.append(mixed(rolling(hashes[start:end], int(end - start)) + np.uint64(end - start)))
-        else:
-            sets.append(np.zeros(0, np.uint64))
+    for part in by_bytes(pa.record_batch([texts], names=["text"]), "text", SLICE_BYTES):
+        words = words_of(part.column("text"), lower=True)
+        hashes = words.hashes()
+        runs = rolling(hashes, width)
+        for start, end in zip(words.bounds[:-1], words.bounds[1:]):
+            if end - start >= width:
+                sets.append(np.unique(runs[start : end - width + 1]))
+            elif end > start:
+                sets.append(mixed(rolling(hashes[start:end], int(end - start)) + np.uint64(end - start)))
+            else:
+                sets.append(np.zeros(0, np.uint64))
     return sets
 
 

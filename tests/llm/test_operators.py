@@ -158,6 +158,11 @@ def test_languages_are_learnt_in_bounded_memory():
     assert _peak_mb(lambda: list(language_id.language_sums(iter([batch]), 64, 3, 7))) < 120
 
 
+def test_shingles_take_bounded_memory():
+    texts = _long_texts()
+    assert _peak_mb(lambda: jaccard_join.shingle_sets(texts, 3)) < 120
+
+
 def test_rows_that_share_an_id(spark, rows):
     # Made-up rows: one twice, one id with two texts that repeat a third, two rows without an id.
     a, b, c = (rows[k][1] for k in (6, 11, 25))
