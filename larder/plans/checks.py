@@ -11,7 +11,7 @@ from larder.operators.quality import (
 from larder.plans import dimensions as dims
 from larder.plans import fact as fct
 from larder.plans import sql_parts as _q
-from larder.plans.models import run_warehouse, staged, write_fact
+from larder.plans.models import run_warehouse, staged, write_fact, write_staging
 from larder.plans.staging import STAGED_COLUMNS
 from larder.sources.tables import CHECK_DECLARATIONS, read_table
 from larder.storage import BRONZE, SILVER
@@ -24,8 +24,7 @@ def models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     is computed once however many checks it has.
     """
     wh = run_warehouse(spark, "checks")
-    s = staged(spark, tables_dir)
-    wh.replace(BRONZE, "stg_grocery_transactions", s, partition_col="ingestion_date")
+    write_staging(wh, staged(spark, tables_dir))
     s = wh.read(BRONZE, "stg_grocery_transactions")
     for name, build in (("dim_customers", dims.dim_customers), ("dim_stores", dims.dim_stores),
                         ("dim_products", dims.dim_products)):

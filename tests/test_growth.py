@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from larder.plans import fact as fct
-from larder.plans.models import run_warehouse
+from larder.plans.models import FEW_DAYS, run_warehouse, stg_transactions
 from larder.plans.raw_audit import raw_retry_cleanup, retried_loads
 from larder.plans.refresh import GroceryWarehouse
 from larder.plans.staging import stage
@@ -65,3 +65,14 @@ def test_rows_of_a_given_day_are_appended_to_its_partition(spark):
     gw.append_raw(batch, "2025-01-10")
     assert gw.raw().select("ingestion_date").distinct().collect() == [(dt.date(2025, 1, 10),)]
     assert gw.raw().count() == 2
+
+
+def test_a_few_load_days_are_staged_without_a_shuffle(spark, tmp_path, monkeypatch):
+    line, layout, moved = [("a", "2025-01-01 10:00:00", 1.0, 1)], Warehouse._layout, []
+    monkeypatch.setattr(Warehouse, "_layout", staticmethod(lambda *a, **k: moved.append(1) or layout(*a, **k)))
+    for days in (2, FEW_DAYS + 1):
+        raw = load(spark, "2025-01-10", line).withColumn("ingestion_date", F.explode(F.expr(f"sequence(ingestion_date, ingestion_date + {days - 1})")))
+        raw.write.parquet(f"{tmp_path}/{days}/raw_grocery_transactions.parquet")
+        staged = stg_transactions(spark, f"{tmp_path}/{days}")
+        assert sorted(staged.collect()) == sorted(stage(raw).collect())
+        assert bool(moved) == (days > FEW_DAYS)
