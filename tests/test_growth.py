@@ -8,6 +8,7 @@ from larder.plans import fact as fct
 from larder.plans.models import FEW_DAYS, run_warehouse, stg_transactions
 from larder.plans.raw_audit import raw_retry_cleanup, retried_loads
 from larder.plans.refresh import GroceryWarehouse
+from larder.plans.reports import unbacked_rows
 from larder.plans.staging import stage
 from larder.storage import Warehouse
 from larder.streaming.jobs import _land, _raw_stream
@@ -76,3 +77,15 @@ def test_a_few_load_days_are_staged_without_a_shuffle(spark, tmp_path, monkeypat
         staged = stg_transactions(spark, f"{tmp_path}/{days}")
         assert sorted(staged.collect()) == sorted(stage(raw).collect())
         assert bool(moved) == (days > FEW_DAYS)
+
+
+def test_source_lines_are_shuffled_once_to_meet_the_fact(spark):
+    lines = stage(load(spark, "2025-01-10", [("a", "2025-01-01 10:00:00", 1.0, 1)]))
+    fact = fct.fact_rows(lines)
+    found = unbacked_rows(fact, lines.union(lines))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert found.collect() == []
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
