@@ -124,7 +124,7 @@ def set_profiles(documents: DataFrame, width: int, percent: int, text_column: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for whole in batches:
-            for batch in by_bytes(whole, "judged"):
+            for batch in by_bytes(whole, "judged", SLICE_BYTES):
                 keys, prefixes, matches = [], [], []
                 sets = shingle_sets(batch.column("judged"), width)
                 for s in sets:
@@ -166,8 +166,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            chosen = whole.filter(pa.array(passes(wanted.value, whole.column("bit").to_numpy().view(np.uint64))))
-            for batch in by_bytes(chosen, "text"):
+            for part in by_bytes(whole, "text", SLICE_BYTES):
+                batch = part.filter(pa.array(passes(wanted.value, part.column("bit").to_numpy().view(np.uint64))))
                 sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), width)]
                 yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
